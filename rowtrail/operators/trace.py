@@ -33,8 +33,15 @@ RECORD = ["dag_id", "run_id", "record_key"]
 RECORD_TASK = ["dag_id", "run_id", "record_key", "task_id"]
 SIDE = ["dag_id", "run_id", "record_key", "task_id", "direction"]
 
-_LATEST = F.struct(F.col("captured_at"), F.col("capture_id"))
-_EMPTY = F.array().cast("array<string>")
+
+
+def _latest() -> Column:
+    """Ordering key of a cell's write: later capture first, then greater capture id."""
+    return F.struct(F.col("captured_at"), F.col("capture_id"))
+
+
+def _empty() -> Column:
+    return F.array().cast("array<string>")
 
 
 def sort_by_field(items: Column, field: str) -> Column:
@@ -141,7 +148,7 @@ def record_tasks(captures: DataFrame, values: bool = False) -> DataFrame:
     if values:
         rt = rt.join(out_first_rows(cells), RECORD_TASK, "left")
     w = Window.partitionBy(*RECORD).orderBy("task_pos")
-    out_fields = F.coalesce(F.col("_out_fields"), _EMPTY)
+    out_fields = F.coalesce(F.col("_out_fields"), _empty())
     rt = (
         rt.withColumn("rows_out", F.coalesce(F.col("_out_rows"), F.lit(0)).cast("int"))
         .withColumn("out_fields", out_fields)
@@ -150,17 +157,17 @@ def record_tasks(captures: DataFrame, values: bool = False) -> DataFrame:
     )
     has_in = F.coalesce(F.col("_in_rows"), F.lit(0)) > 0
     rows_in = F.when(has_in, F.col("_in_rows")).when(F.col("_prev_out") > 0, F.col("_prev_out"))
-    in_fields = F.when(has_in, F.col("_in_fields")).otherwise(F.coalesce(F.col("_prev_fields"), _EMPTY))
+    in_fields = F.when(has_in, F.col("_in_fields")).otherwise(F.coalesce(F.col("_prev_fields"), _empty()))
     rt = rt.withColumn("rows_in", rows_in.cast("int")).withColumn("in_fields", in_fields)
     some_in = F.size("in_fields") > 0
     rt = (
         rt.withColumn(
             "fields_added",
-            F.when(some_in, F.array_sort(F.array_except("out_fields", "in_fields"))).otherwise(_EMPTY),
+            F.when(some_in, F.array_sort(F.array_except("out_fields", "in_fields"))).otherwise(_empty()),
         )
         .withColumn(
             "fields_dropped",
-            F.when(some_in, F.array_sort(F.array_except("in_fields", "out_fields"))).otherwise(_EMPTY),
+            F.when(some_in, F.array_sort(F.array_except("in_fields", "out_fields"))).otherwise(_empty()),
         )
         .withColumn(
             "fans_out",
@@ -168,7 +175,7 @@ def record_tasks(captures: DataFrame, values: bool = False) -> DataFrame:
         )
     )
     if values:
-        prev_fields = F.coalesce(F.col("_prev_fields"), _EMPTY)
+        prev_fields = F.coalesce(F.col("_prev_fields"), _empty())
         rt = rt.withColumn("prev_first_row", F.lag("first_row").over(w)).withColumn(
             "changed",
             F.array_sort(
@@ -273,14 +280,14 @@ def trace_fields(captures: DataFrame) -> DataFrame:
     )
     records = rt.select(*RECORD).distinct()
     return records.join(firsts, RECORD, "left").select(
-        *RECORD, F.coalesce(F.col("fields"), _EMPTY).alias("fields")
+        *RECORD, F.coalesce(F.col("fields"), _empty()).alias("fields")
     )
 
 
 def latest_positions(cells: DataFrame) -> DataFrame:
     """One row per (side, row_ordinal, field) with the latest cell's value."""
     return cells.groupBy(*SIDE, "row_ordinal", "field_name").agg(
-        F.max_by("value", _LATEST).alias("value"), F.min("field_pos").alias("field_pos")
+        F.max_by("value", _latest()).alias("value"), F.min("field_pos").alias("field_pos")
     )
 
 
