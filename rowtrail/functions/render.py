@@ -27,43 +27,122 @@ from pyspark.sql import types as T
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
 
-def _digits_and_exponent(sci: Column) -> tuple[Column, Column, Column]:
-    """Split a ``[-]d.ddde[+-]XX`` string into sign, significant digits, exponent."""
-    sign = F.when(sci.startswith("-"), F.lit("-")).otherwise(F.lit(""))
-    lead = F.regexp_extract(sci, r"^-?([0-9])", 1)
-    frac = F.regexp_extract(sci, r"^-?[0-9]\.?([0-9]*)[eE]", 1)
-    digits = F.concat(lead, F.regexp_replace(frac, "0+$", ""))
-    exponent = F.regexp_extract(sci, r"[eE]([+-]?[0-9]+)$", 1).cast("int")
-    return sign, digits, exponent
+def _substr_from(s: Column, start: Column) -> Column:
+    """``s`` from 1-based position ``start`` to its end."""
+    return F.substring(s, start, F.length(s))
 
 
-def _shortest_scientific(x: Column) -> Column:
-    """Scientific text of ``x`` with the fewest significant digits that round-trip.
+def _double_stages(x: str, out: str) -> list[list[tuple[str, Column]]]:
+    """Projection layers that render double column ``x`` into ``out``.
 
-    ``format_string('%.14e')`` gives 15 significant digits; a value whose shortest
-    form has 15 digits or fewer is those digits followed by zeros. If 15 digits do
-    not read back to ``x``, 16 are tried, and 17 always do.
+    Each intermediate (candidate texts, chosen text, digits, exponent) is its own
+    column of its own layer, so it is computed once and later layers refer to it.
+    Written as one nested expression the candidates would be repeated in every
+    branch, and generated code would outgrow the JVM's method size limit.
     """
-    c15 = F.format_string("%.14e", x)
-    c16 = F.format_string("%.15e", x)
-    c17 = F.format_string("%.16e", x)
-    return (
-        F.when(c15.cast("double") == x, c15)
-        .when(c16.cast("double") == x, c16)
-        .otherwise(c17)
+    v = F.col(x)
+    t = f"{out}__"
+    c15, c16, c17 = (F.col(t + n) for n in ("c15", "c16", "c17"))
+    sci = F.col(t + "sci")
+    digits, e, n = F.col(t + "digits"), F.col(t + "e"), F.col(t + "n")
+    int_part = F.substring(F.rpad(digits, F.greatest(n, e + 1), F.lit("0")), 1, e + 1)
+    frac_part = F.when(n > e + 1, _substr_from(digits, e + 2)).otherwise(F.lit("0"))
+    positional = F.when(e >= 0, F.concat(int_part, F.lit("."), frac_part)).otherwise(
+        F.concat(F.lit("0."), F.repeat(F.lit("0"), -e - 1), digits)
     )
-
-
-def _substr_from(s: Column, start: Column) -> Column:
-    """``s`` from 1-based position ``start`` to its end."""
-    return F.substring(s, start, F.length(s))
+    scientific = F.concat(
+        F.substring(digits, 1, 1),
+        F.when(n > 1, F.concat(F.lit("."), _substr_from(digits, F.lit(2)))).otherwise(F.lit("")),
+        F.lit("e"),
+        F.when(e < 0, F.lit("-")).otherwise(F.lit("+")),
+        F.when(F.abs(e) < 10, F.lit("0")).otherwise(F.lit("")),
+        F.abs(e).cast("string"),
+    )
+    body = F.when((e >= -4) & (e < 16), positional).otherwise(scientific)
+    sign = F.when(sci.startswith("-"), F.lit("-")).otherwise(F.lit(""))
+    final = (
+        F.when(v.isNull(), F.lit(None).cast("string"))
+        .when(F.isnan(v), F.lit("nan"))
+        .when(v == F.lit(float("inf")), F.lit("inf"))
+        .when(v == F.lit(float("-inf")), F.lit("-inf"))
+        .otherwise(F.concat(sign, body))
+    )
+    return [
+        # Candidates with 15, 16 and 17 significant digits.
+        [
+            (t + "c15", F.format_string("%.14e", v)),
+            (t + "c16", F.format_string("%.15e", v)),
+            (t + "c17", F.format_string("%.16e", v)),
+        ],
+        # The fewest digits that read back to the same double.
+        [
+            (
+                t + "sci",
+                F.when(c15.try_cast("double") == v, c15).when(c16.try_cast("double") == v, c16).otherwise(c17),
+            )
+        ],
+        # Significant digits without trailing zeros, and the decimal exponent.
+        [
+            (
+                t + "digits",
+                F.concat(
+                    F.regexp_extract(sci, r"^-?([0-9])", 1),
+                    F.regexp_replace(F.regexp_extract(sci, r"^-?[0-9]\.?([0-9]*)[eE]", 1), "0+$", ""),
+                ),
+            ),
+            (t + "e", F.regexp_extract(sci, r"[eE]([+-]?[0-9]+)$", 1).try_cast("int")),
+        ],
+        [(t + "n", F.length(digits))],
+        [(out, final)],
+    ]
+
+
+def with_rendered(df: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """``df`` plus, for each ``source -> target`` pair, the source's text in ``target``.
+
+    Non-double columns are rendered in one projection; doubles go through the
+    layered plan of ``_double_stages``. Helper columns are dropped at the end.
+    """
+    fields = {f.name: f.dataType for f in df.schema.fields}
+    simple = []
+    layers: list[list[tuple[str, Column]]] = []
+    helpers: list[str] = []
+    for src, out in columns.items():
+        dtype = fields[src]
+        if isinstance(dtype, (T.DoubleType, T.FloatType)):
+            cast_name = f"{out}__x"
+            simple.append(F.col(f"`{src}`").cast("double").alias(cast_name))
+            helpers.append(cast_name)
+            stages = _double_stages(cast_name, out)
+            for i, stage in enumerate(stages):
+                while len(layers) <= i:
+                    layers.append([])
+                layers[i].extend(stage)
+                if i < len(stages) - 1:
+                    helpers.extend(name for name, _ in stage)
+        else:
+            simple.append(render(F.col(f"`{src}`"), dtype).alias(out))
+    result = df.select("*", *simple)
+    for layer in layers:
+        result = result.select("*", *[c.alias(name) for name, c in layer])
+    return result.drop(*helpers)
 
 
 def render_double(x: Column) -> Column:
-    """Shortest round-trip text of a double, in the positional/exponent layout above."""
-    sign, digits, e = _digits_and_exponent(_shortest_scientific(x))
+    """Shortest round-trip text of one double value (single expression form).
+
+    For whole columns prefer :func:`with_rendered`, which computes each step once.
+    """
+    sci_c = [F.format_string(f"%.{p}e", x) for p in (14, 15, 16)]
+    sci = F.when(sci_c[0].try_cast("double") == x, sci_c[0]).when(sci_c[1].try_cast("double") == x, sci_c[1]).otherwise(
+        sci_c[2]
+    )
+    digits = F.concat(
+        F.regexp_extract(sci, r"^-?([0-9])", 1),
+        F.regexp_replace(F.regexp_extract(sci, r"^-?[0-9]\.?([0-9]*)[eE]", 1), "0+$", ""),
+    )
+    e = F.regexp_extract(sci, r"[eE]([+-]?[0-9]+)$", 1).try_cast("int")
     n = F.length(digits)
-    # Positional form for -4 <= e < 16: pad the digits with zeros up to the point.
     int_part = F.substring(F.rpad(digits, F.greatest(n, e + 1), F.lit("0")), 1, e + 1)
     frac_part = F.when(n > e + 1, _substr_from(digits, e + 2)).otherwise(F.lit("0"))
     positional = F.when(e >= 0, F.concat(int_part, F.lit("."), frac_part)).otherwise(
@@ -78,6 +157,7 @@ def render_double(x: Column) -> Column:
         F.abs(e).cast("string"),
     )
     body = F.when((e >= -4) & (e < 16), positional).otherwise(scientific)
+    sign = F.when(sci.startswith("-"), F.lit("-")).otherwise(F.lit(""))
     return (
         F.when(x.isNull(), F.lit(None).cast("string"))
         .when(F.isnan(x), F.lit("nan"))
@@ -117,14 +197,9 @@ def render(col: Column, dtype: T.DataType) -> Column:
     return col.cast("string")
 
 
-def render_columns(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """``df`` with every (or each named) column replaced by its text form."""
-    wanted = set(columns) if columns is not None else None
-    out = []
-    for f in df.schema.fields:
-        c = F.col(f"`{f.name}`")
-        if wanted is None or f.name in wanted:
-            out.append(render(c, f.dataType).alias(f.name))
-        else:
-            out.append(c)
-    return df.select(*out)
+def render_columns(df: DataFrame) -> DataFrame:
+    """``df`` with every column replaced by its text form, same names and order."""
+    names = df.columns
+    tmp = {n: f"__text_{i}" for i, n in enumerate(names)}
+    rendered = with_rendered(df, tmp)
+    return rendered.select(*[F.col(tmp[n]).alias(n) for n in names])

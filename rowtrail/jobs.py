@@ -223,7 +223,7 @@ def capture_quality_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 def capture_store_compact(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
     """Clean the store and write it, partitioned, to ``out``; return the written cells."""
     path = out or new_folder(spark, "compacted-store")
-    capture_store.write_cells(capture_store.compact(_cap(spark, base_dir)), path)
+    capture_store.write_cells(capture_store.compact(_cap(spark, base_dir)), path, many_slices=True)
     return capture_store.read_store(spark, path)
 
 
@@ -325,7 +325,7 @@ def _run(
     scope: str,
     bundle_version: str,
     cap: int | None,
-    store: str | None = None,
+    capture: bool = True,
 ) -> RunResult:
     folder = new_folder(spark, pipeline.dag_id)
     return run_pipeline(
@@ -335,7 +335,7 @@ def _run(
         f"{folder}/steps",
         scope=scope,
         bundle_version=bundle_version,
-        store=store or f"{folder}/captures",
+        store=f"{folder}/captures" if capture else None,
         cap=cap,
     )
 
@@ -391,12 +391,12 @@ def order_pricing_version_diff(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def order_pricing_v1_fanout_audit(spark: SparkSession, base_dir: str) -> DataFrame:
-    result = _run(spark, base_dir, orders.ORDER_PRICING_V1, ALL, "v1", None, store=None)
+    result = _run(spark, base_dir, orders.ORDER_PRICING_V1, ALL, "v1", None, capture=False)
     return fanout.audit_run(result, read_table(spark, base_dir, "shop_orders"))
 
 
 def desk_sla_stepwise_fanout_audit(spark: SparkSession, base_dir: str) -> DataFrame:
-    result = _run(spark, base_dir, desk.DESK_SLA_STEPWISE, ALL, "current", None, store=None)
+    result = _run(spark, base_dir, desk.DESK_SLA_STEPWISE, ALL, "current", None, capture=False)
     return fanout.audit_run(result, read_table(spark, base_dir, "tickets"))
 
 

@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowtrail.functions.render import render
+from rowtrail.functions.render import with_rendered
 from rowtrail.workspace import ensure_checkpoint_dir
 
 CELL_COLUMNS = ["record_key", "row_ordinal", "field_name", "field_pos", "value"]
@@ -101,8 +101,9 @@ def flatten_cells(
     names = [f.name for f in fields]
     if key is not None and key not in names:
         raise ValueError(f"key column {key!r} is not in {names}")
-    text = [render(F.col(f"`{f.name}`"), f.dataType).alias(f"_v{i}") for i, f in enumerate(fields)]
-    rows = df.select(*text)
+    rows = with_rendered(df, {n: f"_v{i}" for i, n in enumerate(names)}).select(
+        *[f"_v{i}" for i in range(len(names))]
+    )
     key_text = F.col(f"_v{names.index(key)}") if key is not None else F.lit(None).cast("string")
     rows = rows.withColumn("record_key", key_text)
     order = [F.col(f"_v{i}").asc_nulls_first() for i, n in enumerate(names) if n != key]
@@ -138,8 +139,9 @@ def capture_unkeyed(df: DataFrame, n: int = 100) -> DataFrame:
     most ``n`` rows.
     """
     fields = df.schema.fields
-    text = [render(F.col(f"`{f.name}`"), f.dataType).alias(f"_v{i}") for i, f in enumerate(fields)]
-    taken = df.limit(n).select(*text)
+    taken = with_rendered(df.limit(n), {f.name: f"_v{i}" for i, f in enumerate(fields)}).select(
+        *[f"_v{i}" for i in range(len(fields))]
+    )
     w = Window.orderBy(*[F.col(f"_v{i}").asc_nulls_first() for i in range(len(fields))])
     taken = taken.withColumn("row_ordinal", (F.row_number().over(w) - 1).cast("int"))
     entries = F.array(

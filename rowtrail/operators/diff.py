@@ -23,11 +23,11 @@ def _per_record(captures: DataFrame) -> DataFrame:
     """(dag_id, run_id, record_key, row_counts, tasks, final_row) of every record."""
     rt = record_tasks(captures, values=True)
     steps = F.array_sort(F.collect_list(F.struct("task_pos", "rows_out", "task_id")))
+    finals = rt.where(F.col("is_last")).select(*RECORD, F.col("first_row").alias("final_row"))
     return rt.groupBy(*RECORD).agg(
         F.transform(steps, lambda s: s["rows_out"]).alias("row_counts"),
         F.transform(steps, lambda s: s["task_id"]).alias("tasks"),
-        F.max_by(F.struct(F.col("first_row").alias("r")), F.col("task_pos"))["r"].alias("final_row"),
-    )
+    ).join(finals, RECORD, "left")
 
 
 def _side(per: DataFrame, run_id: str, prefix: str) -> DataFrame:

@@ -117,8 +117,8 @@ def record_tasks(captures: DataFrame, values: bool = False) -> DataFrame:
     """One row per record task with its shape; with ``values`` also its first rows.
 
     Columns: dag_id, run_id, record_key, task_id, task_pos, rows_in, rows_out,
-    in_fields, out_fields, fields_added, fields_dropped, fans_out; with ``values``:
-    first_row, prev_first_row, changed.
+    in_fields, out_fields, fields_added, fields_dropped, fans_out, is_last (the
+    record's last task); with ``values``: first_row, prev_first_row, changed.
     """
     cells = keyed_cells(captures)
     shapes = side_shapes(cells)
@@ -154,6 +154,7 @@ def record_tasks(captures: DataFrame, values: bool = False) -> DataFrame:
         .withColumn("out_fields", out_fields)
         .withColumn("_prev_out", F.lag("rows_out").over(w))
         .withColumn("_prev_fields", F.lag("out_fields").over(w))
+        .withColumn("is_last", F.lead("task_pos").over(w).isNull())
     )
     has_in = F.coalesce(F.col("_in_rows"), F.lit(0)) > 0
     rows_in = F.when(has_in, F.col("_in_rows")).when(F.col("_prev_out") > 0, F.col("_prev_out"))
@@ -335,9 +336,7 @@ def trace_grid(captures: DataFrame) -> DataFrame:
 def _last_first_rows(captures: DataFrame) -> DataFrame:
     """(dag_id, run_id, record_key, first_row) of each record's last task."""
     rt = record_tasks(captures, values=True)
-    return rt.groupBy(*RECORD).agg(
-        F.max_by(F.struct(F.col("first_row").alias("r")), F.col("task_pos"))["r"].alias("final_row")
-    )
+    return rt.where(F.col("is_last")).select(*RECORD, F.col("first_row").alias("final_row"))
 
 
 def final_values(captures: DataFrame) -> DataFrame:

@@ -37,13 +37,21 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
     return conform(spark.read.option("mergeSchema", "true").parquet(path))
 
 
-def write_cells(cells: DataFrame, path: str, replace: bool = True) -> None:
+def write_cells(cells: DataFrame, path: str, replace: bool = True, many_slices: bool = False) -> None:
     """Write cells into the store; with ``replace`` each written slice replaces the old one.
 
     Only the (dag, run, task, direction) slices present in ``cells`` are touched:
-    the overwrite is dynamic, per partition directory.
+    the overwrite is dynamic, per partition directory. With ``many_slices`` (a
+    whole store rewritten at once) a rebalance on the slice columns first groups
+    each slice's rows into few tasks, so a slice becomes a few files rather than
+    one file per writing task; adaptive execution still splits a slice that is
+    too big for one task. One step side's capture is a single slice and is
+    written as it comes.
     """
-    writer = conform(cells).write.partitionBy(*STORE_PARTITIONS)
+    df = conform(cells)
+    if many_slices:
+        df = df.hint("rebalance", *STORE_PARTITIONS)
+    writer = df.write.partitionBy(*STORE_PARTITIONS)
     if replace:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     else:
