@@ -7,7 +7,7 @@ FROM captures GROUP BY dag_id, run_id
 
 KEY_FIELD_SQL = """
 SELECT dag_id, run_id,
-       arg_min(record_key_field, (-n, record_key_field)) FILTER (WHERE record_key_field IS NOT NULL) AS key_field
+       arg_min(record_key_field, row(-n, record_key_field)) FILTER (WHERE record_key_field IS NOT NULL) AS key_field
 FROM (
   SELECT dag_id, run_id, record_key_field, count(*) AS n
   FROM captures GROUP BY dag_id, run_id, record_key_field
@@ -52,7 +52,7 @@ STALE_ORDINALS_SQL = """
 WITH cells AS (SELECT * FROM captures WHERE record_key IS NOT NULL),
 latest AS (
   SELECT dag_id, run_id, record_key, task_id, direction,
-         arg_max(capture_id, (captured_at, capture_id)) AS latest,
+         arg_max(capture_id, row(captured_at, capture_id)) AS latest,
          count(DISTINCT capture_id) AS batches
   FROM cells GROUP BY dag_id, run_id, record_key, task_id, direction
 ),
