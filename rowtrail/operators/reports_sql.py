@@ -60,7 +60,7 @@ stale AS (
   SELECT c.dag_id, c.run_id, c.record_key, c.task_id, c.direction, c.row_ordinal
   FROM cells c JOIN latest l USING (dag_id, run_id, record_key, task_id, direction)
   GROUP BY c.dag_id, c.run_id, c.record_key, c.task_id, c.direction, c.row_ordinal
-  HAVING NOT bool_or(c.capture_id = any_value(l.latest))
+  HAVING NOT bool_or(c.capture_id = l.latest)
 )
 SELECT s.dag_id, s.run_id, s.record_key, s.task_id, s.direction,
        list_sort(list(s.row_ordinal)) AS stale_ordinals, any_value(l.batches) AS batches

@@ -71,9 +71,14 @@ class RunResult:
     bundle_version: str
     out_dir: str
     store: str | None
+    schemas: dict = field(default_factory=dict)
 
     def output(self, task_id: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.out_dir}/{task_id}")
+        """A step's written table (its schema is kept, so an empty table reads too)."""
+        reader = self.spark.read
+        if task_id in self.schemas:
+            reader = reader.schema(self.schemas[task_id])
+        return reader.parquet(f"{self.out_dir}/{task_id}")
 
     @property
     def final(self) -> DataFrame:
@@ -108,13 +113,13 @@ def run_pipeline(
     """Run every step, write its table, and capture it into ``store`` if given."""
     run_id = run_id or f"manual__{uuid.uuid4().hex[:12]}"
     source = apply_scope(tables[pipeline.source], scope)
+    result = RunResult(spark, pipeline, run_id, bundle_version, out_dir, store)
     current = source
     for step in pipeline.steps:
         out = step.fn(current, tables)
-        path = f"{out_dir}/{step.task_id}"
-        out.write.mode("overwrite").parquet(path)
-        current = spark.read.parquet(path)
-    result = RunResult(spark, pipeline, run_id, bundle_version, out_dir, store)
+        out.write.mode("overwrite").parquet(f"{out_dir}/{step.task_id}")
+        result.schemas[step.task_id] = out.schema
+        current = result.output(step.task_id)
     if store is not None:
         capture_run(result, cap)
     return result

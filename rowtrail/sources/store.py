@@ -33,8 +33,13 @@ def conform(df: DataFrame) -> DataFrame:
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
-    """All cells of a store, old and new files alike, matched by column name."""
-    return conform(spark.read.option("mergeSchema", "true").parquet(path))
+    """All cells of a store, old and new files alike, matched by column name.
+
+    The read uses the declared capture schema, so files written before a column
+    existed read that column as null, columns are matched by name whatever their
+    physical order, and a store with no files yet reads as empty.
+    """
+    return conform(spark.read.schema(CAPTURE_SCHEMA).parquet(path))
 
 
 def write_cells(cells: DataFrame, path: str, replace: bool = True, many_slices: bool = False) -> None:
