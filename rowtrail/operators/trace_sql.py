@@ -193,3 +193,43 @@ SELECT dag_id, run_id, task_id, min(captured_at) AS first_seen,
 FROM captures
 GROUP BY dag_id, run_id, task_id
 """
+
+
+def two_run_diff_sql(dag_id: str, left_run: str, right_run: str) -> tuple[str, str]:
+    """Reference SQL for the row-count diff and the final-value diff of two runs."""
+    base = RECORD_TASKS_CTE.replace(
+        "SELECT * FROM captures WHERE record_key IS NOT NULL",
+        f"SELECT * FROM captures WHERE record_key IS NOT NULL AND dag_id = '{dag_id}' "
+        f"AND run_id IN ('{left_run}', '{right_run}')",
+    )
+    runs = f"""
+, per AS (
+  SELECT s.*, list_sort(list_distinct(list(t.task_id))) AS tasks
+  FROM summary s JOIN shape t USING (dag_id, run_id, record_key)
+  GROUP BY ALL
+),
+l AS (SELECT * FROM per WHERE run_id = '{left_run}'),
+r AS (SELECT * FROM per WHERE run_id = '{right_run}')
+SELECT coalesce(l.record_key, r.record_key) AS record_key,
+       list_transform(coalesce(l.row_counts, []), lambda x: x::INT) AS left_row_counts,
+       list_transform(coalesce(r.row_counts, []), lambda x: x::INT) AS right_row_counts,
+       coalesce(l.row_counts, []) <> coalesce(r.row_counts, []) AS row_counts_differ,
+       list_sort(list_distinct(list_concat(coalesce(l.tasks, []), coalesce(r.tasks, [])))) AS tasks
+FROM l FULL OUTER JOIN r ON l.record_key = r.record_key
+"""
+    finals = f"""
+, fin AS (
+  SELECT f.run_id, f.record_key, f.field_name, f.value
+  FROM summary s JOIN firsts f
+    ON f.dag_id = s.dag_id AND f.run_id = s.run_id AND f.record_key = s.record_key
+   AND f.task_id = s.last_task
+),
+l AS (SELECT * FROM fin WHERE run_id = '{left_run}'),
+r AS (SELECT * FROM fin WHERE run_id = '{right_run}')
+SELECT coalesce(l.record_key, r.record_key) AS record_key,
+       coalesce(l.field_name, r.field_name) AS field_name,
+       l.value AS left_value, r.value AS right_value,
+       l.value IS DISTINCT FROM r.value AS differs
+FROM l FULL OUTER JOIN r ON l.record_key = r.record_key AND l.field_name = r.field_name
+"""
+    return base + runs, base + finals
