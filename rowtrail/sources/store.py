@@ -37,11 +37,19 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
 
     The read uses the declared capture schema, so files written before a column
     existed read that column as null, columns are matched by name whatever their
-    physical order, and a store with no files yet reads as empty.
+    physical order, and a store with no files yet (or no folder) reads as empty.
     """
+    if not _exists(spark, path):
+        return spark.createDataFrame([], CAPTURE_SCHEMA)
     return conform(spark.read.schema(CAPTURE_SCHEMA).parquet(path))
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def write_cells(cells: DataFrame, path: str, replace: bool = True, many_slices: bool = False) -> None:
     """Write cells into the store; with ``replace`` each written slice replaces the old one.
 
