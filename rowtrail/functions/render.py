@@ -42,7 +42,7 @@ def _double_stages(x: str, out: str) -> list[list[tuple[str, Column]]]:
     """
     v = F.col(x)
     t = f"{out}__"
-    c15, c16, c17 = (F.col(t + n) for n in ("c15", "c16", "c17"))
+    c15 = F.col(t + "c15")
     sci = F.col(t + "sci")
     digits, e, n = F.col(t + "digits"), F.col(t + "e"), F.col(t + "n")
     int_part = F.substring(F.rpad(digits, F.greatest(n, e + 1), F.lit("0")), 1, e + 1)
@@ -67,18 +67,19 @@ def _double_stages(x: str, out: str) -> list[list[tuple[str, Column]]]:
         .when(v == F.lit(float("-inf")), F.lit("-inf"))
         .otherwise(F.concat(sign, body))
     )
+    f16 = F.format_string("%.15e", v)
+    f17 = F.format_string("%.16e", v)
     return [
-        # Candidates with 15, 16 and 17 significant digits.
-        [
-            (t + "c15", F.format_string("%.14e", v)),
-            (t + "c16", F.format_string("%.15e", v)),
-            (t + "c17", F.format_string("%.16e", v)),
-        ],
-        # The fewest digits that read back to the same double.
+        # 15 significant digits: enough for most values, so it is formatted for all.
+        [(t + "c15", F.format_string("%.14e", v))],
+        # The fewest digits that read back to the same double; 16 and 17 digits
+        # are only formatted for values that need them.
         [
             (
                 t + "sci",
-                F.when(c15.try_cast("double") == v, c15).when(c16.try_cast("double") == v, c16).otherwise(c17),
+                F.when(c15.try_cast("double") == v, c15).otherwise(
+                    F.when(f16.try_cast("double") == v, f16).otherwise(f17)
+                ),
             )
         ],
         # Significant digits without trailing zeros, and the decimal exponent.

@@ -96,18 +96,31 @@ def flatten_cells(
 
     ``key`` names the record key column; ``None`` captures the rows without a key
     (every row in one record with a null key).
+
+    Text rendering is one-to-one, so rows sharing a key value share its text. The
+    small-group plan therefore hash-partitions by the typed key first and renders
+    after that shuffle: the rendering runs on every shuffle partition, and the
+    ordinal window reuses the partitioning without a second exchange.
     """
     fields = df.schema.fields
     names = [f.name for f in fields]
     if key is not None and key not in names:
         raise ValueError(f"key column {key!r} is not in {names}")
-    rows = with_rendered(df, {n: f"_v{i}" for i, n in enumerate(names)}).select(
-        *[f"_v{i}" for i in range(len(names))]
-    )
-    key_text = F.col(f"_v{names.index(key)}") if key is not None else F.lit(None).cast("string")
-    rows = rows.withColumn("record_key", key_text)
+    limit = HOT_GROUP_ROWS if hot_group_rows is None else hot_group_rows
+    keyed = df.withColumn("_k", F.col(f"`{key}`") if key is not None else F.lit(None))
+    text_names = {n: f"_v{i}" for i, n in enumerate(names)}
     order = [F.col(f"_v{i}").asc_nulls_first() for i, n in enumerate(names) if n != key]
-    rows = with_row_ordinal(rows, "record_key", order, hot_group_rows)
+    small = _largest_group(keyed, "_k") <= limit
+    if small:
+        parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        keyed = keyed.repartition(parts, "_k")
+    rows = with_rendered(keyed, text_names).select("_k", *text_names.values())
+    key_text = F.col(text_names[key]) if key is not None else F.lit(None).cast("string")
+    rows = rows.withColumn("record_key", key_text)
+    if small:
+        rows = _ordinal_by_window(rows, "_k", order)
+    else:
+        rows = _ordinal_by_range_split(rows, "record_key", order)
     entries = F.array(
         *[
             F.struct(

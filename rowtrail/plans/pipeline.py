@@ -11,10 +11,10 @@ write, so where data lands is decided in one place:
 2. Each step's output is written once as its own table (``<out_dir>/<task_id>``,
    overwritten on rerun) and read back. Later steps and the capture read that
    table, which cuts the lineage: no step is computed twice.
-3. With a capture store, each step's output is flattened to cells and written as
-   the step's ``out`` slice; its ``in`` slice is the previous step's ``out`` cells
-   relabelled, read back from the store rather than re-flattened. Each slice gets
-   its own ``capture_id`` and replaces any earlier slice of the same run and step.
+3. With a capture store, each step's output is flattened to cells once and written
+   as the step's ``out`` slice and, in the same job, as the next step's ``in``
+   slice (the same rows). Each slice gets its own ``capture_id`` and replaces any
+   earlier slice of the same run and step.
 4. With a cap of ``n`` records, the capture keeps the ``n`` smallest non-null keys
    of the first step's output, the same set for every step (a broadcast semi-join
    against at most ``n`` keys).
@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtrail.functions.scope import ALL, apply_scope
-from rowtrail.operators.cells import flatten_cells, label_cells
+from rowtrail.operators.cells import flatten_cells
 from rowtrail.sources.store import read_store, write_cells
 
 Tables = Mapping[str, DataFrame]
@@ -126,7 +126,12 @@ def run_pipeline(
 
 
 def capture_run(result: RunResult, cap: int | None) -> None:
-    """Write the in and out cells of every step of a finished run into its store."""
+    """Write the in and out cells of every step of a finished run into its store.
+
+    A step's output is flattened once; each cell is written twice in the same job,
+    as the step's ``out`` side and as the next step's ``in`` side (each with its
+    own capture id and time), so the store is never read back to relabel it.
+    """
     spark, p = result.spark, result.pipeline
     keys = None
     if cap:
@@ -134,40 +139,42 @@ def capture_run(result: RunResult, cap: int | None) -> None:
         keys = F.broadcast(
             first.select(p.key).where(F.col(p.key).isNotNull()).distinct().orderBy(p.key).limit(cap)
         )
-    labels = dict(dag_id=p.dag_id, run_id=result.run_id, bundle_version=result.bundle_version)
-    previous: str | None = None
     tick = 0
-    for step in p.steps:
-        if previous is not None:
-            prior = read_store(spark, result.store).where(
-                (F.col("dag_id") == p.dag_id)
-                & (F.col("run_id") == result.run_id)
-                & (F.col("task_id") == previous)
-                & (F.col("direction") == "out")
-            )
-            cells_in = label_cells(
-                prior.select("record_key", "row_ordinal", "field_name", "field_pos", "value"),
-                **labels,
-                task_id=step.task_id,
-                direction="in",
-                record_key_field=p.key,
-                capture_id=str(uuid.uuid4()),
-                captured_at=F.lit(_now_text(tick)).cast("timestamp_ntz"),
-            )
-            write_cells(cells_in, result.store)
-            tick += 1
+    for i, step in enumerate(p.steps):
         out = result.output(step.task_id)
         if keys is not None:
             out = out.join(keys, p.key, "left_semi")
-        cells_out = label_cells(
-            flatten_cells(out, p.key),
-            **labels,
-            task_id=step.task_id,
-            direction="out",
-            record_key_field=p.key,
-            capture_id=str(uuid.uuid4()),
-            captured_at=F.lit(_now_text(tick)).cast("timestamp_ntz"),
+        sides = [(step.task_id, "out", str(uuid.uuid4()), _now_text(tick))]
+        if i + 1 < len(p.steps):
+            sides.append((p.steps[i + 1].task_id, "in", str(uuid.uuid4()), _now_text(tick + 1)))
+        tick += 2
+        labels = F.array(
+            *[
+                F.struct(
+                    F.lit(task).alias("task_id"),
+                    F.lit(direction).alias("direction"),
+                    F.lit(capture_id).alias("capture_id"),
+                    F.lit(at).cast("timestamp_ntz").alias("captured_at"),
+                )
+                for task, direction, capture_id, at in sides
+            ]
+        )
+        cells = flatten_cells(out, p.key).withColumn("_side", F.explode(labels))
+        write_cells(
+            cells.select(
+                F.col("_side.capture_id").alias("capture_id"),
+                F.lit(p.dag_id).alias("dag_id"),
+                F.lit(result.run_id).alias("run_id"),
+                F.lit(result.bundle_version).alias("bundle_version"),
+                F.col("_side.task_id").alias("task_id"),
+                F.col("_side.direction").alias("direction"),
+                "record_key",
+                F.lit(p.key).alias("record_key_field"),
+                "row_ordinal",
+                "field_name",
+                "value",
+                F.col("_side.captured_at").alias("captured_at"),
+                "field_pos",
+            ),
+            result.store,
         )
-        write_cells(cells_out, result.store)
-        tick += 1
-        previous = step.task_id
