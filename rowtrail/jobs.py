@@ -220,6 +220,14 @@ def capture_quality_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.capture_quality_audit(_cap(spark, base_dir))
 
 
+def capture_volume_by_step(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.capture_volume_by_step(_cap(spark, base_dir))
+
+
+def retried_step_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.retried_step_timeline(_cap(spark, base_dir))
+
+
 def capture_store_compact(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
     """Clean the store and write it, partitioned, to ``out``; return the written cells."""
     path = out or new_folder(spark, "compacted-store")

@@ -217,3 +217,41 @@ def list_replays(replays: DataFrame, filter: str | None = None, limit: int = 50)
     if filter is not None:
         rows = rows.where(_contains_ignoring_case(F.col("dag_id"), filter))
     return rows.orderBy(F.col("created_at").desc_nulls_last(), "replay_id").limit(limit)
+
+
+def capture_volume_by_step(captures: DataFrame) -> DataFrame:
+    """Per dag, task and side: runs, records, cells and characters of value text.
+
+    Sizes a capture store before whole-run capture is turned on: cells per record
+    and text per cell show which step sides dominate the store.
+    """
+    return captures.groupBy("dag_id", "task_id", "direction").agg(
+        F.count_distinct("run_id").alias("runs"),
+        F.count_distinct("record_key").alias("records"),
+        F.count(F.lit(1)).alias("cells"),
+        F.coalesce(F.sum(F.length("value")), F.lit(0)).cast("long").alias("value_chars"),
+    )
+
+
+def retried_step_timeline(captures: DataFrame) -> DataFrame:
+    """Every capture batch of each step side that was written more than once.
+
+    One row per (dag_id, run_id, task_id, direction, capture_id) of a side with
+    two or more batches: when the batch was written, how many rows (distinct
+    record key and ordinal pairs, a null key counting as one record) and cells it
+    holds, and its place among the side's batches (1 = first written).
+    """
+    side = ["dag_id", "run_id", "task_id", "direction"]
+    batches = captures.groupBy(*side, "capture_id").agg(
+        F.min("captured_at").alias("captured_at"),
+        F.count_distinct(F.struct("record_key", "row_ordinal")).alias("rows"),
+        F.count(F.lit(1)).alias("cells"),
+    )
+    w = Window.partitionBy(*side)
+    ordered = Window.partitionBy(*side).orderBy(F.col("captured_at").asc_nulls_last(), "capture_id")
+    return (
+        batches.withColumn("batches", F.count(F.lit(1)).over(w))
+        .where(F.col("batches") > 1)
+        .withColumn("batch_no", F.row_number().over(ordered).cast("int"))
+        .select(*side, "capture_id", "batch_no", "captured_at", "rows", "cells")
+    )

@@ -81,3 +81,24 @@ SELECT dag_id, run_id, task_id, direction,
        count(DISTINCT capture_id) > 1 AS retried
 FROM d GROUP BY dag_id, run_id, task_id, direction
 """
+
+CAPTURE_VOLUME_BY_STEP_SQL = """
+SELECT dag_id, task_id, direction, count(DISTINCT run_id) AS runs,
+       count(DISTINCT record_key) AS records, count(*) AS cells,
+       coalesce(sum(length(value)), 0)::BIGINT AS value_chars
+FROM captures GROUP BY dag_id, task_id, direction
+"""
+
+RETRIED_STEP_TIMELINE_SQL = """
+WITH b AS (
+  SELECT dag_id, run_id, task_id, direction, capture_id, min(captured_at) AS captured_at,
+         count(DISTINCT row(record_key, row_ordinal)) AS rows, count(*) AS cells
+  FROM captures GROUP BY dag_id, run_id, task_id, direction, capture_id
+)
+SELECT dag_id, run_id, task_id, direction, capture_id,
+       row_number() OVER (PARTITION BY dag_id, run_id, task_id, direction
+                          ORDER BY captured_at NULLS LAST, capture_id)::INT AS batch_no,
+       captured_at, rows, cells
+FROM b
+QUALIFY count(*) OVER (PARTITION BY dag_id, run_id, task_id, direction) > 1
+"""

@@ -16,6 +16,8 @@ CASES = [
     (reports.hot_records, reports_sql.HOT_RECORDS_SQL),
     (reports.stale_ordinals, reports_sql.STALE_ORDINALS_SQL),
     (reports.capture_quality_audit, reports_sql.CAPTURE_QUALITY_AUDIT_SQL),
+    (reports.capture_volume_by_step, reports_sql.CAPTURE_VOLUME_BY_STEP_SQL),
+    (reports.retried_step_timeline, reports_sql.RETRIED_STEP_TIMELINE_SQL),
 ]
 
 
