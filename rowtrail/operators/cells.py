@@ -144,6 +144,18 @@ def sample_by_key(df: DataFrame, key: str, n: int = 100) -> DataFrame:
     return df.join(F.broadcast(keys), on=key, how="left_semi")
 
 
+def sample_first_seen(df: DataFrame, key: str, n: int, arrival: str) -> DataFrame:
+    """Every row of the first ``n`` keys to arrive, by an explicit arrival column.
+
+    A key arrives at its smallest ``arrival`` value (ties: smaller key). Rows with
+    a null key are one key of their own. The key list is a top-``n`` over one row
+    per key, so it is bounded by ``n`` and broadcast to the semi-join.
+    """
+    firsts = df.groupBy(key).agg(F.min(arrival).alias("_first"))
+    chosen = firsts.orderBy(F.col("_first").asc_nulls_last(), F.col(key).asc_nulls_first()).limit(n)
+    return df.join(F.broadcast(chosen.select(key)), df[key].eqNullSafe(chosen[key]), "left_semi")
+
+
 def capture_unkeyed(df: DataFrame, n: int = 100) -> DataFrame:
     """Cells of at most ``n`` rows of a relation without a record key.
 
