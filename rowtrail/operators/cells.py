@@ -159,24 +159,25 @@ def sample_first_seen(df: DataFrame, key: str, n: int, arrival: str) -> DataFram
 def capture_unkeyed(df: DataFrame, n: int = 100) -> DataFrame:
     """Cells of at most ``n`` rows of a relation without a record key.
 
-    Which rows are taken is left to the scan (a plain ``limit``); each gets a
-    distinct ordinal 0..m-1 and a null record key. The ordinal window runs over at
-    most ``n`` rows.
+    The rows taken are the first ``n`` in the order of their rendered values (a
+    top-``n`` kept per partition, so nothing but ``n`` rows moves), which makes the
+    capture reproducible when a stage is recomputed. Each row gets a distinct
+    ordinal 0..m-1 and a null record key.
     """
     fields = df.schema.fields
-    taken = with_rendered(df.limit(n), {f.name: f"_v{i}" for i, f in enumerate(fields)}).select(
-        *[f"_v{i}" for i in range(len(fields))]
-    )
-    w = Window.orderBy(*[F.col(f"_v{i}").asc_nulls_first() for i in range(len(fields))])
-    taken = taken.withColumn("row_ordinal", (F.row_number().over(w) - 1).cast("int"))
+    texts = [f"_v{i}" for i in range(len(fields))]
+    order = [F.col(t).asc_nulls_first() for t in texts]
+    rendered = with_rendered(df, {f.name: t for f, t in zip(fields, texts)}).select(*texts)
+    taken = rendered.orderBy(*order).limit(n)
+    taken = taken.withColumn("row_ordinal", (F.row_number().over(Window.orderBy(*order)) - 1).cast("int"))
     entries = F.array(
         *[
             F.struct(
                 F.lit(f.name).alias("field_name"),
                 F.lit(i).cast("int").alias("field_pos"),
-                F.col(f"_v{i}").alias("value"),
+                F.col(t).alias("value"),
             )
-            for i, f in enumerate(fields)
+            for i, (f, t) in enumerate(zip(fields, texts))
         ]
     )
     return taken.select(
