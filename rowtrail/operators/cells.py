@@ -32,10 +32,29 @@ CELL_COLUMNS = ["record_key", "row_ordinal", "field_name", "field_pos", "value"]
 #: Largest key group ranked with a plain window; bigger groups take the split plan.
 HOT_GROUP_ROWS = 1_000_000
 
+#: Rows per task when rendering and ranking a step output (capped by the session's
+#: shuffle partitions), so a small capture is not spread over many idle tasks.
+ROWS_PER_TASK = 10_000
+
+
+def group_stats(frames: list[DataFrame], key: str) -> list[tuple[int, int]]:
+    """(largest key group, row count) of each frame, all computed in one job."""
+    parts = [
+        f.groupBy(key)
+        .count()
+        .agg(F.max("count").alias("largest"), F.sum("count").alias("rows"))
+        .select(F.lit(i).alias("i"), "largest", "rows")
+        for i, f in enumerate(frames)
+    ]
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
+    found = {r["i"]: (int(r["largest"] or 0), int(r["rows"] or 0)) for r in union.collect()}
+    return [found.get(i, (0, 0)) for i in range(len(frames))]
+
 
 def _largest_group(df: DataFrame, key: str) -> int:
-    top = df.groupBy(key).count().agg(F.max("count")).first()[0]
-    return int(top or 0)
+    return group_stats([df], key)[0][0]
 
 
 def _ordinal_by_window(df: DataFrame, key: str, order: list[Column]) -> DataFrame:
@@ -90,7 +109,10 @@ def with_row_ordinal(
 
 
 def flatten_cells(
-    df: DataFrame, key: str | None, hot_group_rows: int | None = None
+    df: DataFrame,
+    key: str | None,
+    hot_group_rows: int | None = None,
+    stats: tuple[int, int] | None = None,
 ) -> DataFrame:
     """Cells of every row of ``df``: one per field, the key column included.
 
@@ -101,6 +123,8 @@ def flatten_cells(
     small-group plan therefore hash-partitions by the typed key first and renders
     after that shuffle: the rendering runs on every shuffle partition, and the
     ordinal window reuses the partitioning without a second exchange.
+    ``stats`` may pass (largest key group, row count) when the caller already
+    measured them (see :func:`group_stats`); otherwise they are measured here.
     """
     fields = df.schema.fields
     names = [f.name for f in fields]
@@ -110,10 +134,11 @@ def flatten_cells(
     keyed = df.withColumn("_k", F.col(f"`{key}`") if key is not None else F.lit(None))
     text_names = {n: f"_v{i}" for i, n in enumerate(names)}
     order = [F.col(f"_v{i}").asc_nulls_first() for i, n in enumerate(names) if n != key]
-    small = _largest_group(keyed, "_k") <= limit
+    largest, rows = group_stats([keyed], "_k")[0] if stats is None else stats
+    small = largest <= limit
     if small:
-        parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        keyed = keyed.repartition(parts, "_k")
+        most = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        keyed = keyed.repartition(max(1, min(most, -(-rows // ROWS_PER_TASK))), "_k")
     rows = with_rendered(keyed, text_names).select("_k", *text_names.values())
     key_text = F.col(text_names[key]) if key is not None else F.lit(None).cast("string")
     rows = rows.withColumn("record_key", key_text)

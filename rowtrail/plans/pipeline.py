@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtrail.functions.scope import ALL, apply_scope
-from rowtrail.operators.cells import flatten_cells
+from rowtrail.operators.cells import flatten_cells, group_stats
 from rowtrail.sources.store import read_store, write_cells
 
 Tables = Mapping[str, DataFrame]
@@ -125,25 +125,42 @@ def run_pipeline(
     return result
 
 
+#: Caps up to this many keys filter with an IN list (pushed to the parquet scan);
+#: larger caps broadcast the key list to a semi-join instead.
+IN_LIST_KEYS = 10_000
+
+
+def capped_keys(first: DataFrame, key: str, cap: int) -> DataFrame:
+    """The ``cap`` smallest non-null keys of the first step (a bounded top-n)."""
+    return first.select(key).where(F.col(key).isNotNull()).distinct().orderBy(key).limit(cap)
+
+
+def _at_most(df: DataFrame, n: int) -> bool:
+    return df.limit(n + 1).count() <= n
+
+
 def capture_run(result: RunResult, cap: int | None) -> None:
     """Write the in and out cells of every step of a finished run into its store.
 
-    A step's output is flattened once; each cell is written twice in the same job,
-    as the step's ``out`` side and as the next step's ``in`` side (each with its
-    own capture id and time), so the store is never read back to relabel it.
+    A step's output is flattened once; each cell is emitted twice, as the step's
+    ``out`` side and as the next step's ``in`` side (each with its own capture id
+    and time), so the store is never read back to relabel it. The largest key
+    group of every step is measured in one job, and the cells of all steps are
+    written by one job.
     """
     spark, p = result.spark, result.pipeline
-    keys = None
+    outputs = [result.output(step.task_id) for step in p.steps]
     if cap:
-        first = result.output(p.steps[0].task_id)
-        keys = F.broadcast(
-            first.select(p.key).where(F.col(p.key).isNotNull()).distinct().orderBy(p.key).limit(cap)
-        )
+        keys = capped_keys(outputs[0], p.key, cap)
+        if _at_most(keys, IN_LIST_KEYS):
+            values = [r[0] for r in keys.collect()]
+            outputs = [out.where(F.col(p.key).isin(values)) for out in outputs]
+        else:
+            outputs = [out.join(F.broadcast(keys), p.key, "left_semi") for out in outputs]
+    stats = group_stats(outputs, p.key)
+    batches = []
     tick = 0
-    for i, step in enumerate(p.steps):
-        out = result.output(step.task_id)
-        if keys is not None:
-            out = out.join(keys, p.key, "left_semi")
+    for i, (step, out) in enumerate(zip(p.steps, outputs)):
         sides = [(step.task_id, "out", str(uuid.uuid4()), _now_text(tick))]
         if i + 1 < len(p.steps):
             sides.append((p.steps[i + 1].task_id, "in", str(uuid.uuid4()), _now_text(tick + 1)))
@@ -159,8 +176,8 @@ def capture_run(result: RunResult, cap: int | None) -> None:
                 for task, direction, capture_id, at in sides
             ]
         )
-        cells = flatten_cells(out, p.key).withColumn("_side", F.explode(labels))
-        write_cells(
+        cells = flatten_cells(out, p.key, stats=stats[i]).withColumn("_side", F.explode(labels))
+        batches.append(
             cells.select(
                 F.col("_side.capture_id").alias("capture_id"),
                 F.lit(p.dag_id).alias("dag_id"),
@@ -175,6 +192,9 @@ def capture_run(result: RunResult, cap: int | None) -> None:
                 "value",
                 F.col("_side.captured_at").alias("captured_at"),
                 "field_pos",
-            ),
-            result.store,
+            )
         )
+    run_cells = batches[0]
+    for b in batches[1:]:
+        run_cells = run_cells.unionByName(b)
+    write_cells(run_cells, result.store)
