@@ -37,5 +37,9 @@ def scope_column(df: DataFrame, scope: str | None) -> Column:
 
 
 def apply_scope(df: DataFrame, scope: str | None) -> DataFrame:
-    """Rows of ``df`` where the scope is true."""
-    return df.where(F.coalesce(scope_column(df, scope), F.lit(False)))
+    """Rows of ``df`` where the scope is true (a filter drops false and null alike).
+
+    The predicate is used as written so Catalyst can split it and push its parts
+    to the parquet scan.
+    """
+    return df.where(scope_column(df, scope))

@@ -12,6 +12,8 @@ the job's docstring says.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from rowtrail.functions.render import render_columns
 from rowtrail.functions.scope import ALL, apply_scope
 from rowtrail.operators import audits, cells, diff, reports, trace
 from rowtrail.plans import desk, fanout, orders, replay
-from rowtrail.plans.pipeline import Pipeline, RunResult, run_pipeline
+from rowtrail.plans.pipeline import Pipeline, RunResult, capture_frame, run_pipeline
 from rowtrail.sources import store as capture_store
 from rowtrail.sources.tables import SOURCE_TABLES, read_captures, read_table
 from rowtrail.streaming import fanout_monitor, ingest
@@ -301,8 +303,20 @@ def bundle_regression_scan(
 
 
 def flatten_cells(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The orders source captured as one step's output, key order_id."""
-    return cells.flatten_cells(read_table(spark, base_dir, "shop_orders"), "order_id")
+    """The orders source captured as one step's output, key order_id.
+
+    The cells are labelled and appended to a fresh capture store (partitioned by
+    dag and run) and returned as read back from that store.
+    """
+    store = new_folder(spark, "flatten") + "/captures"
+    run_id = f"manual__{uuid.uuid4().hex[:12]}"
+    capture_frame(
+        read_table(spark, base_dir, "shop_orders"), "order_id", store,
+        dag_id="order_pricing", run_id=run_id, task_id="extract", bundle_version="current",
+    )
+    return capture_store.read_store(spark, store).where(F.col("run_id") == run_id).select(
+        *cells.CELL_COLUMNS
+    )
 
 
 def sample_by_key(spark: SparkSession, base_dir: str, n: int = 100) -> DataFrame:

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtrail.functions.scope import ALL, apply_scope
-from rowtrail.operators.cells import flatten_cells, group_stats
+from rowtrail.operators.cells import flatten_cells, group_stats, label_cells
 from rowtrail.sources.store import read_store, write_cells
 
 Tables = Mapping[str, DataFrame]
@@ -125,6 +125,38 @@ def run_pipeline(
     return result
 
 
+def capture_frame(
+    df: DataFrame,
+    key: str | None,
+    store: str,
+    *,
+    dag_id: str,
+    run_id: str,
+    task_id: str,
+    bundle_version: str = "dev",
+    direction: str = "out",
+) -> str:
+    """Capture one relation as one step side: flatten, label, write its store slice.
+
+    Returns the capture id of the written batch. A rerun with the same labels
+    replaces the slice.
+    """
+    capture_id = str(uuid.uuid4())
+    cells = label_cells(
+        flatten_cells(df, key),
+        dag_id=dag_id,
+        run_id=run_id,
+        bundle_version=bundle_version,
+        task_id=task_id,
+        direction=direction,
+        record_key_field=key,
+        capture_id=capture_id,
+        captured_at=F.lit(_now_text(0)).cast("timestamp_ntz"),
+    )
+    write_cells(cells, store)
+    return capture_id
+
+
 #: Caps up to this many keys filter with an IN list (pushed to the parquet scan);
 #: larger caps broadcast the key list to a semi-join instead.
 IN_LIST_KEYS = 10_000
