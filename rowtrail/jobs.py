@@ -190,11 +190,21 @@ def captures_for(
     run_id: str | None = None,
     record_key: str | None = None,
 ) -> DataFrame:
-    """Cells of one record in one run; by default a most-captured record, largest run."""
+    """Cells of one record in one run.
+
+    By default the dag's most-captured record, in the run where that record has
+    the most cells (ties: greatest run id).
+    """
     cap = _cap(spark, base_dir)
     key = record_key if record_key is not None else _hottest_record(cap, dag_id)
     if run_id is None:
-        _, run_id = _largest_run(cap, dag_id)
+        run_id = (
+            cap.where((F.col("dag_id") == dag_id) & (F.col("record_key") == key))
+            .groupBy("run_id")
+            .count()
+            .orderBy(F.col("count").desc(), F.col("run_id").desc())
+            .first()["run_id"]
+        )
     return reports.captures_for(cap, dag_id, run_id, key)
 
 
