@@ -393,6 +393,14 @@ def trace_doc(captures: DataFrame) -> DataFrame:
     )
 
 
+def trace_json(docs: DataFrame) -> DataFrame:
+    """Each trace document of :func:`trace_doc` as one JSON text (nulls kept)."""
+    return docs.select(
+        *RECORD,
+        F.to_json(F.struct(*[F.col(c) for c in docs.columns]), {"ignoreNullFields": "false"}).alias("trace"),
+    )
+
+
 # --- per run and task ---------------------------------------------------------
 
 

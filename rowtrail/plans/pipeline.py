@@ -93,6 +93,24 @@ class RunResult:
         )
 
 
+#: Records captured per step when no cap is given.
+DEFAULT_CAP = 100
+
+
+def resolve_cap(value: object, default: int | None = DEFAULT_CAP) -> int | None:
+    """A capture cap from user input: ``None``, ``"all"`` or 0 mean every record.
+
+    A number (or numeric text) caps at that many records, at least one. Anything
+    else falls back to ``default``: a typo in a setting must not fail a job.
+    """
+    if value is None or value == "all" or value == 0:
+        return None
+    try:
+        return max(1, int(value))
+    except (TypeError, ValueError):
+        return default
+
+
 def _now_text(offset_us: int) -> str:
     at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None) + dt.timedelta(microseconds=offset_us)
     return at.isoformat(sep=" ")
@@ -108,10 +126,14 @@ def run_pipeline(
     run_id: str | None = None,
     bundle_version: str = "dev",
     store: str | None = None,
-    cap: int | None = 100,
+    cap: int | str | None = DEFAULT_CAP,
 ) -> RunResult:
-    """Run every step, write its table, and capture it into ``store`` if given."""
+    """Run every step, write its table, and capture it into ``store`` if given.
+
+    ``cap`` is read with :func:`resolve_cap`; ``None`` captures every record.
+    """
     run_id = run_id or f"manual__{uuid.uuid4().hex[:12]}"
+    cap = resolve_cap(cap)
     source = apply_scope(tables[pipeline.source], scope)
     result = RunResult(spark, pipeline, run_id, bundle_version, out_dir, store)
     current = source

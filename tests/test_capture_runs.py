@@ -93,3 +93,22 @@ def test_scope_applies_at_source_and_bad_scope_writes_nothing(spark, tiny):
     path = jvm.org.apache.hadoop.fs.Path(f"{folder}/bad")
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     assert not fs.exists(path)
+
+
+def test_cap_setting_is_read_leniently():
+    from rowtrail.plans.pipeline import DEFAULT_CAP, resolve_cap
+
+    assert resolve_cap(None) is None and resolve_cap("all") is None and resolve_cap(0) is None
+    assert resolve_cap(5) == 5 and resolve_cap("7") == 7 and resolve_cap(-3) == 1
+    assert resolve_cap("not-a-number") == DEFAULT_CAP
+
+
+def test_trace_json_round_trips(spark, tiny):
+    import json
+
+    from rowtrail.sources.tables import read_captures
+
+    docs = trace.trace_doc(read_captures(spark, tiny))
+    one = trace.trace_json(docs).first()
+    parsed = json.loads(one.trace)
+    assert parsed["record_key"] == one.record_key and isinstance(parsed["tasks"], list)
