@@ -236,6 +236,10 @@ def capture_volume_by_step(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.capture_volume_by_step(_cap(spark, base_dir))
 
 
+def shared_keys_across_jobs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.shared_keys_across_jobs(_cap(spark, base_dir))
+
+
 def retried_step_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.retried_step_timeline(_cap(spark, base_dir))
 

@@ -255,3 +255,24 @@ def retried_step_timeline(captures: DataFrame) -> DataFrame:
         .withColumn("batch_no", F.row_number().over(ordered).cast("int"))
         .select(*side, "capture_id", "batch_no", "captured_at", "rows", "cells")
     )
+
+
+def shared_keys_across_jobs(captures: DataFrame) -> DataFrame:
+    """Record key texts captured under more than one dag, with the dags and runs.
+
+    Two jobs may key different records by the same number (an order and a ticket
+    both numbered 88231); every trace groups by dag as well as key, so such
+    records never mix. This lists where that happens: per key, the dags (sorted),
+    how many (dag, run) pairs captured it and how many cells it holds.
+    """
+    keyed = captures.where(F.col("record_key").isNotNull())
+    per_run = keyed.groupBy("record_key", "dag_id", "run_id").agg(F.count(F.lit(1)).alias("n"))
+    return (
+        per_run.groupBy("record_key")
+        .agg(
+            F.array_sort(F.collect_set("dag_id")).alias("dags"),
+            F.count(F.lit(1)).alias("runs"),
+            F.sum("n").alias("cells"),
+        )
+        .where(F.size("dags") > 1)
+    )

@@ -102,3 +102,10 @@ SELECT dag_id, run_id, task_id, direction, capture_id,
 FROM b
 QUALIFY count(*) OVER (PARTITION BY dag_id, run_id, task_id, direction) > 1
 """
+
+SHARED_KEYS_ACROSS_JOBS_SQL = """
+SELECT record_key, list_sort(list(DISTINCT dag_id)) AS dags,
+       count(DISTINCT row(dag_id, run_id)) AS runs, count(*) AS cells
+FROM captures WHERE record_key IS NOT NULL
+GROUP BY record_key HAVING count(DISTINCT dag_id) > 1
+"""

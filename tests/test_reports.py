@@ -18,6 +18,7 @@ CASES = [
     (reports.capture_quality_audit, reports_sql.CAPTURE_QUALITY_AUDIT_SQL),
     (reports.capture_volume_by_step, reports_sql.CAPTURE_VOLUME_BY_STEP_SQL),
     (reports.retried_step_timeline, reports_sql.RETRIED_STEP_TIMELINE_SQL),
+    (reports.shared_keys_across_jobs, reports_sql.SHARED_KEYS_ACROSS_JOBS_SQL),
 ]
 
 
