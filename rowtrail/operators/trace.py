@@ -255,10 +255,13 @@ def trace_verdict(captures: DataFrame) -> DataFrame:
     return s.select(*RECORD, verdict.alias("verdict"))
 
 
-def trace_fields(captures: DataFrame) -> DataFrame:
-    """Every field a record carried, in the order it first appeared in out cells."""
+def trace_fields(captures: DataFrame, rt: DataFrame | None = None) -> DataFrame:
+    """Every field a record carried, in the order it first appeared in out cells.
+
+    ``rt`` may pass an already built :func:`record_tasks` table to share it.
+    """
     cells = keyed_cells(captures)
-    rt = record_tasks(captures).select(*RECORD_TASK, "task_pos")
+    rt = (record_tasks(captures) if rt is None else rt).select(*RECORD_TASK, "task_pos")
     firsts = (
         cells.where(F.col("direction") == "out")
         .groupBy(*RECORD_TASK, "field_name")
@@ -333,15 +336,14 @@ def trace_grid(captures: DataFrame) -> DataFrame:
     )
 
 
-def _last_first_rows(captures: DataFrame) -> DataFrame:
-    """(dag_id, run_id, record_key, first_row) of each record's last task."""
-    rt = record_tasks(captures, values=True)
+def _last_first_rows(rt: DataFrame) -> DataFrame:
+    """(dag_id, run_id, record_key, final_row) from a record-task table with values."""
     return rt.where(F.col("is_last")).select(*RECORD, F.col("first_row").alias("final_row"))
 
 
 def final_values(captures: DataFrame) -> DataFrame:
     """Field values of the first out row of each record's last task."""
-    return _last_first_rows(captures).select(
+    return _last_first_rows(record_tasks(captures, values=True)).select(
         *RECORD, F.explode("final_row").alias("field_name", "value")
     )
 
@@ -388,7 +390,7 @@ def trace_doc(captures: DataFrame) -> DataFrame:
     bundles = cells.groupBy(*RECORD).agg(F.min_by("bundle_version", "captured_at").alias("bundle_version"))
     return (
         per_record.join(bundles, RECORD)
-        .join(trace_fields(captures), RECORD)
+        .join(trace_fields(captures, rt), RECORD)
         .select(*RECORD, "bundle_version", "fields", "row_counts", "breaks", "tasks")
     )
 
@@ -406,8 +408,9 @@ def trace_json(docs: DataFrame) -> DataFrame:
 
 def fanout_report(captures: DataFrame) -> DataFrame:
     """Every record that fanned out: row counts, breaking tasks and final totals."""
-    s = _record_summary(record_tasks(captures)).where(F.size("breaks") > 0)
-    finals = _last_first_rows(captures)
+    rt = record_tasks(captures, values=True)
+    s = _record_summary(rt).where(F.size("breaks") > 0)
+    finals = _last_first_rows(rt)
     return s.join(finals, RECORD, "left").select(
         *RECORD,
         "row_counts",
