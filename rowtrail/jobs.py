@@ -245,9 +245,12 @@ def retried_step_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def capture_store_compact(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
-    """Clean the store and write it, partitioned, to ``out``; return the written cells."""
+    """Clean the store and write it, one folder per run, to ``out``; return the written cells."""
     path = out or new_folder(spark, "compacted-store")
-    capture_store.write_cells(capture_store.compact(_cap(spark, base_dir)), path, many_slices=True)
+    capture_store.write_cells(
+        capture_store.compact(_cap(spark, base_dir)), path, many_slices=True,
+        partitions=capture_store.RUN_PARTITIONS,
+    )
     return capture_store.read_store(spark, path)
 
 

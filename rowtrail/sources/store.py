@@ -20,6 +20,11 @@ from rowtrail.sources.tables import CAPTURE_SCHEMA
 
 STORE_PARTITIONS = ["dag_id", "run_id", "task_id", "direction"]
 
+#: Layout of a rewritten (compacted) store: one folder per run, rows sorted by
+#: step side and record inside the files, so a whole run is one atomic folder
+#: and a run of many tiny step sides does not become many tiny files.
+RUN_PARTITIONS = ["dag_id", "run_id"]
+
 
 def conform(df: DataFrame) -> DataFrame:
     """Columns of the capture schema by name, in schema order; missing ones null."""
@@ -50,7 +55,13 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def write_cells(cells: DataFrame, path: str, replace: bool = True, many_slices: bool = False) -> None:
+def write_cells(
+    cells: DataFrame,
+    path: str,
+    replace: bool = True,
+    many_slices: bool = False,
+    partitions: list[str] | None = None,
+) -> None:
     """Write cells into the store; with ``replace`` each written slice replaces the old one.
 
     Only the (dag, run, task, direction) slices present in ``cells`` are touched:
@@ -61,10 +72,11 @@ def write_cells(cells: DataFrame, path: str, replace: bool = True, many_slices:
     too big for one task. One step side's capture is a single slice and is
     written as it comes.
     """
+    by = STORE_PARTITIONS if partitions is None else partitions
     df = conform(cells)
     if many_slices:
-        df = df.hint("rebalance", *STORE_PARTITIONS)
-    writer = df.write.partitionBy(*STORE_PARTITIONS)
+        df = df.hint("rebalance", *by).sortWithinPartitions(*by, *[c for c in STORE_PARTITIONS if c not in by], "record_key")
+    writer = df.write.partitionBy(*by)
     if replace:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     else:
