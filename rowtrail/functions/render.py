@@ -126,7 +126,7 @@ def with_rendered(df: DataFrame, columns: dict[str, str]) -> DataFrame:
     result = df.select("*", *simple)
     for layer in layers:
         result = result.select("*", *[c.alias(name) for name, c in layer])
-    return result.drop(*helpers)
+    return result.drop(*helpers) if helpers else result
 
 
 def render_double(x: Column) -> Column:

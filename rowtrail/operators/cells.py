@@ -139,9 +139,10 @@ def flatten_cells(
     if small:
         most = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         keyed = keyed.repartition(max(1, min(most, -(-rows // ROWS_PER_TASK))), "_k")
-    rows = with_rendered(keyed, text_names).select("_k", *text_names.values())
     key_text = F.col(text_names[key]) if key is not None else F.lit(None).cast("string")
-    rows = rows.withColumn("record_key", key_text)
+    rows = with_rendered(keyed, text_names).select(
+        "_k", *text_names.values(), key_text.alias("record_key")
+    )
     if small:
         rows = _ordinal_by_window(rows, "_k", order)
     else:

@@ -189,10 +189,6 @@ def capped_keys(first: DataFrame, key: str, cap: int) -> DataFrame:
     return first.select(key).where(F.col(key).isNotNull()).distinct().orderBy(key).limit(cap)
 
 
-def _at_most(df: DataFrame, n: int) -> bool:
-    return df.limit(n + 1).count() <= n
-
-
 def capture_run(result: RunResult, cap: int | None) -> None:
     """Write the in and out cells of every step of a finished run into its store.
 
@@ -206,7 +202,7 @@ def capture_run(result: RunResult, cap: int | None) -> None:
     outputs = [result.output(step.task_id) for step in p.steps]
     if cap:
         keys = capped_keys(outputs[0], p.key, cap)
-        if _at_most(keys, IN_LIST_KEYS):
+        if cap <= IN_LIST_KEYS:
             values = [r[0] for r in keys.collect()]
             outputs = [out.where(F.col(p.key).isin(values)) for out in outputs]
         else:
