@@ -122,9 +122,11 @@ def record_tasks(captures: DataFrame, values: bool = False) -> DataFrame:
     """
     cells = keyed_cells(captures)
     shapes = side_shapes(cells)
+    # Task order straight from the cells: map-side partial aggregation leaves a
+    # few rows per task, so this second pass is cheap and never skewed.
     order = (
-        shapes.groupBy("dag_id", "run_id", "task_id")
-        .agg(F.min("first_at").alias("first_seen"))
+        cells.groupBy("dag_id", "run_id", "task_id")
+        .agg(F.min("captured_at").alias("first_seen"))
         .withColumn(
             "task_pos",
             F.row_number()
@@ -135,15 +137,20 @@ def record_tasks(captures: DataFrame, values: bool = False) -> DataFrame:
     )
     is_out = F.col("direction") == "out"
     is_in = F.col("direction") == "in"
+    # A record task has at most one side per direction; collect_list keeps this a
+    # hash-based aggregation (a first() over arrays would force a sort).
     rt = (
         shapes.join(order, ["dag_id", "run_id", "task_id"])
         .groupBy(*RECORD_TASK, "task_pos")
         .agg(
             F.max(F.when(is_out, F.col("n_rows"))).alias("_out_rows"),
             F.max(F.when(is_in, F.col("n_rows"))).alias("_in_rows"),
-            F.first(F.when(is_out, F.col("fields")), ignorenulls=True).alias("_out_fields"),
-            F.first(F.when(is_in, F.col("fields")), ignorenulls=True).alias("_in_fields"),
+            F.collect_list(F.when(is_out, F.col("fields"))).alias("_out_list"),
+            F.collect_list(F.when(is_in, F.col("fields"))).alias("_in_list"),
         )
+        .withColumn("_out_fields", F.try_element_at("_out_list", F.lit(1)))
+        .withColumn("_in_fields", F.try_element_at("_in_list", F.lit(1)))
+        .drop("_out_list", "_in_list")
     )
     if values:
         rt = rt.join(out_first_rows(cells), RECORD_TASK, "left")
