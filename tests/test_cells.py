@@ -71,3 +71,28 @@ def test_unkeyed_capture_is_whole_rows(spark, sf001):
     source_text = {tuple(r) for r in render_columns(src).collect()}
     for fields in rows.values():
         assert tuple(fields[c] for c in src.columns) in source_text
+
+
+def test_hot_ticket_split_plan_matches_window(spark, sf001):
+    from rowtrail.plans import desk
+    from rowtrail.sources.tables import SOURCE_TABLES, read_table
+
+    tables = {n: read_table(spark, sf001, n) for n in SOURCE_TABLES}
+    joined = desk.with_events(desk.with_queue(desk.with_agent(tables["tickets"], tables), tables), tables)
+    top = joined.groupBy("ticket_id").count().orderBy("count", ascending=False).first()
+    assert top["count"] > 1  # the shared hot ticket carries many events
+    a = flatten_cells(joined, "ticket_id")
+    # A threshold just below the hottest group sends it through the split plan.
+    b = flatten_cells(joined, "ticket_id", hot_group_rows=top["count"] - 1)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_dimension_join_same_rows_broadcast_or_not(spark, tiny):
+    from rowtrail.operators.joins import dimension
+    from rowtrail.sources.tables import read_table
+
+    tickets = read_table(spark, tiny, "tickets")
+    agents = read_table(spark, tiny, "agents")
+    small = tickets.join(dimension(agents), "agent_id")
+    large = tickets.join(dimension(agents, max_rows=1), "agent_id")
+    assert small.exceptAll(large).count() == 0 and large.exceptAll(small).count() == 0
