@@ -8,8 +8,9 @@ run_id, record_key, task_id, direction, row_ordinal) with its earliest
 captured_at — and after every micro-batch recounts the runs that batch touched.
 
 Exactly once across restarts: each micro-batch writes its positions to a folder
-named by its batch id, overwriting it if the batch is replayed after a failure, so
-a replay replaces rather than adds. Counts are always recomputed from the
+named by its batch id (inside it, one folder per dag and run), overwriting it if
+the batch is replayed after a failure, so a replay replaces rather than adds.
+Recounting reads only the folders of the runs the batch touched. Counts are always recomputed from the
 positions, never incremented, so they cannot drift. Per-run counts are replaced
 per run with a dynamic partition overwrite.
 """
@@ -18,12 +19,30 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from rowtrail.operators.trace import SIDE, record_tasks
 
 POSITION = [*SIDE, "row_ordinal"]
 
+#: Most runs one micro-batch may touch for their list to be broadcast.
+BROADCAST_RUNS = 100_000
+
+#: Stored positions: one folder per micro-batch, inside it one per dag and run.
+POSITION_SCHEMA = T.StructType(
+    [
+        T.StructField("task_id", T.StringType()),
+        T.StructField("direction", T.StringType()),
+        T.StructField("record_key", T.StringType()),
+        T.StructField("row_ordinal", T.IntegerType()),
+        T.StructField("captured_at", T.TimestampNTZType()),
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("dag_id", T.StringType()),
+        T.StructField("run_id", T.StringType()),
+    ]
+)
+
 
 def _as_cells(positions: DataFrame) -> DataFrame:
     """Positions shaped as cells, so the trace rules apply to them unchanged."""
@@ -56,9 +75,15 @@ def start_monitor(cells: DataFrame, state: str, checkpoint: str, available_now:
             .groupBy(*POSITION)
             .agg(F.min("captured_at").alias("captured_at"))
         )
-        new.write.mode("overwrite").parquet(f"{state}/positions/batch_id={batch_id}")
+        new.write.mode("overwrite").partitionBy("dag_id", "run_id").parquet(
+            f"{state}/positions/batch_id={batch_id}"
+        )
         touched = new.select("dag_id", "run_id").distinct()
-        positions = spark.read.parquet(f"{state}/positions").drop("batch_id")
+        if touched.limit(BROADCAST_RUNS + 1).count() <= BROADCAST_RUNS:
+            touched = F.broadcast(touched)
+        positions = spark.read.schema(POSITION_SCHEMA).parquet(f"{state}/positions").drop("batch_id")
+        # dag_id and run_id are folder names, so the semi-join on the runs this
+        # batch touched prunes the other runs' folders instead of scanning them.
         positions = positions.join(touched, ["dag_id", "run_id"], "left_semi")
         merged = positions.groupBy(*POSITION).agg(F.min("captured_at").alias("captured_at"))
         (
