@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtrail.llm.words import WORD
-from rowtrail.workspace import ensure_checkpoint_dir
 
 MOST_REPEATS = 3
 WEIGHTS = (1, 2, 3)
@@ -70,19 +69,17 @@ def mix(
     Input columns of those names are replaced; all others are kept. Rows with equal
     doc_id and size share one place in the order, in any turn, which changes no sum.
     """
-    spark = docs.sparkSession
-    ensure_checkpoint_dir(spark)
     added = ("size", "source_size", "target", "taken")
     own = [c for c in docs.columns if c.lower() not in added]
     key = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 1)
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    narrow = docs.select("source", size.alias("size"), key.alias("key")).checkpoint()
     # About as many buckets as rows in each, at any number of documents.
-    width = (1 << 63) // max(1, math.isqrt(narrow.count())) + 1
+    width = (1 << 63) // max(1, math.isqrt(docs.count())) + 1
     bucket = F.expr(f"CAST(key DIV {width} AS INT)")
 
-    targets = source_targets(narrow.select("source", "size"), weights, most)
+    narrow = docs.select("source", size.alias("size"), key.alias("key"))
     sums = narrow.groupBy("source", bucket.alias("bucket")).agg(F.sum("size").alias("words"))
+    targets = source_targets(sums.select("source", F.col("words").alias("size")), weights, most)
     earlier = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = sums.select("source", "bucket", F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("start"))
     t, s = targets.alias("t"), starts.alias("s")

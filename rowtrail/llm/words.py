@@ -113,3 +113,16 @@ def subwords(words: list[bytes], lengths: Iterable[int], buckets: int) -> tuple[
         owners.append(owner[:count][inside])
         found.append(((h * np.uint64(0xD6E8FEB86659FD93)) >> shift)[inside].astype(np.int64))
     return np.concatenate(owners), np.concatenate(found)
+
+
+def mean_subwords(
+    texts: Iterable[str | None], lengths: Iterable[int], buckets: int, lower: bool = False
+) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each text, the buckets of its words' n-grams and the share of n-grams in each."""
+    found = []
+    for text in texts:
+        words = words_of(text, lower)
+        _, bucket = subwords(words, lengths, buckets)
+        kinds, times = np.unique(bucket, return_counts=True)
+        found.append((kinds, times / max(1, len(bucket))))
+    return found
