@@ -89,10 +89,14 @@ class Model:
 
 def train(docs: DataFrame) -> list[list[Model]]:
     """For each half, its target and its background model, from ``docs`` (text, is_target)."""
-    found = count_events(docs).toPandas()
+    # Twelve bytes for each place, of which there is a fixed number.
+    place = (F.col("half") * (VOCABULARY + PAIRS) + F.col("place")).cast("int").alias("place")
+    corpora = ("target", "background")
+    found = count_events(docs).select(place, *[F.col(c).cast("float") for c in corpora]).toArrow()
+    half, place = np.divmod(found["place"].to_numpy(), VOCABULARY + PAIRS)
     counts = np.zeros((2, 2, VOCABULARY + PAIRS), np.float32)
-    for i, corpus in enumerate(("target", "background")):
-        counts[found["half"], i, found["place"]] = found[corpus]
+    for i, corpus in enumerate(corpora):
+        counts[half, i, place] = found[corpus].to_numpy()
     return [[Model(c[:VOCABULARY], c[VOCABULARY:]) for c in half] for half in counts]
 
 
