@@ -30,7 +30,7 @@ def scope_column(df: DataFrame, scope: str | None) -> Column:
         predicate = F.expr(text)
         dtype = df.select(predicate.alias("_scope")).schema["_scope"].dataType
     except Exception as exc:
-        raise ScopeError(f"scope {text!r} does not resolve: {type(exc).__name__}") from exc
+        raise ScopeError(f"scope {text!r} does not resolve: {type(exc).__name__}: {exc}") from exc
     if not isinstance(dtype, (T.BooleanType, T.NullType)):
         raise ScopeError(f"scope {text!r} is not a boolean predicate ({dtype.simpleString()})")
     return predicate

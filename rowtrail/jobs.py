@@ -383,20 +383,20 @@ def order_pricing_run(spark: SparkSession, base_dir: str, scope: str = ALL, cap:
     return _run(spark, base_dir, orders.ORDER_PRICING, scope, "current", cap).final
 
 
-def order_pricing_v1_run(spark: SparkSession, base_dir: str, scope: str = ALL, cap: int | None = 100) -> DataFrame:
+def order_pricing_v1_run(spark: SparkSession, base_dir: str, scope: str = ALL, cap: int | None = None) -> DataFrame:
     return _run(spark, base_dir, orders.ORDER_PRICING_V1, scope, "v1", cap).final
 
 
-def desk_sla_flat_run(spark: SparkSession, base_dir: str, scope: str = ALL, cap: int | None = 100) -> DataFrame:
+def desk_sla_flat_run(spark: SparkSession, base_dir: str, scope: str = ALL, cap: int | None = None) -> DataFrame:
     return _run(spark, base_dir, desk.DESK_SLA_FLAT, scope, "current", cap).final
 
 
-def desk_sla_stepwise_run(spark: SparkSession, base_dir: str, scope: str = ALL, cap: int | None = 100) -> DataFrame:
+def desk_sla_stepwise_run(spark: SparkSession, base_dir: str, scope: str = ALL, cap: int | None = None) -> DataFrame:
     return _run(spark, base_dir, desk.DESK_SLA_STEPWISE, scope, "current", cap).final
 
 
 def desk_sla_single_join_run(
-    spark: SparkSession, base_dir: str, scope: str = ALL, cap: int | None = 100
+    spark: SparkSession, base_dir: str, scope: str = ALL, cap: int | None = None
 ) -> DataFrame:
     return _run(spark, base_dir, desk.DESK_SLA_SINGLE_JOIN, scope, "current", cap).final
 
@@ -421,9 +421,9 @@ def order_pricing_version_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     """Both pricing versions over all orders, captured apart; orders that differ."""
     folder = new_folder(spark, "pricing-versions")
     tables = _tables(spark, base_dir, orders.ORDER_PRICING.reads)
-    kw = dict(scope=ALL, store=f"{folder}/captures", cap=100)
+    kw = dict(scope=ALL, store=f"{folder}/captures")
     current = run_pipeline(
-        spark, orders.ORDER_PRICING, tables, f"{folder}/current", bundle_version="current", **kw
+        spark, orders.ORDER_PRICING, tables, f"{folder}/current", bundle_version="current", cap=100, **kw
     )
     old = run_pipeline(spark, orders.ORDER_PRICING_V1, tables, f"{folder}/v1", bundle_version="v1", **kw)
     return fanout.pricing_version_diff(current.final, old.final)
@@ -474,7 +474,7 @@ def replay_isolation_check(
 ) -> DataFrame:
     folder = new_folder(spark, "isolation")
     return replay.replay_isolation_check(
-        spark, _tables(spark, base_dir), dag_id, scope,
+        spark, lambda: _tables(spark, base_dir), dag_id, scope,
         scratch=f"{folder}/scratch", store=f"{folder}/captures", log_path=f"{folder}/replays",
     )
 

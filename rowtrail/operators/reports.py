@@ -141,22 +141,30 @@ def hot_records(captures: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-# A decimal number: optional sign, digits with an optional fraction (or a bare
-# fraction), optional exponent; no spaces.
-DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# A decimal number: sign, digits, fraction, exponent; the whole text, with no spaces.
+DECIMAL_TEXT = r"\A([+-]?)(?=\.?[0-9])([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]{1,4}))?\z"
+
+
+def _whole_number(text: str) -> Column:
+    """``text`` as a plain whole number, null unless it is one; digits are never rounded."""
+    sign, whole, fraction, exponent = (F.regexp_extract(text, DECIMAL_TEXT, i) for i in (1, 2, 3, 4))
+    digits = F.concat(whole, fraction)
+    # How many of the digits stand behind the point once the exponent is applied.
+    behind = F.length(fraction) - F.when(exponent == "", 0).otherwise(exponent.try_cast("int"))
+    padded = F.concat(digits, F.repeat(F.lit("0"), F.greatest(-behind, F.lit(0))))
+    behind = F.greatest(behind, F.lit(0))
+    front = F.substring(padded, F.lit(1), F.greatest(F.length(padded) - behind, F.lit(0)))
+    rest = F.substring(padded, F.greatest(F.length(padded) - behind, F.lit(0)) + 1, F.length(padded))
+    plain = F.regexp_replace(front, "^0+", "")
+    value = F.when(plain == "", "0").otherwise(F.concat(F.when(sign == "-", "-").otherwise(""), plain))
+    return F.when(F.col(text).rlike(DECIMAL_TEXT) & rest.rlike(r"\A0*\z"), value)
 
 
 def key_text_drift(captures: DataFrame) -> DataFrame:
     """Keys that are another key of the same run written in a non-canonical form."""
     keys = keyed_cells(captures).select(*RECORD).distinct()
-    as_decimal = F.expr("try_cast(record_key AS DECIMAL(38, 10))")
-    integral = as_decimal == F.floor(as_decimal)
-    canonical = F.expr("cast(cast(try_cast(record_key AS DECIMAL(38, 10)) AS DECIMAL(38, 0)) AS STRING)")
-    drifted = (
-        keys.where(F.col("record_key").rlike(DECIMAL_TEXT))
-        .where(integral)
-        .withColumn("canonical_key", canonical)
-        .where(F.col("canonical_key") != F.col("record_key"))
+    drifted = keys.withColumn("canonical_key", _whole_number("record_key")).where(
+        F.col("canonical_key") != F.col("record_key")
     )
     known = keys.select(*RUN, F.col("record_key").alias("canonical_key"))
     return drifted.join(known, [*RUN, "canonical_key"], "left_semi").select(

@@ -23,6 +23,7 @@ write, so where data lands is decided in one place:
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
@@ -37,6 +38,8 @@ from rowtrail.sources.store import read_store, write_cells
 Tables = Mapping[str, DataFrame]
 StepFn = Callable[[DataFrame, Tables], DataFrame]
 
+LOG = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Step:
@@ -93,22 +96,11 @@ class RunResult:
         )
 
 
-#: Records captured per step when no cap is given.
-DEFAULT_CAP = 100
-
-
-def resolve_cap(value: object, default: int | None = DEFAULT_CAP) -> int | None:
-    """A capture cap from user input: ``None``, ``"all"`` or 0 mean every record.
-
-    A number (or numeric text) caps at that many records, at least one. Anything
-    else falls back to ``default``: a typo in a setting must not fail a job.
-    """
-    if value is None or value == "all" or value == 0:
-        return None
-    try:
-        return max(1, int(value))
-    except (TypeError, ValueError):
-        return default
+def _checked_cap(cap: int | None) -> int | None:
+    """The cap as given; anything but ``None`` or a whole number from 1 is an error."""
+    if cap is not None and (isinstance(cap, bool) or not isinstance(cap, int) or cap < 1):
+        raise ValueError(f"a capture cap is None or a whole number from 1, not {cap!r}")
+    return cap
 
 
 def _now_text(offset_us: int) -> str:
@@ -126,14 +118,17 @@ def run_pipeline(
     run_id: str | None = None,
     bundle_version: str = "dev",
     store: str | None = None,
-    cap: int | str | None = DEFAULT_CAP,
+    cap: int | None = None,
+    strict_capture: bool = False,
 ) -> RunResult:
     """Run every step, write its table, and capture it into ``store`` if given.
 
-    ``cap`` is read with :func:`resolve_cap`; ``None`` captures every record.
+    ``cap`` keeps the capture to that many records; ``None`` captures every record. A
+    capture that fails is logged and leaves the job's own result as it is, unless
+    ``strict_capture`` asks for the error.
     """
     run_id = run_id or f"manual__{uuid.uuid4().hex[:12]}"
-    cap = resolve_cap(cap)
+    cap = _checked_cap(cap)
     source = apply_scope(tables[pipeline.source], scope)
     result = RunResult(spark, pipeline, run_id, bundle_version, out_dir, store)
     current = source
@@ -143,7 +138,12 @@ def run_pipeline(
         result.schemas[step.task_id] = out.schema
         current = result.output(step.task_id)
     if store is not None:
-        capture_run(result, cap)
+        try:
+            capture_run(result, cap)
+        except Exception:
+            if strict_capture:
+                raise
+            LOG.warning("run %s of %s was not captured", run_id, pipeline.dag_id, exc_info=True)
     return result
 
 
@@ -180,7 +180,7 @@ def capture_frame(
 
 
 #: Caps up to this many keys filter with an IN list (pushed to the parquet scan);
-#: larger caps broadcast the key list to a semi-join instead.
+#: larger caps semi-join the key list instead.
 IN_LIST_KEYS = 10_000
 
 
@@ -206,7 +206,7 @@ def capture_run(result: RunResult, cap: int | None) -> None:
             values = [r[0] for r in keys.collect()]
             outputs = [out.where(F.col(p.key).isin(values)) for out in outputs]
         else:
-            outputs = [out.join(F.broadcast(keys), p.key, "left_semi") for out in outputs]
+            outputs = [out.join(keys, p.key, "left_semi") for out in outputs]
     stats = group_stats(outputs, p.key)
     batches = []
     tick = 0

@@ -101,7 +101,8 @@ def start_monitor(cells: DataFrame, state: str, checkpoint: str, available_now:
 
 def current_counts(spark: SparkSession, state: str) -> DataFrame:
     """The monitor's counts: one row per run and task with at least one fan-out."""
-    counts = spark.read.parquet(f"{state}/counts")
+    schema = "task_id string, fanned_records long, dag_id string, run_id string"
+    counts = spark.read.schema(schema).parquet(f"{state}/counts")
     return counts.where(F.col("fanned_records") > 0).select(
         "dag_id", "run_id", "task_id", "fanned_records"
     )

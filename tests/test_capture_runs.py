@@ -95,12 +95,26 @@ def test_scope_applies_at_source_and_bad_scope_writes_nothing(spark, tiny):
     assert not fs.exists(path)
 
 
-def test_cap_setting_is_read_leniently():
-    from rowtrail.plans.pipeline import DEFAULT_CAP, resolve_cap
-
-    assert resolve_cap(None) is None and resolve_cap("all") is None and resolve_cap(0) is None
-    assert resolve_cap(5) == 5 and resolve_cap("7") == 7 and resolve_cap(-3) == 1
-    assert resolve_cap("not-a-number") == DEFAULT_CAP
+def test_unreadable_cap_is_an_error(spark, tiny):
+    for cap in ("all", "7", 0, -3, 2.5, True):
+        with pytest.raises(ValueError, match="cap"):
+            run_pipeline(spark, desk.DESK_SLA_FLAT, _tables(spark, tiny), new_folder(spark, "cap"), cap=cap)
+
+
+def test_every_record_is_captured_unless_capped(spark, tiny):
+    folder = new_folder(spark, "whole")
+    run = run_pipeline(spark, desk.DESK_SLA_FLAT, _tables(spark, tiny), f"{folder}/steps", store=f"{folder}/store")
+    keys = {str(r[0]) for r in run.final.select("ticket_id").collect()}
+    last = run.cells().where("task_id = 'score_sla' AND direction = 'out'")
+    assert {r[0] for r in last.select("record_key").collect()} == keys and len(keys) > 100
+
+
+def test_failed_capture_leaves_the_result(spark, tiny):
+    folder = new_folder(spark, "unwritable")
+    args = (spark, desk.DESK_SLA_FLAT, _tables(spark, tiny), f"{folder}/steps")
+    assert run_pipeline(*args, store="nosuchscheme://store").final.count() > 0
+    with pytest.raises(Exception, match="nosuchscheme"):
+        run_pipeline(*args, store="nosuchscheme://store", strict_capture=True)
 
 
 def test_trace_json_round_trips(spark, tiny):

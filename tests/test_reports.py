@@ -98,6 +98,17 @@ def test_key_text_drift_brute_force(spark, request, folder):
     assert got == want and len(want) > 0
 
 
+def test_key_text_drift_reads_numbers_exactly(spark):
+    long_key = "9" * 31
+    keys = ["1", "1.00000000001", "1.0", "12", "12\n", "12 ", "1.2e1", "120e-1", "+12", "012", long_key, long_key + ".0", "0", "-0.0", "1e", "."]
+    cells = spark.createDataFrame([(k,) for k in keys], "record_key string").selectExpr(
+        "'d' AS dag_id", "'r' AS run_id", "'t' AS task_id", "'out' AS direction", "record_key", "0 AS row_ordinal"
+    )
+    got = {(r.record_key, r.canonical_key) for r in reports.key_text_drift(cells).collect()}
+    twelve = {(k, "12") for k in ("1.2e1", "120e-1", "+12", "012")}
+    assert got == twelve | {("1.0", "1"), (long_key + ".0", long_key), ("-0.0", "0")}
+
+
 def test_approximate_records_within_five_percent(spark, sf001):
     cap = read_captures(spark, sf001)
     exact = {(r.dag_id, r.run_id): r.records for r in reports.count_records(cap).collect()}
