@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtrail.operators.trace import RECORD, record_tasks
+from rowtrail.operators.trace import record_summary, record_tasks
 
 
 def _two_runs(captures: DataFrame, dag_id: str, left_run: str, right_run: str) -> DataFrame:
@@ -20,14 +20,8 @@ def _two_runs(captures: DataFrame, dag_id: str, left_run: str, right_run: str) -
 
 
 def _per_record(captures: DataFrame) -> DataFrame:
-    """(dag_id, run_id, record_key, row_counts, tasks, final_row) of every record."""
-    rt = record_tasks(captures, values=True)
-    steps = F.array_sort(F.collect_list(F.struct("task_pos", "rows_out", "task_id")))
-    finals = rt.where(F.col("is_last")).select(*RECORD, F.col("first_row").alias("final_row"))
-    return rt.groupBy(*RECORD).agg(
-        F.transform(steps, lambda s: s["rows_out"]).alias("row_counts"),
-        F.transform(steps, lambda s: s["task_id"]).alias("tasks"),
-    ).join(finals, RECORD, "left")
+    """Tasks, row counts and final row of every record."""
+    return record_summary(record_tasks(captures, values=True))
 
 
 def _side(per: DataFrame, run_id: str, prefix: str) -> DataFrame:

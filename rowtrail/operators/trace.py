@@ -34,7 +34,6 @@ RECORD_TASK = ["dag_id", "run_id", "record_key", "task_id"]
 SIDE = ["dag_id", "run_id", "record_key", "task_id", "direction"]
 
 
-
 def _latest() -> Column:
     """Ordering key of a cell's write: later capture first, then greater capture id."""
     return F.struct(F.col("captured_at"), F.col("capture_id"))
@@ -71,101 +70,106 @@ def task_order(captures: DataFrame) -> DataFrame:
 
 
 def side_shapes(cells: DataFrame) -> DataFrame:
-    """One row per side: its row count, its sorted distinct fields, its first capture."""
+    """One row per side: its row count and its sorted distinct fields."""
     return cells.groupBy(*SIDE).agg(
         F.count_distinct("row_ordinal").cast("int").alias("n_rows"),
         F.array_sort(F.collect_set("field_name")).alias("fields"),
-        F.min("captured_at").alias("first_at"),
     )
 
 
-def out_first_rows(cells: DataFrame) -> DataFrame:
-    """First out row (smallest ordinal) of each record task as a field -> value map.
+def captured_rows(cells: DataFrame) -> DataFrame:
+    """One row per captured row of a side, with its fields in field order.
 
-    Per (side, field) the value at the field's smallest ordinal is taken from the
-    latest cell; the side's first row keeps the fields seen at the side's smallest
-    ordinal. Entries are ordered by field position.
+    ``entries`` holds (field_pos, field_name, value), each value from the latest cell of
+    its position; ``first_cell`` holds the time and code version of the earliest cell.
     """
-    per_field = (
-        cells.where(F.col("direction") == "out")
-        .groupBy(*RECORD_TASK, "field_name")
-        .agg(
-            F.min("row_ordinal").alias("fmin"),
-            F.min("field_pos").alias("fpos"),
-            F.max_by(
-                "value", F.struct(-F.col("row_ordinal"), F.col("captured_at"), F.col("capture_id"))
-            ).alias("fval"),
-        )
+    positions = cells.groupBy(*SIDE, "row_ordinal", "field_name").agg(
+        F.max_by("value", _latest()).alias("value"),
+        F.min("field_pos").alias("field_pos"),
+        F.min(F.struct("captured_at", "bundle_version")).alias("first_cell"),
     )
-    entries = F.collect_list(F.struct("fmin", "fpos", "field_name", "fval"))
-    return (
-        per_field.groupBy(*RECORD_TASK)
-        .agg(entries.alias("_e"), F.min("fmin").alias("_m"))
-        .select(
-            *RECORD_TASK,
-            F.map_from_entries(
-                F.transform(
-                    F.array_sort(F.filter("_e", lambda e: e["fmin"] == F.col("_m"))),
-                    lambda e: F.struct(e["field_name"], e["fval"]),
-                )
-            ).alias("first_row"),
-        )
+    return positions.groupBy(*SIDE, "row_ordinal").agg(
+        F.array_sort(F.collect_list(F.struct("field_pos", "field_name", "value"))).alias("entries"),
+        F.min("first_cell").alias("first_cell"),
     )
 
 
-def record_tasks(captures: DataFrame, values: bool = False) -> DataFrame:
-    """One row per record task with its shape; with ``values`` also its first rows.
+def _names(entries: Column | str) -> Column:
+    return F.transform(entries, lambda e: e["field_name"])
 
-    Columns: dag_id, run_id, record_key, task_id, task_pos, rows_in, rows_out,
-    in_fields, out_fields, fields_added, fields_dropped, fans_out, is_last (the
-    record's last task); with ``values``: first_row, prev_first_row, changed.
-    """
-    cells = keyed_cells(captures)
-    shapes = side_shapes(cells)
-    # Task order straight from the cells: map-side partial aggregation leaves a
-    # few rows per task, so this second pass is cheap and never skewed.
-    order = (
-        cells.groupBy("dag_id", "run_id", "task_id")
-        .agg(F.min("captured_at").alias("first_seen"))
-        .withColumn(
-            "task_pos",
-            F.row_number()
-            .over(Window.partitionBy(*RUN).orderBy(F.col("first_seen").asc_nulls_last(), "task_id"))
-            .cast("int"),
-        )
-        .drop("first_seen")
-    )
-    is_out = F.col("direction") == "out"
-    is_in = F.col("direction") == "in"
+
+def _as_map(entries: Column | str) -> Column:
+    return F.map_from_entries(F.transform(entries, lambda e: F.struct(e["field_name"], e["value"])))
+
+
+def _shapes(cells: DataFrame) -> DataFrame:
+    """Row counts and fields of both sides of every record task."""
+    is_out, is_in = F.col("direction") == "out", F.col("direction") == "in"
     # A record task has at most one side per direction; collect_list keeps this a
     # hash-based aggregation (a first() over arrays would force a sort).
-    rt = (
-        shapes.join(order, ["dag_id", "run_id", "task_id"])
-        .groupBy(*RECORD_TASK, "task_pos")
+    return (
+        side_shapes(cells)
+        .groupBy(*RECORD_TASK)
         .agg(
             F.max(F.when(is_out, F.col("n_rows"))).alias("_out_rows"),
             F.max(F.when(is_in, F.col("n_rows"))).alias("_in_rows"),
-            F.collect_list(F.when(is_out, F.col("fields"))).alias("_out_list"),
-            F.collect_list(F.when(is_in, F.col("fields"))).alias("_in_list"),
+            F.flatten(F.collect_list(F.when(is_out, F.col("fields")))).alias("out_fields"),
+            F.flatten(F.collect_list(F.when(is_in, F.col("fields")))).alias("_in_fields"),
         )
-        .withColumn("_out_fields", F.try_element_at("_out_list", F.lit(1)))
-        .withColumn("_in_fields", F.try_element_at("_in_list", F.lit(1)))
-        .drop("_out_list", "_in_list")
     )
-    if values:
-        rt = rt.join(out_first_rows(cells), RECORD_TASK, "left")
+
+
+def _shapes_with_rows(cells: DataFrame, rows: bool) -> DataFrame:
+    """The same shapes with each task's first out row; with ``rows`` all its out rows."""
+    is_out, is_in = F.col("direction") == "out", F.col("direction") == "in"
+
+    def fields(side: Column) -> Column:
+        return F.array_sort(F.array_distinct(F.flatten(F.collect_set(F.when(side, _names("entries"))))))
+
+    row = F.when(is_out, F.struct("row_ordinal", "entries"))
+    found = [
+        F.count(F.when(is_out, 1)).cast("int").alias("_out_rows"),
+        F.count(F.when(is_in, 1)).cast("int").alias("_in_rows"),
+        fields(is_out).alias("out_fields"),
+        fields(is_in).alias("_in_fields"),
+        _as_map(F.min(row)["entries"]).alias("first_row"),
+    ]
+    if rows:
+        found += [
+            F.transform(F.array_sort(F.collect_list(row)), lambda r: r["entries"]).alias("rows"),
+            F.min("first_cell").alias("first_cell"),
+        ]
+    return captured_rows(cells).groupBy(*RECORD_TASK).agg(*found)
+
+
+def record_tasks(
+    captures: DataFrame, values: bool = False, rows: bool = False, order: DataFrame | None = None
+) -> DataFrame:
+    """One row per record task with its shape; with ``values`` also its first rows.
+
+    Columns: dag_id, run_id, record_key, task_id, task_pos, rows_in, rows_out,
+    in_fields, out_fields, fields_added, fields_dropped, fans_out, is_last (the
+    record's last task); with ``values``: first_row, prev_first_row, changed; with
+    ``rows`` besides: rows (every out row as entries) and first_cell.
+
+    ``order`` is a :func:`task_order` table. Without it the order comes from the keyed
+    cells of ``captures``, so pass it when ``captures`` holds only some of a run's records.
+    """
+    cells = keyed_cells(captures)
+    order = task_order(cells) if order is None else order
+    values = values or rows
+    shapes = _shapes_with_rows(cells, rows) if values else _shapes(cells)
+    rt = shapes.join(order.drop("first_seen"), ["dag_id", "run_id", "task_id"])
     w = Window.partitionBy(*RECORD).orderBy("task_pos")
-    out_fields = F.coalesce(F.col("_out_fields"), _empty())
     rt = (
         rt.withColumn("rows_out", F.coalesce(F.col("_out_rows"), F.lit(0)).cast("int"))
-        .withColumn("out_fields", out_fields)
         .withColumn("_prev_out", F.lag("rows_out").over(w))
-        .withColumn("_prev_fields", F.lag("out_fields").over(w))
+        .withColumn("_prev_fields", F.coalesce(F.lag("out_fields").over(w), _empty()))
         .withColumn("is_last", F.lead("task_pos").over(w).isNull())
     )
     has_in = F.coalesce(F.col("_in_rows"), F.lit(0)) > 0
     rows_in = F.when(has_in, F.col("_in_rows")).when(F.col("_prev_out") > 0, F.col("_prev_out"))
-    in_fields = F.when(has_in, F.col("_in_fields")).otherwise(F.coalesce(F.col("_prev_fields"), _empty()))
+    in_fields = F.when(has_in, F.col("_in_fields")).otherwise(F.col("_prev_fields"))
     rt = rt.withColumn("rows_in", rows_in.cast("int")).withColumn("in_fields", in_fields)
     some_in = F.size("in_fields") > 0
     rt = (
@@ -183,28 +187,30 @@ def record_tasks(captures: DataFrame, values: bool = False) -> DataFrame:
         )
     )
     if values:
-        prev_fields = F.coalesce(F.col("_prev_fields"), _empty())
         rt = rt.withColumn("prev_first_row", F.lag("first_row").over(w)).withColumn(
             "changed",
             F.array_sort(
                 F.filter(
                     "out_fields",
-                    lambda f: F.array_contains(prev_fields, f)
+                    lambda f: F.array_contains("_prev_fields", f)
                     & ~F.try_element_at("first_row", f).eqNullSafe(
                         F.try_element_at("prev_first_row", f)
                     ),
                 )
             ),
         )
-    return rt.drop("_out_rows", "_in_rows", "_out_fields", "_in_fields", "_prev_out", "_prev_fields")
+    return rt.drop("_out_rows", "_in_rows", "_in_fields", "_prev_out", "_prev_fields")
 
 
 # --- per record task ----------------------------------------------------------
 
 
 def shape_strip(captures: DataFrame) -> DataFrame:
-    """Rows in/out, fields added/dropped and fan-out of every record task."""
-    return record_tasks(captures).select(
+    """Rows in/out, fields added/dropped and fan-out of every record task.
+
+    Tasks are in the order of :func:`task_order`, which counts cells without a key too.
+    """
+    return record_tasks(captures, order=task_order(captures)).select(
         *RECORD_TASK, "task_pos", "rows_in", "rows_out", "fields_added", "fields_dropped", "fans_out"
     )
 
@@ -226,28 +232,35 @@ def dropped_records(captures: DataFrame) -> DataFrame:
 # --- per record ---------------------------------------------------------------
 
 
-def _record_summary(rt: DataFrame) -> DataFrame:
+def record_summary(rt: DataFrame) -> DataFrame:
+    """Per record of a :func:`record_tasks` table: tasks, row_counts and breaks in task order.
+
+    A table with values also gives ``final_row``, the first out row of the last task.
+    """
     steps = F.array_sort(F.collect_list(F.struct("task_pos", "task_id", "rows_out", "fans_out")))
-    return rt.groupBy(*RECORD).agg(steps.alias("_steps")).select(
+    final = [F.max_by("first_row", "task_pos").alias("final_row")] if "first_row" in rt.columns else []
+    return rt.groupBy(*RECORD).agg(steps.alias("_steps"), *final).select(
         *RECORD,
+        F.transform("_steps", lambda s: s["task_id"]).alias("tasks"),
         F.transform("_steps", lambda s: s["rows_out"]).alias("row_counts"),
         F.transform(F.filter("_steps", lambda s: s["fans_out"]), lambda s: s["task_id"]).alias("breaks"),
+        *(["final_row"] if final else []),
     )
 
 
 def row_counts(captures: DataFrame) -> DataFrame:
     """Each record's out row counts across its tasks in task order (1, 1, 2, 2)."""
-    return _record_summary(record_tasks(captures)).select(*RECORD, "row_counts")
+    return record_summary(record_tasks(captures)).select(*RECORD, "row_counts")
 
 
 def breaks(captures: DataFrame) -> DataFrame:
     """Each record's fan-out tasks in task order (empty when it never fanned out)."""
-    return _record_summary(record_tasks(captures)).select(*RECORD, "breaks")
+    return record_summary(record_tasks(captures)).select(*RECORD, "breaks")
 
 
 def trace_verdict(captures: DataFrame) -> DataFrame:
     """One sentence per record: where its row count went up, or that it never did."""
-    s = _record_summary(record_tasks(captures))
+    s = record_summary(record_tasks(captures))
     counts = F.array_join(F.transform("row_counts", lambda c: c.cast("string")), " → ")
     verdict = F.when(
         F.size("breaks") > 0,
@@ -262,143 +275,101 @@ def trace_verdict(captures: DataFrame) -> DataFrame:
     return s.select(*RECORD, verdict.alias("verdict"))
 
 
-def trace_fields(captures: DataFrame, rt: DataFrame | None = None) -> DataFrame:
-    """Every field a record carried, in the order it first appeared in out cells.
-
-    ``rt`` may pass an already built :func:`record_tasks` table to share it.
-    """
+def trace_fields(captures: DataFrame) -> DataFrame:
+    """Every field a record carried, in the order it first appeared in out cells."""
     cells = keyed_cells(captures)
-    rt = (record_tasks(captures) if rt is None else rt).select(*RECORD_TASK, "task_pos")
-    firsts = (
-        cells.where(F.col("direction") == "out")
-        .groupBy(*RECORD_TASK, "field_name")
-        .agg(F.min(F.struct("row_ordinal", "field_pos")).alias("_at"))
-        .join(rt, RECORD_TASK)
+    out_place = F.when(F.col("direction") == "out", F.struct("row_ordinal", "field_pos"))
+    place = F.when(F.col("_at").isNotNull(), F.struct("task_pos", "_at", "field_name"))
+    return (
+        cells.groupBy(*RECORD_TASK, "field_name")
+        .agg(F.min(out_place).alias("_at"))
+        .join(task_order(cells), ["dag_id", "run_id", "task_id"])
         .groupBy(*RECORD, "field_name")
-        .agg(
-            F.min(
-                F.struct(
-                    F.col("task_pos"),
-                    F.col("_at.row_ordinal").alias("o"),
-                    F.col("_at.field_pos").alias("p"),
-                    F.col("field_name").alias("f"),
-                )
-            ).alias("_first")
-        )
+        .agg(F.min(place).alias("_first"))
         .groupBy(*RECORD)
         .agg(F.array_sort(F.collect_list("_first")).alias("_seen"))
-        .select(*RECORD, F.transform("_seen", lambda s: s["f"]).alias("fields"))
-    )
-    records = rt.select(*RECORD).distinct()
-    return records.join(firsts, RECORD, "left").select(
-        *RECORD, F.coalesce(F.col("fields"), _empty()).alias("fields")
-    )
-
-
-def latest_positions(cells: DataFrame) -> DataFrame:
-    """One row per (side, row_ordinal, field) with the latest cell's value."""
-    return cells.groupBy(*SIDE, "row_ordinal", "field_name").agg(
-        F.max_by("value", _latest()).alias("value"), F.min("field_pos").alias("field_pos")
+        .select(*RECORD, _names("_seen").alias("fields"))
     )
 
 
 def rebuild_rows(captures: DataFrame) -> DataFrame:
     """Every captured row of every record side as a field -> value map."""
-    pos = latest_positions(keyed_cells(captures))
-    entries = F.array_sort(F.collect_list(F.struct("field_pos", "field_name", "value")))
-    return (
-        pos.groupBy(*SIDE, "row_ordinal")
-        .agg(entries.alias("_e"))
-        .select(
-            *SIDE,
-            "row_ordinal",
-            F.map_from_entries(F.transform("_e", lambda e: F.struct(e["field_name"], e["value"]))).alias(
-                "fields"
-            ),
-        )
+    return captured_rows(keyed_cells(captures)).select(
+        *SIDE, "row_ordinal", _as_map("entries").alias("fields")
     )
 
 
 def trace_grid(captures: DataFrame) -> DataFrame:
     """Fields x tasks: each field's value in every out row of the task, and presence."""
-    rt = record_tasks(captures).select(*RECORD_TASK, "task_pos")
-    pos = latest_positions(keyed_cells(captures).where(F.col("direction") == "out"))
-    ordinals = pos.groupBy(*RECORD_TASK).agg(F.array_sort(F.collect_set("row_ordinal")).alias("_ords"))
-    per_field = pos.groupBy(*RECORD_TASK, "field_name").agg(
-        F.map_from_entries(F.collect_list(F.struct("row_ordinal", "value"))).alias("_vals")
+    rt = record_tasks(captures, rows=True).select(
+        *RECORD_TASK, "task_pos", F.explode("out_fields").alias("field_name"), F.transform("rows", _as_map).alias("_rows")
     )
-    return (
-        per_field.join(ordinals, RECORD_TASK)
-        .join(rt, RECORD_TASK)
-        .select(
-            "dag_id",
-            "run_id",
-            "record_key",
-            "field_name",
-            "task_id",
-            "task_pos",
-            F.transform("_ords", lambda o: F.try_element_at("_vals", o)).alias("values"),
-            F.transform("_ords", lambda o: F.map_contains_key("_vals", o)).alias("present"),
-        )
+    return rt.select(
+        *RECORD,
+        "field_name",
+        "task_id",
+        "task_pos",
+        F.transform("_rows", lambda r: F.try_element_at(r, F.col("field_name"))).alias("values"),
+        F.transform("_rows", lambda r: F.map_contains_key(r, F.col("field_name"))).alias("present"),
     )
 
 
-def _last_first_rows(rt: DataFrame) -> DataFrame:
-    """(dag_id, run_id, record_key, final_row) from a record-task table with values."""
-    return rt.where(F.col("is_last")).select(*RECORD, F.col("first_row").alias("final_row"))
-
-
 def final_values(captures: DataFrame) -> DataFrame:
     """Field values of the first out row of each record's last task."""
-    return _last_first_rows(record_tasks(captures, values=True)).select(
-        *RECORD, F.explode("final_row").alias("field_name", "value")
+    return (
+        record_tasks(captures, values=True)
+        .where("is_last")
+        .select(*RECORD, F.explode("first_row").alias("field_name", "value"))
     )
 
 
-def trace_doc(captures: DataFrame) -> DataFrame:
-    """The whole trace of every record as one nested row."""
-    cells = keyed_cells(captures)
-    rt = record_tasks(captures, values=True)
-    out_rows = (
-        rebuild_rows(captures)
-        .where(F.col("direction") == "out")
-        .groupBy(*RECORD_TASK)
-        .agg(sort_by_field(F.collect_list(F.struct("row_ordinal", "fields")), "row_ordinal").alias("_rows"))
-    )
+def trace_doc(captures: DataFrame, order: DataFrame | None = None) -> DataFrame:
+    """The whole trace of every record as one nested row.
+
+    ``order`` gives the tasks' order when ``captures`` holds only some records of a run.
+    """
     task = F.struct(
-        F.col("task_pos"),
-        F.struct(
-            F.col("task_id"),
-            F.col("rows_in"),
-            F.col("rows_out"),
-            F.col("fields_added"),
-            F.col("fields_dropped"),
-            F.col("changed"),
-            F.coalesce(
-                F.transform("_rows", lambda r: r["fields"]),
-                F.array().cast("array<map<string,string>>"),
-            ).alias("rows"),
-        ).alias("t"),
-        F.col("fans_out"),
-        F.col("rows_out").alias("n"),
-        F.col("task_id").alias("id"),
+        "task_id", "rows_in", "rows_out", "fields_added", "fields_dropped", "changed",
+        F.transform("rows", _as_map).alias("rows"),
+    )
+    step = F.struct(
+        "task_pos", "fans_out", task.alias("task"),
+        F.array_distinct(F.flatten(F.transform("rows", _names))).alias("fields"),
     )
-    per_record = (
-        rt.join(out_rows, RECORD_TASK, "left")
+    return (
+        record_tasks(captures, rows=True, order=order)
         .groupBy(*RECORD)
-        .agg(sort_by_field(F.collect_list(task), "task_pos").alias("_tasks"))
+        .agg(sort_by_field(F.collect_list(step), "task_pos").alias("_steps"), F.min("first_cell").alias("_first"))
         .select(
             *RECORD,
-            F.transform("_tasks", lambda t: t["n"]).alias("row_counts"),
-            F.transform(F.filter("_tasks", lambda t: t["fans_out"]), lambda t: t["id"]).alias("breaks"),
-            F.transform("_tasks", lambda t: t["t"]).alias("tasks"),
+            F.col("_first.bundle_version"),
+            F.array_distinct(F.flatten(F.transform("_steps", lambda s: s["fields"]))).alias("fields"),
+            F.transform("_steps", lambda s: s["task"]["rows_out"]).alias("row_counts"),
+            F.transform(F.filter("_steps", lambda s: s["fans_out"]), lambda s: s["task"]["task_id"]).alias("breaks"),
+            F.transform("_steps", lambda s: s["task"]).alias("tasks"),
         )
     )
-    bundles = cells.groupBy(*RECORD).agg(F.min_by("bundle_version", "captured_at").alias("bundle_version"))
-    return (
-        per_record.join(bundles, RECORD)
-        .join(trace_fields(captures, rt), RECORD)
-        .select(*RECORD, "bundle_version", "fields", "row_counts", "breaks", "tasks")
+
+
+def trace_record(captures: DataFrame, dag_id: str, run_id: str, record_key: str) -> DataFrame:
+    """The :func:`trace_doc` row of one record in one run; always one row.
+
+    Tasks are ordered by all cells of the run, not by this record's alone. A record that
+    the run never captured has the bundle version 'unknown' and empty arrays.
+    """
+    run = captures.where((F.col("dag_id") == dag_id) & (F.col("run_id") == run_id))
+    doc = trace_doc(run.where(F.col("record_key") == record_key), order=task_order(run))
+    asked = captures.sparkSession.createDataFrame(
+        [(dag_id, run_id, record_key)], "dag_id string, run_id string, record_key string"
+    )
+    absent = {"bundle_version": F.lit("unknown")}
+    return asked.join(doc, RECORD, "left").select(
+        *RECORD,
+        *[
+            F.coalesce(F.col(f.name), absent.get(f.name, F.array().cast(f.dataType))).alias(f.name)
+            for f in doc.schema.fields
+            if f.name not in RECORD
+        ],
     )
 
 
@@ -415,10 +386,8 @@ def trace_json(docs: DataFrame) -> DataFrame:
 
 def fanout_report(captures: DataFrame) -> DataFrame:
     """Every record that fanned out: row counts, breaking tasks and final totals."""
-    rt = record_tasks(captures, values=True)
-    s = _record_summary(rt).where(F.size("breaks") > 0)
-    finals = _last_first_rows(rt)
-    return s.join(finals, RECORD, "left").select(
+    s = record_summary(record_tasks(captures, values=True)).where(F.size("breaks") > 0)
+    return s.select(
         *RECORD,
         "row_counts",
         "breaks",
@@ -452,7 +421,7 @@ def field_change_summary(captures: DataFrame) -> DataFrame:
 
 def run_shape_summary(captures: DataFrame) -> DataFrame:
     """Per run and task: records seen, fanned out, dropped; fields added/removed."""
-    rt = record_tasks(captures)
+    rt = record_tasks(captures, order=task_order(captures))
 
     def union(c: str) -> Column:
         return F.array_sort(F.array_distinct(F.flatten(F.collect_set(c))))

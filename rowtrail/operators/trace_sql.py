@@ -102,7 +102,12 @@ summary AS (
 )
 """
 
-SHAPE_STRIP_SQL = RECORD_TASKS_CTE + """
+#: The same with tasks ordered by all cells of the run, those without a key included.
+WHOLE_RUN_ORDER_CTE = RECORD_TASKS_CTE.replace(
+    "  FROM cells\n  GROUP BY dag_id, run_id, task_id\n", "  FROM captures\n  GROUP BY dag_id, run_id, task_id\n"
+)
+
+SHAPE_STRIP_SQL = WHOLE_RUN_ORDER_CTE + """
 SELECT dag_id, run_id, record_key, task_id, task_pos::INT AS task_pos, rows_in::INT AS rows_in,
        rows_out::INT AS rows_out, fields_added, fields_dropped, fans_out
 FROM shape
@@ -177,7 +182,7 @@ LEFT JOIN firsts l
 WHERE len(s.breaks) > 0
 """
 
-RUN_SHAPE_SUMMARY_SQL = RECORD_TASKS_CTE + """
+RUN_SHAPE_SUMMARY_SQL = WHOLE_RUN_ORDER_CTE + """
 SELECT dag_id, run_id, task_id, min(task_pos)::INT AS task_pos, count(*) AS records,
        count(*) FILTER (WHERE fans_out) AS fanned,
        count(*) FILTER (WHERE rows_in IS NOT NULL AND rows_out = 0) AS dropped,
