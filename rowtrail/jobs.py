@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from rowtrail.functions.render import render_columns
 from rowtrail.functions.scope import ALL, apply_scope
-from rowtrail.operators import audits, cells, diff, reports, trace
-from rowtrail.plans import desk, fanout, orders, replay
+from rowtrail.operators import audits, cells, costs, diff, history, reports, trace
+from rowtrail.plans import desk, fanout, neutrality, orders, replay
 from rowtrail.plans.pipeline import Pipeline, RunResult, capture_frame, run_pipeline
 from rowtrail.sources import store as capture_store
 from rowtrail.sources.tables import SOURCE_TABLES, read_captures, read_table
@@ -75,6 +75,34 @@ def trace_doc(spark: SparkSession, base_dir: str) -> DataFrame:
     return trace.trace_doc(_cap(spark, base_dir))
 
 
+def trace_record(
+    spark: SparkSession,
+    base_dir: str,
+    dag_id: str = "order_pricing",
+    run_id: str | None = None,
+    record_key: str | None = None,
+) -> DataFrame:
+    """The trace of one record in one run.
+
+    By default the dag's run with the most records, and the record with the most rows there.
+    """
+    cap = _cap(spark, base_dir)
+    if run_id is None:
+        _, run_id = _largest_run(cap, dag_id)
+    if record_key is None:
+        top = reports.list_records(cap, dag_id, run_id, limit=1).first()
+        record_key = top["record_key"] if top else None
+    return trace.trace_record(cap, dag_id, run_id, record_key)
+
+
+def final_value_origin(spark: SparkSession, base_dir: str) -> DataFrame:
+    return history.final_value_origin(_cap(spark, base_dir))
+
+
+def run_divergence(spark: SparkSession, base_dir: str) -> DataFrame:
+    return history.run_divergence(_cap(spark, base_dir))
+
+
 def trace_verdict(spark: SparkSession, base_dir: str) -> DataFrame:
     return trace.trace_verdict(_cap(spark, base_dir))
 
@@ -113,12 +141,12 @@ def list_traces(
 
 
 def _largest_run(captures: DataFrame, dag_id: str | None = None) -> tuple[str, str]:
-    """(dag_id, run_id) of the run with the most distinct records (ties: newest, then ids)."""
+    """(dag_id, run_id) of the run with the most distinct records (ties: newest, then greatest run id)."""
     runs = captures if dag_id is None else captures.where(F.col("dag_id") == dag_id)
     top = (
         runs.groupBy("dag_id", "run_id")
         .agg(F.count_distinct("record_key").alias("n"), F.min("captured_at").alias("t"))
-        .orderBy(F.col("n").desc(), F.col("t").desc(), "dag_id", "run_id")
+        .orderBy(F.col("n").desc(), F.col("t").desc(), "dag_id", F.col("run_id").desc())
         .first()
     )
     return top["dag_id"], top["run_id"]
@@ -245,12 +273,9 @@ def retried_step_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def capture_store_compact(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
-    """Clean the store and write it, one folder per run, to ``out``; return the written cells."""
+    """Clean the store and write it to ``out``; return the written cells."""
     path = out or new_folder(spark, "compacted-store")
-    capture_store.write_cells(
-        capture_store.compact(_cap(spark, base_dir)), path, many_slices=True,
-        partitions=capture_store.RUN_PARTITIONS,
-    )
+    capture_store.write_store(capture_store.compact(_cap(spark, base_dir)), path)
     return capture_store.read_store(spark, path)
 
 
@@ -340,6 +365,27 @@ def sample_by_key(spark: SparkSession, base_dir: str, n: int = 100) -> DataFrame
     return cells.sample_by_key(read_table(spark, base_dir, "shop_orders"), "order_id", n)
 
 
+def sample_first_seen(spark: SparkSession, base_dir: str, n: int = 100) -> DataFrame:
+    """Every order of the first ``n`` customers to order, orders arriving by their id."""
+    return cells.sample_first_seen(read_table(spark, base_dir, "shop_orders"), "customer_id", n, "order_id")
+
+
+def capture_mixed_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The tickets and their events as one feed, captured by ticket: the ticket, then its events."""
+    tickets = cells.carried_fields(
+        read_table(spark, base_dir, "tickets"), "ticket_id", ["ticket_id", "priority", "opened_at", "channel"]
+    )
+    events = cells.carried_fields(
+        read_table(spark, base_dir, "ticket_events"),
+        "ticket_id",
+        ["ticket_id", "event_id", "event_type", "occurred_on"],
+    )
+    feed = tickets.select("record_key", "carried", F.lit(0).alias("kind"), F.lit(None).alias("event_id")).unionByName(
+        events.select("record_key", "carried", F.lit(1).alias("kind"), "event_id")
+    )
+    return cells.flatten_mixed(feed, [F.col("kind"), F.col("event_id").asc_nulls_first()])
+
+
 def capture_unkeyed_capped(spark: SparkSession, base_dir: str, n: int = 100) -> DataFrame:
     return cells.capture_unkeyed(read_table(spark, base_dir, "tickets"), n)
 
@@ -497,6 +543,32 @@ def rerun_saved_replays(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def replay_broken_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Replay every record that ever fanned out; say which ones the current code still breaks."""
+    folder = new_folder(spark, "broken")
+    return replay.replay_broken_records(
+        spark, _tables(spark, base_dir), _cap(spark, base_dir),
+        scratch=f"{folder}/scratch", store=f"{folder}/captures", log_path=f"{folder}/replays",
+    )
+
+
+def replay_cost(spark: SparkSession, base_dir: str) -> DataFrame:
+    return costs.replay_cost(
+        read_table(spark, base_dir, "replays"), read_table(spark, base_dir, "step_timings"), _cap(spark, base_dir)
+    )
+
+
+def step_cost_per_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    return costs.step_cost_per_run(read_table(spark, base_dir, "step_timings"), _cap(spark, base_dir))
+
+
+def capture_neutrality_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether every current job writes the same tables traced, untraced and when capture fails."""
+    return neutrality.capture_neutrality_check(
+        spark, replay.REGISTRY.values(), _tables(spark, base_dir), new_folder(spark, "neutrality")
+    )
+
+
 def scope_preview(spark: SparkSession, base_dir: str) -> DataFrame:
     return replay.scope_preview(
         spark, read_table(spark, base_dir, "replays"), _tables(spark, base_dir, ["shop_orders", "tickets"])

@@ -160,26 +160,57 @@ def flatten_cells(
     return rows.select("record_key", "row_ordinal", F.inline(entries)).select(*CELL_COLUMNS)
 
 
+def carried_fields(df: DataFrame, key: str, fields: list[str]) -> DataFrame:
+    """``df`` plus ``record_key`` and ``carried``: the named fields as (name, place, text).
+
+    Tables that carry different fields get the same two columns, so their rows can be put
+    together and captured by :func:`flatten_mixed`.
+    """
+    texts = {name: f"_v{i}" for i, name in enumerate(dict.fromkeys([*fields, key]))}
+    entries = F.array(
+        *[
+            F.struct(
+                F.lit(name).alias("field_name"),
+                F.lit(i).cast("int").alias("field_pos"),
+                F.col(texts[name]).alias("value"),
+            )
+            for i, name in enumerate(fields)
+        ]
+    )
+    rendered = with_rendered(df, texts)
+    return rendered.select(*df.columns, F.col(texts[key]).alias("record_key"), entries.alias("carried"))
+
+
+def flatten_mixed(rows: DataFrame, order: list[Column]) -> DataFrame:
+    """Cells of rows that carry different fields, made by :func:`carried_fields`.
+
+    A field that a row lacks gives no cell; a null field gives a cell with a null value.
+    ``order`` numbers the rows of a record; rows it leaves tied must be equal.
+    """
+    placed = with_row_ordinal(rows, "record_key", order)
+    return placed.select("record_key", "row_ordinal", F.inline("carried")).select(*CELL_COLUMNS)
+
+
 def sample_by_key(df: DataFrame, key: str, n: int = 100) -> DataFrame:
     """Every row of the ``n`` smallest distinct non-null keys, repeats kept.
 
-    The key list is a top-``n`` (TakeOrderedAndProject), so its size is bounded by
-    ``n`` and it is broadcast to a left-semi join; the big side never shuffles.
+    The key list is a top-``n`` (TakeOrderedAndProject). Adaptive execution broadcasts it
+    to the semi-join when it is small, so the big side does not shuffle then.
     """
     keys = df.select(key).where(F.col(key).isNotNull()).distinct().orderBy(key).limit(n)
-    return df.join(F.broadcast(keys), on=key, how="left_semi")
+    return df.join(keys, on=key, how="left_semi")
 
 
 def sample_first_seen(df: DataFrame, key: str, n: int, arrival: str) -> DataFrame:
     """Every row of the first ``n`` keys to arrive, by an explicit arrival column.
 
     A key arrives at its smallest ``arrival`` value (ties: smaller key). Rows with
-    a null key are one key of their own. The key list is a top-``n`` over one row
-    per key, so it is bounded by ``n`` and broadcast to the semi-join.
+    a null key are one key of their own.
     """
     firsts = df.groupBy(key).agg(F.min(arrival).alias("_first"))
     chosen = firsts.orderBy(F.col("_first").asc_nulls_last(), F.col(key).asc_nulls_first()).limit(n)
-    return df.join(F.broadcast(chosen.select(key)), df[key].eqNullSafe(chosen[key]), "left_semi")
+    chosen = chosen.select(F.col(key).alias("_chosen"))
+    return df.join(chosen, F.col(key).eqNullSafe(F.col("_chosen")), "left_semi")
 
 
 def capture_unkeyed(df: DataFrame, n: int = 100) -> DataFrame:

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from rowtrail.functions.scope import ALL, apply_scope
 from rowtrail.operators.cells import flatten_cells, group_stats, label_cells
-from rowtrail.sources.store import read_store, write_cells
+from rowtrail.sources.store import clear_slice, read_store, write_cells
 
 Tables = Mapping[str, DataFrame]
 StepFn = Callable[[DataFrame, Tables], DataFrame]
@@ -209,6 +209,7 @@ def capture_run(result: RunResult, cap: int | None) -> None:
             outputs = [out.join(keys, p.key, "left_semi") for out in outputs]
     stats = group_stats(outputs, p.key)
     batches = []
+    written: list[str] = []
     tick = 0
     for i, (step, out) in enumerate(zip(p.steps, outputs)):
         sides = [(step.task_id, "out", str(uuid.uuid4()), _now_text(tick))]
@@ -244,7 +245,26 @@ def capture_run(result: RunResult, cap: int | None) -> None:
                 "field_pos",
             )
         )
+        written += [capture_id for _, _, capture_id, _ in sides]
     run_cells = batches[0]
     for b in batches[1:]:
         run_cells = run_cells.unionByName(b)
     write_cells(run_cells, result.store)
+    _clear_outdated_sides(result, written)
+
+
+def _clear_outdated_sides(result: RunResult, written: list[str]) -> None:
+    """Empty the step sides that an earlier capture of the run filled and this one left without rows."""
+    tasks = [step.task_id for step in result.pipeline.steps]
+    outdated = (
+        result.cells()
+        .where(F.col("task_id").isin(tasks) & ~F.col("capture_id").isin(written))
+        .select("task_id", "direction")
+        .distinct()
+    )
+    for side in outdated.collect():  # at most two a step
+        clear_slice(
+            result.spark,
+            result.store,
+            {"dag_id": result.pipeline.dag_id, "run_id": result.run_id, **side.asDict()},
+        )

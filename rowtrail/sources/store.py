@@ -13,6 +13,8 @@ column name, so such files read as one store with nulls where a column is missin
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,11 +22,6 @@ from rowtrail.sources.tables import CAPTURE_SCHEMA
 
 STORE_PARTITIONS = ["dag_id", "run_id", "task_id", "direction"]
 
-#: Layout of a rewritten (compacted) store: one folder per run, rows sorted by
-#: step side and record inside the files, so a whole run is one atomic folder
-#: and a run of many tiny step sides does not become many tiny files.
-RUN_PARTITIONS = ["dag_id", "run_id"]
-
 
 def conform(df: DataFrame) -> DataFrame:
     """Columns of the capture schema by name, in schema order; missing ones null."""
@@ -44,44 +41,57 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
     existed read that column as null, columns are matched by name whatever their
     physical order, and a store with no files yet (or no folder) reads as empty.
     """
-    if not _exists(spark, path):
+    if not exists(spark, path):
         return spark.createDataFrame([], CAPTURE_SCHEMA)
     return conform(spark.read.schema(CAPTURE_SCHEMA).parquet(path))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def write_cells(
-    cells: DataFrame,
-    path: str,
-    replace: bool = True,
-    many_slices: bool = False,
-    partitions: list[str] | None = None,
-) -> None:
-    """Write cells into the store; with ``replace`` each written slice replaces the old one.
-
-    Only the (dag, run, task, direction) slices present in ``cells`` are touched:
-    the overwrite is dynamic, per partition directory. With ``many_slices`` (a
-    whole store rewritten at once) a rebalance on the slice columns first groups
-    each slice's rows into few tasks, so a slice becomes a few files rather than
-    one file per writing task; adaptive execution still splits a slice that is
-    too big for one task. One step side's capture is a single slice and is
-    written as it comes.
+def write_cells(cells: DataFrame, path: str) -> None:
+    """Write cells into the store; each (dag, run, task, direction) slice written replaces the old one.
+
+    Slices without rows in ``cells`` stay as they are: the overwrite is dynamic, per
+    partition directory.
+    """
+    writer = conform(cells).write.partitionBy(*STORE_PARTITIONS)
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+
+
+def clear_slice(spark: SparkSession, path: str, slice_values: dict[str, str]) -> None:
+    """Replace one slice of the store by an empty one."""
+    cells = spark.createDataFrame([], CAPTURE_SCHEMA).drop(*STORE_PARTITIONS)
+    escape = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
+    folder = "/".join(f"{name}={escape(slice_values[name])}" for name in STORE_PARTITIONS)
+    cells.write.mode("overwrite").parquet(f"{path}/{folder}")
+
+
+def write_store(cells: DataFrame, path: str) -> None:
+    """Write a whole new store at ``path``, which must not exist yet.
+
+    A rebalance on the slice columns groups each slice's rows into few files; adaptive
+    execution still splits a slice that is too big for one task. The store is written
+    beside ``path`` and renamed when complete, so readers never see part of it.
     """
-    by = STORE_PARTITIONS if partitions is None else partitions
-    df = conform(cells)
-    if many_slices:
-        df = df.hint("rebalance", *by).sortWithinPartitions(*by, *[c for c in STORE_PARTITIONS if c not in by], "record_key")
-    writer = df.write.partitionBy(*by)
-    if replace:
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    else:
-        writer = writer.mode("append")
-    writer.parquet(path)
+    spark = cells.sparkSession
+    if exists(spark, path):
+        raise FileExistsError(path)
+    unfinished = f"{path}.unfinished-{uuid.uuid4().hex[:8]}"
+    (
+        conform(cells)
+        .hint("rebalance", *STORE_PARTITIONS)
+        .sortWithinPartitions(*STORE_PARTITIONS, "record_key")
+        .write.partitionBy(*STORE_PARTITIONS)
+        .parquet(unfinished)
+    )
+    to_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = to_path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.rename(to_path(unfinished), to_path(path)):
+        raise OSError(f"could not rename {unfinished} to {path}")
 
 
 def compact(captures: DataFrame) -> DataFrame:

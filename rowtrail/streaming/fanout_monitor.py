@@ -78,13 +78,13 @@ def start_monitor(cells: DataFrame, state: str, checkpoint: str, available_now:
         new.write.mode("overwrite").partitionBy("dag_id", "run_id").parquet(
             f"{state}/positions/batch_id={batch_id}"
         )
-        touched = new.select("dag_id", "run_id").distinct()
+        stored = spark.read.schema(POSITION_SCHEMA).parquet(f"{state}/positions")
+        touched = stored.where(F.col("batch_id") == batch_id).select("dag_id", "run_id").distinct()
         if touched.limit(BROADCAST_RUNS + 1).count() <= BROADCAST_RUNS:
             touched = F.broadcast(touched)
-        positions = spark.read.schema(POSITION_SCHEMA).parquet(f"{state}/positions").drop("batch_id")
         # dag_id and run_id are folder names, so the semi-join on the runs this
         # batch touched prunes the other runs' folders instead of scanning them.
-        positions = positions.join(touched, ["dag_id", "run_id"], "left_semi")
+        positions = stored.drop("batch_id").join(touched, ["dag_id", "run_id"], "left_semi")
         merged = positions.groupBy(*POSITION).agg(F.min("captured_at").alias("captured_at"))
         (
             fanout_counts(merged)

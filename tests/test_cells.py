@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from rowtrail.operators.cells import capture_unkeyed, flatten_cells
 from rowtrail.functions.render import render_columns
@@ -96,3 +97,17 @@ def test_dimension_join_same_rows_broadcast_or_not(spark, tiny):
     small = tickets.join(dimension(agents), "agent_id")
     large = tickets.join(dimension(agents, max_rows=1), "agent_id")
     assert small.exceptAll(large).count() == 0 and large.exceptAll(small).count() == 0
+
+
+def test_mixed_rows_keep_absent_apart_from_null(spark):
+    from rowtrail.operators.cells import carried_fields, flatten_mixed
+
+    people = spark.createDataFrame([(1, None), (2, "b")], "id int, name string")
+    visits = spark.createDataFrame([(1, 20), (1, 10), (1, 10), (3, 5)], "id int, place int")
+    feed = carried_fields(people, "id", ["id", "name"]).select("record_key", "carried", F.lit(-1).alias("at"))
+    feed = feed.union(carried_fields(visits, "id", ["place"]).select("record_key", "carried", "place"))
+    got = sorted(tuple(r) for r in flatten_mixed(feed, [F.col("at")]).where("field_name <> 'id'").collect())
+    assert got == [
+        ("1", 0, "name", 1, None), ("1", 1, "place", 0, "10"), ("1", 2, "place", 0, "10"),
+        ("1", 3, "place", 0, "20"), ("2", 0, "name", 1, "b"), ("3", 0, "place", 0, "5"),
+    ]
