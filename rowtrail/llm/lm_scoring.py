@@ -1,7 +1,10 @@
 """How much more a text resembles a target corpus than the background, by language models.
 
 Two word-pair models over one vocabulary are counted in a single pass: one from target
-documents, one from all documents. They are matched in vocabulary, order and smoothing.
+documents, one from all documents. They are matched in vocabulary, order, smoothing and
+size: every text is counted, then the background's counts are thinned at random to the
+target's total, and both models fall back on the same word frequencies, so that neither
+wins by having read more.
 A document's score is the mean over its words of the background model's loss minus the
 target model's loss, in nats: above zero, the text reads more like the target.
 
@@ -29,6 +32,9 @@ VOCABULARY = 1 << 17
 PAIRS = 1 << 20
 #: How many seen pairs a word's own history must have to outweigh single-word chances.
 BACKOFF = 5.0
+#: How many words a corpus must have to outweigh the common word frequencies.
+PRIOR = 1000.0
+SEED = 9
 
 
 def _events(words: list[bytes], sizes: np.ndarray, table: WordTable) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -74,21 +80,25 @@ def count_events(docs: DataFrame) -> DataFrame:
 
 @dataclass
 class Model:
-    """Counts of one corpus, over the shared vocabulary."""
+    """Counts of one corpus, over the shared vocabulary, and the chances it falls back on."""
 
     words: np.ndarray
     pairs: np.ndarray
+    common: np.ndarray
 
     def losses(self, word: np.ndarray, before: np.ndarray, pair: np.ndarray) -> np.ndarray:
         """Loss of each word after the one before it."""
-        single = (self.words[word] + 0.5) / (self.words.sum() + 0.5 * VOCABULARY)
+        single = (self.words[word] + PRIOR * self.common[word]) / (self.words.sum() + PRIOR)
         history = np.append(self.words, 0)[before]
         seen = np.minimum(self.pairs[pair], np.minimum(history, self.words[word]))
         return -np.log((seen + BACKOFF * single) / (history + BACKOFF))
 
 
 def train(docs: DataFrame) -> list[list[Model]]:
-    """For each half, its target and its background model, from ``docs`` (text, is_target)."""
+    """For each half, its target and its background model, from ``docs`` (text, is_target).
+
+    Without a target document both models are the same, and every score is 0.
+    """
     # Twelve bytes for each place, of which there is a fixed number.
     place = (F.col("half") * (VOCABULARY + PAIRS) + F.col("place")).cast("int").alias("place")
     corpora = ("target", "background")
@@ -97,7 +107,20 @@ def train(docs: DataFrame) -> list[list[Model]]:
     counts = np.zeros((2, 2, VOCABULARY + PAIRS), np.float32)
     for i, corpus in enumerate(corpora):
         counts[half, i, place] = found[corpus].to_numpy()
-    return [[Model(c[:VOCABULARY], c[VOCABULARY:]) for c in half] for half in counts]
+    models, rng = [], np.random.default_rng(SEED)
+    for target, background in counts:
+        read, every = (c[:VOCABULARY].sum(dtype=np.float64) for c in (target, background))
+        common = (background[:VOCABULARY] + 0.5) / (every + 0.5 * VOCABULARY)
+        if read:
+            background[:] = rng.binomial(background.astype(np.int64), read / every)
+        else:
+            background[:] = 0
+        for corpus in (target, background):
+            pairs = corpus[VOCABULARY:]
+            # What other pairs add to a place on average is not this pair's.
+            np.maximum(0, pairs - pairs.mean(dtype=np.float64), out=pairs)
+        models.append([Model(c[:VOCABULARY], c[VOCABULARY:], common) for c in (target, background)])
+    return models
 
 
 def score(models: list[list[Model]], text: Column | str) -> Column:

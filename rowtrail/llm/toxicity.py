@@ -7,7 +7,8 @@ out of a word, and letters standing alone in a row are read as one word.
 
 The machine works on the kernel between a word and a set of landmark words (the Nyström
 method). Labels mark whole texts, so training alternates: pick from each toxic text the
-word that the machine finds worst, train on those against the words of clean texts. The
+words that the machine finds worst, train on those against words of clean texts, and add
+the clean words that it still objects to. The
 kernel is a sum over hashed subsequences, so a trained machine folds into one weight for
 each of them, and each distinct word is judged once.
 
@@ -87,7 +88,7 @@ def _kernel(words: list[bytes], landmarks: np.ndarray) -> np.ndarray:
     return out
 
 
-def _machine(x: np.ndarray, y: np.ndarray, balance: np.ndarray, rounds: int = 300) -> tuple[np.ndarray, float]:
+def _machine(x: np.ndarray, y: np.ndarray, balance: np.ndarray, rounds: int = 400) -> tuple[np.ndarray, float]:
     """Linear support vector machine with squared hinge loss, by accelerated descent."""
     x = np.hstack([x, np.ones((len(x), 1), x.dtype)])
     step = 1 / (2 * np.linalg.norm((x * balance[:, None]).T @ x, 2) + 1e-3)
@@ -137,13 +138,18 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return w
 
 
-def train(sample: pd.DataFrame, rounds: int = 3, seed: int = 11) -> ToxicityModel:
-    """Learn from rows of (text, label), label 1 for toxic; every third row fits the curve."""
+def train(sample: pd.DataFrame, rounds: int = 4, seed: int = 11) -> ToxicityModel:
+    """Learn from rows of (text, label), label 1 for toxic; every third row of each fits the curve.
+
+    Without toxic and clean texts that have words to tell apart, all texts score alike.
+    """
     toxic = sample["label"].to_numpy(int) == 1
-    if not toxic.any() or toxic.all():
-        level = 4.0 if toxic.any() else -4.0
+    worded = sample["text"].map(lambda t: bool(t and t.split())).to_numpy(bool)
+    if not (toxic & worded).any() or not (~toxic & worded).any():
+        level = 4.0 if len(toxic) and toxic.all() else -4.0
         return ToxicityModel(np.zeros(BUCKETS), -1.0, np.array([level, 0, 0, 0]))
-    fits = np.arange(len(sample)) % 3 == 2
+    sample, toxic = sample[worded], toxic[worded]
+    fits = (sample.groupby(toxic).cumcount() % 3 == 2).to_numpy()
     bags = [sorted(set(joined(t).lower().encode().split())) for t in sample["text"]]
     seen: dict[bytes, list[int]] = {}
     for bag, bad, other in zip(bags, toxic, fits):
@@ -169,28 +175,39 @@ def train(sample: pd.DataFrame, rounds: int = 3, seed: int = 11) -> ToxicityMode
     keep = values > 1e-6 * values[-1]
     whiten = vectors[:, keep] / np.sqrt(values[keep])
 
-    texts = [np.array([place[w] for w in bag]) for bag, t, o in zip(bags, toxic, fits) if t and not o and bag]
-    harmless = np.flatnonzero((clean > 0))
+    texts = [np.array([place[w] for w in bag]) for bag, t, o in zip(bags, toxic, fits) if t and not o]
+    harmless = np.flatnonzero(clean > 0)
     harmless = harmless[np.argsort(-clean[harmless], kind="stable")]
-    harmless = np.unique(np.concatenate([harmless[:4000], rng.permutation(harmless)[:8000]]))
-    told = np.unique(np.concatenate([t[np.argsort(-evidence[t], kind="stable")[:12]] for t in texts])) if texts else []
-    pool = np.unique(np.concatenate([harmless, told]).astype(np.int64))
-    mapped = _kernel([words[i] for i in pool], landmarks) @ whiten
-    at = {w: i for i, w in enumerate(pool)}
-    inside = [np.array([at[w] for w in t if w in at]) for t in texts]
-    value = evidence[pool]
+    against = np.unique(np.concatenate([harmless[:4000], rng.permutation(harmless)[:4000]]))
+    parts = subsequences(words)
+    known: dict[int, np.ndarray] = {}
+
+    def mapped(chosen: np.ndarray) -> np.ndarray:
+        """What the machine sees of the chosen words, each worked out once."""
+        new = [i for i in chosen.tolist() if i not in known]
+        known.update(zip(new, _kernel([words[i] for i in new], landmarks) @ whiten))
+        return np.array([known[i] for i in chosen.tolist()])
+
+    value = evidence
     for _ in range(rounds):
-        # The worst two words of each toxic text stand for it, against all clean texts' words.
-        picked = [t[np.argsort(-value[t], kind="stable")[:2]] for t in inside if len(t)]
-        witness, texts_of = np.unique(np.concatenate(picked), return_counts=True)
-        others = np.array([at[w] for w in harmless])
-        rows = np.concatenate([witness, others]).astype(np.int64)
-        y = np.repeat([1.0, -1.0], [len(witness), len(others)])
-        against = np.sqrt(clean[harmless])
-        balance = np.concatenate([np.sqrt(texts_of), against * (3 * np.sqrt(texts_of).sum() / against.sum())])
-        vector, bias = _machine(mapped[rows].astype(float), y, balance)
-        value = mapped @ vector + bias
-    model = ToxicityModel(landmarks @ (whiten @ vector), bias, np.zeros(4))
+        # The worst two words of each toxic text stand for it, against words of clean texts.
+        witness, texts_of = np.unique(
+            np.concatenate([t[np.argsort(-value[t], kind="stable")[:2]] for t in texts]), return_counts=True
+        )
+        rows = np.concatenate([witness, against])
+        y = np.repeat([1.0, -1.0], [len(witness), len(against)])
+        often = np.sqrt(clean[against])
+        balance = np.concatenate([np.sqrt(texts_of), often * (3 * np.sqrt(texts_of).sum() / often.sum())])
+        vector, bias = _machine(mapped(rows).astype(float), y, balance)
+        weights = landmarks @ (whiten @ vector)
+        value = np.bincount(parts[0], weights[parts[1]] * parts[2], len(words)) + bias
+        # Clean words that this machine takes for bad ones are learned from in the next round.
+        wrong = harmless[value[harmless] > -0.5]
+        wrong = wrong[np.argsort(-value[wrong] * np.sqrt(clean[wrong]), kind="stable")[:4000]]
+        against = np.union1d(against, wrong)
+    model = ToxicityModel(weights, bias, np.zeros(4))
+    if not (toxic & fits).any() or not (~toxic & fits).any():
+        fits[:] = True
     model.curve = _logistic(model.features(list(sample["text"][fits])), toxic[fits].astype(float))
     return model
 

@@ -79,6 +79,16 @@ def test_likeness_prefers_the_target(spark):
     assert min(f.score for f in found[:20]) > max(f.score for f in found[20:40])
     assert [(f.n_tokens, f.score) for f in found[40:43]] == [(0, 0.0)] * 3
     assert frame(spark, []).select(score).count() == 0
+    untargeted = lm_scoring.train(docs.selectExpr("text", "false AS is_target"))
+    assert {r.f.score for r in frame(spark, a[:5] + ODD).select(lm_scoring.score(untargeted, "text").alias("f")).collect()} == {0.0}
+
+
+def test_likeness_does_not_grow_with_the_background(spark):
+    # One document in eight is a target, and all are of one kind: none is less like the target.
+    rows = [(t, i % 8 == 0) for i, t in enumerate(texts(SYLLABLES["aa"], 1600, 10))]
+    models = lm_scoring.train(spark.createDataFrame(rows, "text string, is_target boolean"))
+    found = frame(spark, texts(SYLLABLES["aa"], 40, 11)).select(lm_scoring.score(models, "text").alias("f")).collect()
+    assert abs(sum(r.f.score for r in found) / len(found)) < 0.1
 
 
 def test_sample_leaves_out_the_held_out(spark):
@@ -94,3 +104,10 @@ def test_sample_leaves_out_the_held_out(spark):
 def test_models_without_a_choice(empty):
     assert quality.train(empty).chances(["some words", None])[:, -1].round(3).tolist() == [1.0, 0.0]
     assert len(toxicity.train(empty).scores(["a", None])) == 2
+
+
+@pytest.mark.parametrize("toxic", ["", None, "you blockhead"])
+def test_toxicity_from_one_text_of_each_kind(toxic):
+    model = toxicity.train(pd.DataFrame([(toxic, 1), ("nice day", 0), (None, 0)], columns=["text", "label"]))
+    found = model.scores(["you blockhead", "nice day", "", None])
+    assert (found[0] >= 0.5) == (toxic == "you blockhead") and max(found[1:]) < 0.5
