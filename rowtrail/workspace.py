@@ -2,8 +2,9 @@
 
 All writes go beneath one shared folder so that every executor sees them. The folder
 is the session's ``spark.checkpoint.dir`` when it is set (the cluster's shared
-checkpoint location); otherwise it is a ``_rowtrail`` folder inside the session's
-``spark.sql.warehouse.dir``. Each run takes a fresh sub-folder, so two runs never
+checkpoint location). A local session without it uses a ``_rowtrail`` folder inside its
+``spark.sql.warehouse.dir``; on a cluster that may be a folder on one machine's disk, so
+there the setting is required. Each run takes a fresh sub-folder, so two runs never
 share or clear each other's files.
 """
 
@@ -21,6 +22,8 @@ def shared_root(spark: SparkSession) -> str:
         base = spark.sparkContext.getCheckpointDir()
     if base:
         return base.rstrip("/") + "/_rowtrail"
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_rowtrail"
 
 
