@@ -179,7 +179,6 @@ def train(sample: pd.DataFrame, rounds: int = 4, seed: int = 11) -> ToxicityMode
     harmless = np.flatnonzero(clean > 0)
     harmless = harmless[np.argsort(-clean[harmless], kind="stable")]
     against = np.unique(np.concatenate([harmless[:4000], rng.permutation(harmless)[:4000]]))
-    parts = subsequences(words)
     known: dict[int, np.ndarray] = {}
 
     def mapped(chosen: np.ndarray) -> np.ndarray:
@@ -199,13 +198,12 @@ def train(sample: pd.DataFrame, rounds: int = 4, seed: int = 11) -> ToxicityMode
         often = np.sqrt(clean[against])
         balance = np.concatenate([np.sqrt(texts_of), often * (3 * np.sqrt(texts_of).sum() / often.sum())])
         vector, bias = _machine(mapped(rows).astype(float), y, balance)
-        weights = landmarks @ (whiten @ vector)
-        value = np.bincount(parts[0], weights[parts[1]] * parts[2], len(words)) + bias
+        model = ToxicityModel(landmarks @ (whiten @ vector), bias, np.zeros(4))
+        value = np.concatenate([model.judge(words[at : at + 10_000]) for at in range(0, len(words), 10_000)])
         # Clean words that this machine takes for bad ones are learned from in the next round.
         wrong = harmless[value[harmless] > -0.5]
         wrong = wrong[np.argsort(-value[wrong] * np.sqrt(clean[wrong]), kind="stable")[:4000]]
         against = np.union1d(against, wrong)
-    model = ToxicityModel(weights, bias, np.zeros(4))
     if not (toxic & fits).any() or not (~toxic & fits).any():
         fits[:] = True
     model.curve = _logistic(model.features(list(sample["text"][fits])), toxic[fits].astype(float))
