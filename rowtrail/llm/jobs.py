@@ -99,8 +99,7 @@ def target_likeness(spark: SparkSession, base_dir: str) -> DataFrame:
     good = read_table(spark, base_dir, "labels").where("quality = 1 AND toxic = 0").select("doc_id").distinct()
     # The labels grow with the documents: joined by a sort at every size, never sent whole to each task.
     marked = docs.select("doc_id", "text").join(good.withColumn("good", F.lit(True)).hint("merge"), "doc_id", "left")
-    models = lm_scoring.train(marked.select("text", F.coalesce("good", F.lit(False)).alias("is_target")))
-    return docs.select("doc_id", lm_scoring.score(models, "text").alias("found")).select("doc_id", "found.*")
+    return lm_scoring.likeness(marked.select("doc_id", "text", F.coalesce("good", F.lit(False)).alias("is_target")))
 
 
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:

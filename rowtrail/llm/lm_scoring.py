@@ -1,150 +1,137 @@
 """How much more a text resembles a target corpus than the background, by language models.
 
-Two word-pair models over one vocabulary are counted in a single pass: one from target
-documents, one from all documents. They are matched in vocabulary, order, smoothing and
-size: every text is counted, then the background's counts are thinned at random to the
-target's total, and both models fall back on the same word frequencies, so that neither
-wins by having read more.
+Two word-pair models are counted: one from target documents, one from all documents. They
+share order and smoothing, and both fall back on the same word frequencies. A corpus that
+is read further knows more words and pairs, which must not count in its favour: the
+background's loss is the one to expect from a part of it as large as the target. That
+expectation is worked out from all of the background's counts; nothing is drawn.
 A document's score is the mean over its words of the background model's loss minus the
 target model's loss, in nats: above zero, the text reads more like the target.
 
 No text is scored by counts that it is part of: texts fall into two halves by their hash,
-copies into the same one, and each half is scored by the models of the other.
+copies into the same one, and each half is scored by the counts of the other.
 
-Words are hashed into a vocabulary of fixed size and pairs into a table of fixed size, so
-that the two models fit in every task; counts come from every word of every document.
+The models grow with the text. Every word of every document goes, with the word before it,
+to where all uses of that word meet; there it is counted and its loss is found, and the
+losses come together again by document. No task or driver holds a table of counts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
-import xxhash
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowtrail.llm.words import WordTable, chunks, per_text, word_hashes
+from rowtrail.llm.words import WORD, WordTable, chunks, word_hashes
 
-VOCABULARY = 1 << 17
-PAIRS = 1 << 20
 #: How many seen pairs a word's own history must have to outweigh single-word chances.
 BACKOFF = 5.0
 #: How many words a corpus must have to outweigh the common word frequencies.
 PRIOR = 1000.0
-SEED = 9
-
-
-def _events(words: list[bytes], sizes: np.ndarray, table: WordTable) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word, the word before it (VOCABULARY at a text's start), and the pair's place."""
-    word = (table.rows(words) >> np.uint64(47)).astype(np.int64) if words else np.empty(0, np.int64)
-    before = np.concatenate([[VOCABULARY], word[:-1]]) if words else word
-    starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])[sizes > 0]
-    before[starts] = VOCABULARY
-    pair = (before * 1_000_003 + word) * 2_654_435_761 % (1 << 52) >> 32
-    return word, before, pair
-
-
-def _halves(texts: pd.Series) -> np.ndarray:
-    """Which half each text belongs to."""
-    return np.fromiter((xxhash.xxh64_intdigest((t or "").encode()) & 1 for t in texts), np.int64, len(texts))
-
-
-def count_events(docs: DataFrame) -> DataFrame:
-    """Count words and pairs of all ``docs`` (text, is_target) for each half of the texts.
-
-    Returns half, place (words first, then pairs), target and background counts. Each task
-    adds up its own texts in arrays of fixed size and hands on what it has seen.
-    """
-
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table = WordTable(word_hashes)
-        total = np.zeros((2, 2, VOCABULARY + PAIRS), np.int64)
-        for batch in batches:
-            half = _halves(batch["text"])
-            for h, goal in np.ndindex(2, 2):
-                for words, sizes in chunks(batch["text"][(half == h) & (batch["is_target"] == bool(goal))], lower=True):
-                    word, _, pair = _events(words, sizes, table)
-                    total[h, goal] += np.bincount(np.concatenate([word, VOCABULARY + pair]), minlength=total.shape[2])
-        for h in (0, 1):
-            seen = np.flatnonzero(total[h].any(0))
-            for at in range(0, len(seen), 100_000):
-                p = seen[at : at + 100_000]
-                yield pd.DataFrame({"half": h, "place": p, "target": total[h, 1, p], "background": total[h][:, p].sum(0)})
-
-    counts = docs.mapInPandas(counted, "half int, place long, target long, background long")
-    return counts.groupBy("half", "place").agg(F.sum("target").alias("target"), F.sum("background").alias("background"))
-
-
-@dataclass
-class Model:
-    """Counts of one corpus, over the shared vocabulary, and the chances it falls back on."""
-
-    words: np.ndarray
-    pairs: np.ndarray
-    common: np.ndarray
-
-    def losses(self, word: np.ndarray, before: np.ndarray, pair: np.ndarray) -> np.ndarray:
-        """Loss of each word after the one before it."""
-        single = (self.words[word] + PRIOR * self.common[word]) / (self.words.sum() + PRIOR)
-        history = np.append(self.words, 0)[before]
-        seen = np.minimum(self.pairs[pair], np.minimum(history, self.words[word]))
-        return -np.log((seen + BACKOFF * single) / (history + BACKOFF))
-
-
-def train(docs: DataFrame) -> list[list[Model]]:
-    """For each half, its target and its background model, from ``docs`` (text, is_target).
-
-    Without a target document both models are the same, and every score is 0.
+#: Stands before a text's first word.
+START = 0
+#: What a document is counted in: nothing, the background, or the target as well.
+UNCOUNTED, BACKGROUND, TARGET = 0, 1, 2
+
+
+def _uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each word of some texts once, with all its uses: the word before it, and the text."""
+    table = WordTable(word_hashes)
+    for batch in batches:
+        ids, half, corpus = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("doc_id", "half", "corpus"))
+        done = 0
+        for words, sizes in chunks(batch.column("text").to_pylist(), lower=True):
+            owner = np.repeat(np.arange(done, done + len(sizes)), sizes)
+            done += len(sizes)
+            if not words:
+                continue
+            word = table.rows(words).view(np.int64)
+            first = np.diff(owner, prepend=-1) != 0
+            before = np.where(first, START, np.roll(word, 1))
+            order = np.argsort(word, kind="stable")
+            word, owner = word[order], owner[order]
+            starts = np.flatnonzero(np.diff(word, prepend=~word[0]) != 0)
+            uses = {"before": before[order], "doc_id": ids[owner], "half": half[owner], "corpus": corpus[owner],
+                    "last": np.roll(first, -1)[order]}
+            seen = pa.StructArray.from_arrays([pa.array(v) for v in uses.values()], names=list(uses))
+            edges = pa.array(np.append(starts, len(word)).astype(np.int32))
+            yield pa.RecordBatch.from_arrays([pa.array(word[starts]), pa.ListArray.from_arrays(edges, seen)], names=["word", "uses"])
+
+
+def _expected_log(count: Column, share: Column, more: Column) -> tuple[Column, Column]:
+    """Chance that none of ``count`` is in a random ``share`` of a corpus, and the mean of
+    log(found + ``more``) over the cases where some are (to the second order)."""
+    none = F.pow(1 - share, count)
+    some, mean = 1 - none, count * share
+    found = mean / some
+    spread = (mean * (1 - share) + mean * mean) / some - found * found
+    return none, F.when(some > 0, F.log(found + more) - spread / (2 * (found + more) * (found + more))).otherwise(0.0)
+
+
+def _log_of(count: Column, share: Column, more: Column) -> Column:
+    none, found = _expected_log(count, share, more)
+    return none * F.log(more) + (1 - none) * found
+
+
+def likeness(docs: DataFrame) -> DataFrame:
+    """Score each of ``docs`` (doc_id, text, is_target): n_tokens, target_loss, background_loss, score.
+
+    ``doc_id`` is a long that names one document. Documents whose ``is_target`` is null are
+    scored, but not counted in either corpus. Losses are means per word; a text without a
+    word has losses and score 0. Without a target document every score is 0.
     """
-    # Twelve bytes for each place, of which there is a fixed number.
-    place = (F.col("half") * (VOCABULARY + PAIRS) + F.col("place")).cast("int").alias("place")
-    corpora = ("target", "background")
-    found = count_events(docs).select(place, *[F.col(c).cast("float") for c in corpora]).toArrow()
-    half, place = np.divmod(found["place"].to_numpy(), VOCABULARY + PAIRS)
-    counts = np.zeros((2, 2, VOCABULARY + PAIRS), np.float32)
-    for i, corpus in enumerate(corpora):
-        counts[half, i, place] = found[corpus].to_numpy()
-    models, rng = [], np.random.default_rng(SEED)
-    for target, background in counts:
-        read, every = (c[:VOCABULARY].sum(dtype=np.float64) for c in (target, background))
-        common = (background[:VOCABULARY] + 0.5) / (every + 0.5 * VOCABULARY)
-        if read:
-            background[:] = rng.binomial(background.astype(np.int64), read / every)
-        else:
-            background[:] = 0
-        for corpus in (target, background):
-            pairs = corpus[VOCABULARY:]
-            # What other pairs add to a place on average is not this pair's.
-            np.maximum(0, pairs - pairs.mean(dtype=np.float64), out=pairs)
-        models.append([Model(c[:VOCABULARY], c[VOCABULARY:], common) for c in (target, background)])
-    return models
-
-
-def score(models: list[list[Model]], text: Column | str) -> Column:
-    """A struct of n_tokens, target_loss, background_loss and score for each whole text.
-
-    Losses are means per word. A text without a word has losses and score 0.
-    """
-
-    @F.pandas_udf("n_tokens long, target_loss double, background_loss double, score double")
-    def scored(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        table = WordTable(word_hashes)
-        for texts in batches:
-            half, found = _halves(texts), np.zeros((len(texts), 3))
+    corpus = F.when(F.col("is_target"), TARGET).when(~F.col("is_target"), BACKGROUND).otherwise(UNCOUNTED)
+    half = F.pmod(F.xxhash64("text"), F.lit(2)).cast("int")
+    n_words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    sizes = docs.select("doc_id", half.alias("half"), corpus.alias("corpus"), n_words.alias("n"))
+
+    # Words and texts of each corpus and half: four rows at most.
+    read = np.zeros((2, 2, 2))
+    for r in sizes.where("n > 0 AND corpus > 0").groupBy("half", "corpus").agg(F.sum("n"), F.count("*")).collect():
+        read[: r["corpus"], r["half"]] += r[2:]
+
+    def other(values: np.ndarray) -> Column:
+        """Of two values, the one of the half that a text is not in."""
+        return F.when(F.col("half") == 0, float(values[1])).otherwise(float(values[0]))
+
+    (every, texts), (aimed, aimed_texts) = read[0].T, read[1].T
+    share = other(aimed / np.maximum(every, 1))
+    models = {"target": (TARGET, F.lit(1.0), aimed_texts), "background": (BACKGROUND, share, texts)}
+
+    uses = docs.select("doc_id", "text", half.alias("half"), corpus.alias("corpus")).mapInArrow(
+        _uses, "word long, uses array<struct<before:long,doc_id:long,half:int,corpus:int,last:boolean>>"
+    )
+    met = uses.repartition("word").select("word", F.inline("uses"))
+    for name, keys in (("pair", ("word", "before")), ("word", ("word",))):
+        for model, (least, _, _) in models.items():
             for h in (0, 1):
-                own = [np.zeros((0, 3))]
-                for words, sizes in chunks(texts[half == h], lower=True):
-                    events = _events(words, sizes, table)
-                    lost = [per_text(np.add, m.losses(*events), sizes) / np.maximum(sizes, 1) for m in models[1 - h]]
-                    own.append(np.stack([sizes, *lost], 1))
-                found[half == h] = np.concatenate(own)
-            n, target, background = found.T
-            yield pd.DataFrame({
-                "n_tokens": n.astype(np.int64), "target_loss": target, "background_loss": background,
-                "score": background - target,
-            })
-
-    return scored(text)
+                counted = F.when((F.col("half") == h) & (F.col("corpus") >= least), 1).otherwise(0)
+                met = met.withColumn(f"{name}_{model}_{h}", F.sum(counted).over(Window.partitionBy(*keys)))
+
+    def seen(name: str, model: str) -> Column:
+        return F.when(F.col("half") == 0, F.col(f"{name}_{model}_1")).otherwise(F.col(f"{name}_{model}_0")).cast("double")
+
+    losses, begun = [], []
+    common = PRIOR * (seen("word", "background") + 0.5) / (other(every) + 1)
+    size = other(aimed) + PRIOR
+    for model, (_, part, started) in models.items():
+        pair, word = seen("pair", model), seen("word", model)
+        none, found = _expected_log(pair, part, BACKOFF * (word * part + common) / size)
+        chance = none * (F.log(BACKOFF / size) + _log_of(word - pair, part, common)) + (1 - none) * found
+        # What a word's history weighs is added where that word itself is counted.
+        history = F.when(F.col("last"), 0.0).otherwise(_log_of(word, part, F.lit(BACKOFF)))
+        losses.append((history - chance).alias(model))
+        begun.append(F.when(F.col("n") > 0, _log_of(other(started), part, F.lit(BACKOFF))).otherwise(0.0).alias(model))
+
+    parts = met.select("doc_id", F.lit(0).cast("long").alias("n"), *losses).groupBy("doc_id").agg(
+        *[F.sum(c).alias(c) for c in ("n", *models)]
+    )
+    whole = parts.unionByName(sizes.select("doc_id", "n", *begun)).groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in ("n", *models)])
+    mean = {m: F.col(m) / F.greatest("n", F.lit(1)) for m in models}
+    return whole.select(
+        "doc_id", F.col("n").alias("n_tokens"), mean["target"].alias("target_loss"),
+        mean["background"].alias("background_loss"), (mean["background"] - mean["target"]).alias("score"),
+    )

@@ -70,25 +70,35 @@ def test_toxicity_finds_changed_insults(spark):
     assert all(0 <= s <= 1 for s in found)
 
 
+def likeness(spark, corpus, fresh):
+    """Scores of ``fresh`` texts by the counts of ``corpus`` (text, is_target)."""
+    rows = [(i, t, None) for i, t in enumerate(fresh)] + [(-1 - i, *row) for i, row in enumerate(corpus)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, is_target boolean")
+    return lm_scoring.likeness(docs).where("doc_id >= 0").orderBy("doc_id").collect()
+
+
 def test_likeness_prefers_the_target(spark):
     a, b = (texts(SYLLABLES[k], 200, 8) for k in ("aa", "bb"))
-    docs = spark.createDataFrame([(t, i < 100) for i, t in enumerate(a + b)] + [(None, False)], "text string, is_target boolean")
-    models = lm_scoring.train(docs)
-    score = lm_scoring.score(models, "text").alias("f")
-    found = [r.f for r in frame(spark, texts(SYLLABLES["aa"], 20, 9) + texts(SYLLABLES["bb"], 20, 9) + ODD).select(score).collect()]
+    corpus = [(t, i < 100) for i, t in enumerate(a + b)] + [(None, False)]
+    found = likeness(spark, corpus, texts(SYLLABLES["aa"], 20, 9) + texts(SYLLABLES["bb"], 20, 9) + ODD)
     assert min(f.score for f in found[:20]) > max(f.score for f in found[20:40])
     assert [(f.n_tokens, f.score) for f in found[40:43]] == [(0, 0.0)] * 3
-    assert frame(spark, []).select(score).count() == 0
-    untargeted = lm_scoring.train(docs.selectExpr("text", "false AS is_target"))
-    assert {r.f.score for r in frame(spark, a[:5] + ODD).select(lm_scoring.score(untargeted, "text").alias("f")).collect()} == {0.0}
+    assert likeness(spark, [], []) == []
+    assert {f.score for f in likeness(spark, [(t, False) for t, _ in corpus], a[:5] + ODD)} == {0.0}
 
 
 def test_likeness_does_not_grow_with_the_background(spark):
     # One document in eight is a target, and all are of one kind: none is less like the target.
     rows = [(t, i % 8 == 0) for i, t in enumerate(texts(SYLLABLES["aa"], 1600, 10))]
-    models = lm_scoring.train(spark.createDataFrame(rows, "text string, is_target boolean"))
-    found = frame(spark, texts(SYLLABLES["aa"], 40, 11)).select(lm_scoring.score(models, "text").alias("f")).collect()
-    assert abs(sum(r.f.score for r in found) / len(found)) < 0.1
+    found = likeness(spark, rows, texts(SYLLABLES["aa"], 40, 11))
+    assert abs(sum(f.score for f in found) / len(found)) < 0.1
+
+
+def test_likeness_tells_apart_a_large_vocabulary(spark):
+    # Every phrase is in the target equally often, so none may gain by the counts of another.
+    phrases = [f"x{i} y{i} z{i}" for i in range(60_000)]
+    found = likeness(spark, [("first " + " ".join(phrases) + f" end{k}", True) for k in range(4)], phrases[:200])
+    assert len({round(f.target_loss, 6) for f in found}) <= 2  # one for each half of the texts
 
 
 def test_sample_leaves_out_the_held_out(spark):
