@@ -101,6 +101,14 @@ def test_likeness_tells_apart_a_large_vocabulary(spark):
     assert len({round(f.target_loss, 6) for f in found}) <= 2  # one for each half of the texts
 
 
+def test_likeness_counts_all_of_a_large_background(spark):
+    # Every phrase is in the background equally often, so each is as likely as the others there.
+    phrases = [f"x{i} y{i} z{i}" for i in range(60)]
+    corpus = [("first " + " ".join(phrases) + f" end{k}", False) for k in range(40)] + [(f"some other words {k}", True) for k in range(40)]
+    found = likeness(spark, corpus, phrases)
+    assert len({round(f.background_loss, 6) for f in found}) <= 2  # one for each half of the texts
+
+
 def test_sample_leaves_out_the_held_out(spark):
     docs = frame(spark, [str(i) for i in range(500)])
     labels = docs.selectExpr("doc_id", "IF(doc_id % 10 = 0, NULL, doc_id % 2) AS label")
