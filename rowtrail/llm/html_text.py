@@ -36,6 +36,12 @@ BLOCKS = [
     (ARTICLE, 90, 0.1, 30, 0.0, 6, 0.3, True), (ARTICLE, 5, 0.0, 3, 1.0, 9, 0.0, True),
     (ARTICLE, 35, 0.4, 50, 0.1, 45, 0.0, True), (ARTICLE, 4, 1.0, 60, 0.0, 70, 0.0, True),
     (ARTICLE, 200, 0.0, 0, 0.0, 0, 0.0, True), (ARTICLE, 12, 0.0, 80, 0.0, 10, 0.2, True),
+    # Short lines of an article next to links: a title after a menu, a last line before a footer.
+    (ARTICLE, 3, 0.0, 2, 1.0, 60, 0.0, True), (ARTICLE, 6, 0.0, 4, 1.0, 12, 0.0, True),
+    (ARTICLE, 2, 0.0, 1, 1.0, 3, 0.0, True), (ARTICLE, 4, 0.0, 50, 0.0, 3, 1.0, True),
+    (ARTICLE, 10, 0.0, 40, 0.0, 2, 1.0, True), (ARTICLE, 1, 0.0, 7, 0.0, 6, 1.0, True),
+    (ARTICLE, 5, 0.0, 2, 1.0, 3, 1.0, True), (ARTICLE, 14, 0.0, 3, 1.0, 1, 1.0, True),
+    (ARTICLE, 2, 0.0, 6, 1.0, 5, 1.0, True), (ARTICLE, 8, 0.0, 1, 1.0, 9, 0.8, True),
     # Lists of links inside an article.
     (ARTICLE, 3, 1.0, 4, 1.0, 3, 1.0, False), (ARTICLE, 6, 1.0, 5, 1.0, 7, 1.0, False),
     # Pages that name no regions: long blocks with few links, and short ones between them.

@@ -54,6 +54,14 @@ def test_page_text():
     assert main_texts([], trained()) == []
 
 
+def test_page_text_keeps_short_lines_next_to_links():
+    menu = "<ul><li><a href=/>Home</a><li><a href=/n>All news</a></ul>"
+    page = f"<nav>{menu}</nav><article><h1>Rain today</h1><p>{'It rains a lot. ' * 9}</p><p>Take care.</p></article><footer>{menu}</footer>"
+    assert main_texts([page], trained()) == ["Rain today\n\n" + ("It rains a lot. " * 9).strip() + "\n\nTake care."]
+    short = f"{menu}<article><h1>Rain</h1></article>{menu}"
+    assert main_texts([short, f"<article>{menu}</article>"], trained()) == ["Rain", ""]
+
+
 def test_benchmark_lookup(spark):
     item = ("A train leaves the old town at 9 km before noon and Mary pays 12 dollars for a ticket; "
             "later Mary sells the ticket for 15 dollars to her brother who waits at platform 9.")
