@@ -9,7 +9,8 @@ value throughout, so a value that maps to two is no match at that place.
 A document is taken to hold an item when, in one alignment, the matching windows span
 thirteen words, or the whole item if it is shorter. Names are recognised by a capital inside
 a sentence; each text is also looked up with its names left as they are, which finds copies
-in another case.
+in another case, and word for word, which finds copies that are mostly numbers. An item of fewer than
+eight words is found where a document has all of it word for word.
 """
 
 from __future__ import annotations
@@ -88,18 +89,24 @@ def templates(words: list[bytes], sizes: np.ndarray, table: WordTable) -> tuple[
     return owner, np.where(name, _NAME, kept), kept, value
 
 
-def windows(owner: np.ndarray, template: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and hash of each window that lies in one text and is half words at least."""
-    n = len(template) - WINDOW + 1
-    if n <= 0:
+def rolled(values: np.ndarray, n: int, base: int) -> np.ndarray:
+    """Sum of every ``n`` values in a row, each times a power of ``base``."""
+    if n == 1:
+        return values
+    half, count = n // 2, len(values) - n + 1
+    left = rolled(values, half, base)
+    right = left if n == 2 * half else rolled(values, n - half, base)
+    return left[:count] * values.dtype.type(pow(base, n - half, 1 << 64)) + right[half : half + count]
+
+
+def windows(owner: np.ndarray, template: np.ndarray, n: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
+    """Start and hash of each window of ``n`` that lies in one text and is half words at least."""
+    if len(template) < n:
         return np.empty(0, np.int64), np.empty(0, np.uint64)
-    h, filled = np.zeros(n, np.uint64), np.zeros(n, np.int8)
-    slots = (template <= _NAME).astype(np.int8)
-    for i in range(WINDOW):
-        h = h * np.uint64(0x9E3779B97F4A7C15) + template[i : i + n]
-        filled += slots[i : i + n]
-    h ^= h >> np.uint64(32)
-    at = np.flatnonzero((owner[:n] == owner[WINDOW - 1 :]) & (2 * filled <= WINDOW))
+    h = rolled(template, n, 0x9E3779B97F4A7C15)
+    filled = rolled((template <= _NAME).astype(np.int8), n, 1)
+    h = h ^ (h >> np.uint64(32))
+    at = np.flatnonzero((owner[: len(h)] == owner[n - 1 :]) & (2 * filled <= n))
     return at, h[at] * np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -107,20 +114,27 @@ class Benchmark:
     """Windows of benchmark items, to look up documents in."""
 
     def __init__(self, items: pd.DataFrame):
-        """``items`` has item_id and text; an item of fewer than eight words is never found."""
+        """``items`` has item_id and text; an item without a word is never found."""
         self.ids = items["item_id"].tolist()
         words, sizes = [], []
         for part, size in chunks(items["text"]):
             words += part
             sizes.append(size)
-        owner, *kinds, self.values = templates(words, np.concatenate([*sizes, np.empty(0, np.int64)]).astype(int), WordTable(describe))
-        self.owner, self.kinds = owner, kinds
+        owner, *kinds = templates(words, np.concatenate([*sizes, np.empty(0, np.int64)]).astype(int), WordTable(describe))
+        self.owner, self.kinds, self.values = owner, kinds, kinds[-1]
         self.length = np.bincount(owner, minlength=len(self.ids))
-        found = [windows(owner, k) for k in kinds]
+        # Which template is looked up by windows of how many words; short items are one window.
+        short = np.unique(self.length[(self.length > 0) & (self.length < WINDOW)]).tolist()
+        self.lookups = [(k, WINDOW) for k in range(len(kinds))] + [(len(kinds) - 1, n) for n in short]
+        found = []
+        for k, n in self.lookups:
+            at, h = windows(owner, kinds[k], n)
+            whole = (n == WINDOW) | (self.length[owner[at]] == n)
+            found.append((at[whole], h[whole]))
         order = [np.argsort(h, kind="stable") for _, h in found]
         self.hashes = [h[o] for (_, h), o in zip(found, order)]
         self.starts = [at[o] for (at, _), o in zip(found, order)]
-        self.maybe = [np.zeros(1 << 22, bool) for _ in kinds]
+        self.maybe = [np.zeros(1 << 22, bool) for _ in found]
         for table, hashes in zip(self.maybe, self.hashes):
             table[hashes >> np.uint64(42)] = True
 
@@ -128,26 +142,26 @@ class Benchmark:
         """Ids of the items that each text holds."""
         out: list[list] = []
         for words, sizes in chunks(texts):
-            owner, *kinds, values = templates(words, sizes, table)
+            owner, *kinds = templates(words, sizes, table)
             found: list[set] = [set() for _ in sizes]
-            for k, template in enumerate(kinds):
-                at, h = windows(owner, template)
-                near = self.maybe[k][h >> np.uint64(42)]
+            for i, (k, n) in enumerate(self.lookups):
+                at, h = windows(owner, kinds[k], n)
+                near = self.maybe[i][h >> np.uint64(42)]
                 at, h = at[near], h[near]
-                low, high = (np.searchsorted(self.hashes[k], h, side) for side in ("left", "right"))
+                low, high = (np.searchsorted(self.hashes[i], h, side) for side in ("left", "right"))
                 lines = defaultdict(list)
                 for start, a, b in zip(at[high > low], low[high > low], high[high > low]):
-                    for there in self.starts[k][a:b]:
+                    for there in self.starts[i][a:b]:
                         lines[owner[start], self.owner[there], start - there].append(there)
                 for (doc, item, shift), places in lines.items():
-                    if item not in found[doc] and self._same(template, k, values, shift, places, item):
+                    if item not in found[doc] and self._same(k, n, kinds[-1], shift, places, item):
                         found[doc].add(item)
             out += [sorted(self.ids[i] for i in f) for f in found]
         return out
 
-    def _same(self, template: np.ndarray, k: int, values: np.ndarray, shift: int, places: list[int], item: int) -> bool:
+    def _same(self, k: int, n: int, values: np.ndarray, shift: int, places: list[int], item: int) -> bool:
         """Whether matching windows of one alignment, with consistent values, span enough words."""
-        covered = np.unique(np.add.outer(np.array(places), np.arange(WINDOW)))
+        covered = np.unique(np.add.outer(np.array(places), np.arange(n)))
         slots = covered[self.kinds[k][covered] <= _NAME]
         filled: dict[int, set[int]] = defaultdict(set)
         for there in slots:

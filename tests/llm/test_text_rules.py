@@ -9,9 +9,10 @@ from collections import Counter
 import pandas as pd
 
 import corpus_pipeline
-from rowtrail.llm.decontamination import leaked_items
+from rowtrail.llm.decontamination import Benchmark, describe, leaked_items
 from rowtrail.llm.html_text import main_texts, trained
 from rowtrail.llm.target_ratio import apply_rules
+from rowtrail.llm.words import WordTable
 
 
 def counted(text):
@@ -62,6 +63,18 @@ def test_page_text_keeps_short_lines_next_to_links():
     assert main_texts([short, f"<article>{menu}</article>"], trained()) == ["Rain", ""]
 
 
+def holds(item, *texts):
+    index = Benchmark(pd.DataFrame({"item_id": ["a"], "text": [item]}))
+    return [bool(f) for f in index.items_in(list(texts), WordTable(describe))]
+
+
+def test_benchmark_copies_of_numbers_and_short_items():
+    item = "Find the next number: 2, 4, 8, 16, 32, 64, 128"
+    assert holds(item, item, f"Now: {item} and so on", item.replace("16", "17")) == [True, True, False]
+    assert holds("What is 7 times 8?", "He asked: what is 7 times 8? Nobody knew.", "What is 7 times 9?", "What is 7") == [True, False, False]
+    assert holds("...", "...", "a") == [False, False]
+
+
 def test_benchmark_lookup(spark):
     item = ("A train leaves the old town at 9 km before noon and Mary pays 12 dollars for a ticket; "
             "later Mary sells the ticket for 15 dollars to her brother who waits at platform 9.")
