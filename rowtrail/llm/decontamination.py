@@ -7,9 +7,10 @@ compared: in a re-parameterised question each value of the original is replaced
 value throughout, so a value that maps to two is no match at that place.
 
 A document is taken to hold an item when, in one alignment, the matching windows span
-thirteen words, or the whole item if it is shorter. Names are recognised by a capital inside
-a sentence; each text is also looked up with its names left as they are, which finds copies
-in another case, and word for word, which finds copies that are mostly numbers. An item of fewer than
+thirteen words, or the whole item if it is shorter. Names are recognised by a capital. At the
+start of a sentence that may be any word, so each text is looked up with and without such
+names. It is also looked up with its names left as they are, which finds copies in another
+case, and word for word, which finds copies that are mostly numbers. An item of fewer than
 eight words is found where a document has all of it word for word.
 """
 
@@ -73,8 +74,8 @@ def describe(words: list[bytes]) -> np.ndarray:
 def templates(words: list[bytes], sizes: np.ndarray, table: WordTable) -> tuple[np.ndarray, ...]:
     """Templates of several texts in a row.
 
-    Returns the index of each template word's text, its hash with names replaced and with
-    names kept, and the hash of the word itself.
+    Returns the index of each template word's text, its hash with names replaced, with names
+    at the start of sentences replaced too, and with names kept, and the hash of the word itself.
     """
     both = table.rows(words) if words else np.empty((0, 2), np.uint64)
     owner = np.repeat(np.arange(len(sizes)), sizes)
@@ -84,9 +85,10 @@ def templates(words: list[bytes], sizes: np.ndarray, table: WordTable) -> tuple[
     last = np.roll(kind, 1)
     number = (kind & _IS_NUMBER) > 0
     unit = ((kind & _IS_UNIT) > 0) & ((last & _IS_NUMBER) > 0) & ~first
-    name = ((kind & _CAPITAL) > 0) & ~first & ((last & _ENDS) == 0)
+    capital = (kind & _CAPITAL) > 0
+    name = capital & ~first & ((last & _ENDS) == 0)
     kept = np.where(number, _NUMBER, np.where(unit, _UNIT, value))
-    return owner, np.where(name, _NAME, kept), kept, value
+    return owner, np.where(name, _NAME, kept), np.where(capital, _NAME, kept), kept, value
 
 
 def rolled(values: np.ndarray, n: int, base: int) -> np.ndarray:

@@ -68,6 +68,13 @@ def holds(item, *texts):
     return [bool(f) for f in index.items_in(list(texts), WordTable(describe))]
 
 
+def test_benchmark_names_at_the_start_of_sentences():
+    item = "Tom has 5 red marbles. Ann has 7 blue marbles. Tom gives 2 to Ann. How many has Tom now?"
+    again = "Eve has 8 red marbles. Bob has 9 blue marbles. Eve gives 3 to Bob. How many has Eve now?"
+    assert holds(item, item, again, "So far. " + again, again.replace("marbles", "cups")) == [True, True, True, False]
+    assert holds("Tom sold 5 red apples at the market today.", "Eve sold 7 red apples at the market today.") == [True]
+
+
 def test_benchmark_copies_of_numbers_and_short_items():
     item = "Find the next number: 2, 4, 8, 16, 32, 64, 128"
     assert holds(item, item, f"Now: {item} and so on", item.replace("16", "17")) == [True, True, False]
