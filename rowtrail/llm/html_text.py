@@ -53,7 +53,7 @@ BLOCKS = [
     (OPEN, 14, 0.8, 3, 1.0, 12, 0.9, False), (OPEN, 5, 0.0, 2, 1.0, 3, 1.0, False),
     (OPEN, 30, 0.7, 40, 0.0, 25, 0.8, False), (OPEN, 4, 0.0, 3, 1.0, 0, 0.0, False),
     (OPEN, 8, 0.0, 5, 1.0, 6, 0.5, False), (OPEN, 2, 1.0, 50, 0.0, 3, 1.0, False),
-]
+]
 
 #: Elements whose content is no text of the page.
 _HIDDEN = set("script style noscript template title textarea select svg math iframe object canvas audio video".split())

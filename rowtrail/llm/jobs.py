@@ -15,6 +15,7 @@ from rowtrail.llm import (
     samples,
     simhash,
     target_ratio,
+    token_alignment,
     toxicity,
     warc,
 )
@@ -107,3 +108,19 @@ def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = read_table(spark, base_dir, "documents")
     found = decontamination.leaked_items(read_table(spark, base_dir, "benchmark"), "text")
     return docs.select("doc_id", F.explode(found).alias("item_id")).withColumn("item_id", F.col("item_id").cast("long"))
+
+
+def tokenizer_agreement(spark: SparkSession, base_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How two public vocabularies cut every document, and how usual its pairs of tokens are.
+
+    ``tokenizers`` is the folder of the vocabulary files, by default that of TOKENIZER_DIR.
+    A document without tokens has zeros and an empty ``groups_sha256``.
+    """
+    known = token_alignment.vocabularies(tokenizers)
+    tokens = token_alignment.tokenize(read_table(spark, base_dir, "documents"), known)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    aligned = token_alignment.align(tokens, known).select("row", "doc_id", "n_a", "n_b", "n_groups", "n_links", digest)
+    counts = token_alignment.pair_counts(tokens, known)
+    return aligned.join(token_alignment.link_support(tokens, counts, known), "row").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )

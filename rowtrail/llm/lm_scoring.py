@@ -55,7 +55,7 @@ def _uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             word, owner = word[order], owner[order]
             starts = np.flatnonzero(np.diff(word, prepend=~word[0]) != 0)
             uses = {"before": before[order], "doc_id": ids[owner], "half": half[owner], "corpus": corpus[owner],
-                    "last": np.roll(first, -1)[order]}
+                    "last": np.roll(first, -1)[order]}
             seen = pa.StructArray.from_arrays([pa.array(v) for v in uses.values()], names=list(uses))
             edges = pa.array(np.append(starts, len(word)).astype(np.int32))
             yield pa.RecordBatch.from_arrays([pa.array(word[starts]), pa.ListArray.from_arrays(edges, seen)], names=["word", "uses"])
@@ -134,4 +134,4 @@ def likeness(docs: DataFrame) -> DataFrame:
     return whole.select(
         "doc_id", F.col("n").alias("n_tokens"), mean["target"].alias("target_loss"),
         mean["background"].alias("background_loss"), (mean["background"] - mean["target"]).alias("score"),
-    )
+    )

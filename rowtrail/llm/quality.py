@@ -100,7 +100,7 @@ def train(sample: pd.DataFrame, steps: int = 150, rate: float = 0.05, hold: floa
         slope = np.concatenate([
             np.bincount(bucket, share * by_place[owner], BUCKETS), [by_place @ repeats], [by_cut.sum()],
             gaps * np.cumsum(by_cut[::-1])[::-1][1:],
-        ])
+        ])
         slope[: BUCKETS + 1] += hold * now[: BUCKETS + 1]
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         now = now - rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)

@@ -52,7 +52,7 @@ def _header(date: str) -> Column:
         ).otherwise(""),
         F.lit("\r\nContent-Type: application/http;msgtype=response\r\nContent-Length: "),
         (F.octet_length(http) + body).cast("string"), F.lit("\r\n\r\n"), http,
-    )
+    )
 
 
 def write_archive(pages: DataFrame, folder: str, least_revisit: int = LEAST_REVISIT, date: str = UNKNOWN_DATE) -> None:
@@ -76,7 +76,7 @@ def write_archive(pages: DataFrame, folder: str, least_revisit: int = LEAST_REVI
         "page_id", "url", "digest", "payload_bytes",
         F.when(again, "revisit").otherwise("response").alias("record_type"),
         F.when(again, F.col("first_page")).alias("refers_to"),
-    )
+    )
     records.withColumn("header", _header(date)).drop("url").write.mode("error").option(
         "compression", "zstd"
     ).parquet(f"{folder}/records")
@@ -103,4 +103,4 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     return records.join(stored, "digest").select(
         "page_id", "record_type", "refers_to", "payload", "payload_bytes", "payload_digest",
         F.concat(F.encode("header", "UTF-8"), body, F.lit(b"\r\n\r\n")).alias("warc"),
-    )
+    )
