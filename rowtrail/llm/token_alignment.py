@@ -23,6 +23,7 @@ import sentencepiece
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from rowtrail.workspace import new_folder
 
@@ -31,6 +32,9 @@ COMMON = 1 << 19
 #: Tokens of either vocabulary that are aligned at once (one text may have more).
 BLOCK_TOKENS = 400_000
 
+#: Texts up to this many characters go through the faster encoder, which fails on endless white space.
+FAST_CHARS = 200_000
+
 #: How byte-level vocabularies split a text before they merge bytes.
 BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -42,7 +46,8 @@ class Vocabularies:
 
     def __init__(self, byte_level_json: str, pieces_model: str):
         with open(byte_level_json, encoding="utf-8") as file:
-            described = json.load(file)
+            self.byte_level = file.read()
+        described = json.loads(self.byte_level)
         if described["model"]["type"] != "BPE" or (described["pre_tokenizer"] or {}).get("type") != "ByteLevel":
             raise ValueError(f"{byte_level_json} is not a byte-level BPE tokenizer")
         # Each byte is written as one character: itself where printable, else from U+0100 on.
@@ -65,9 +70,16 @@ class Vocabularies:
 
     def encoders(self) -> tuple[Callable[[str], list[int]], Callable[[str], list[int]]]:
         """Functions that encode one text by A and by B, special tokens as plain text."""
-        a = tiktoken.Encoding("byte level", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=self.ranks, special_tokens={})
-        b = sentencepiece.SentencePieceProcessor(model_proto=self.pieces)
-        return lambda text: a.encode_ordinary(" " + text), b.encode
+        fast = tiktoken.Encoding("byte level", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=self.ranks, special_tokens={})
+        steady = Tokenizer.from_str(self.byte_level)
+        steady.encode_special_tokens = True
+
+        def encode_a(text: str) -> list[int]:
+            if len(text) <= FAST_CHARS:
+                return fast.encode_ordinary(" " + text)
+            return steady.encode(" " + text, add_special_tokens=False).ids
+
+        return encode_a, sentencepiece.SentencePieceProcessor(model_proto=self.pieces).encode
 
 
 def vocabularies(folder: str | None = None) -> Vocabularies:

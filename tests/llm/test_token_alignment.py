@@ -87,3 +87,12 @@ def test_repeated_and_missing_ids_and_an_empty_table(spark):
     none = token_alignment.tokenize(docs.limit(0), known)
     assert token_alignment.align(none, known).count() == 0
     assert token_alignment.link_support(none, token_alignment.pair_counts(none, known), known).count() == 0
+
+
+def test_both_encoders_of_long_and_short_texts_agree():
+    encode_a, _ = token_alignment.vocabularies().encoders()
+    part = "It's 12,5 % of   Éàü 漢字. <|endoftext|>\n" * 10
+    text = part * (token_alignment.FAST_CHARS // len(part))
+    slow = encode_a(text + part)
+    assert slow[: len(encode_a(text)) - 1] == encode_a(text)[:-1] and len(text + part) > token_alignment.FAST_CHARS
+    assert len(encode_a(" " * 2_000_000)) > 1
