@@ -30,7 +30,9 @@ from rowtrail.workspace import new_folder
 #: Most id pairs whose counts are sent to every task.
 COMMON = 1 << 19
 #: Tokens of either vocabulary that are aligned at once (one text may have more).
-BLOCK_TOKENS = 400_000
+BLOCK_TOKENS = 200_000
+#: Texts that are encoded at once.
+BLOCK_TEXTS = 500
 
 #: Texts up to this many characters go through the faster encoder, which fails on endless white space.
 FAST_CHARS = 200_000
@@ -100,17 +102,18 @@ def tokenize(docs: DataFrame, vocabulary: Vocabularies) -> DataFrame:
         known = sent.value
         encode_a, encode_b = known.encoders()
         for batch in batches:
-            a, b = [], []
-            for text in batch.column("text").to_pylist():
-                one, two = (encode_a(text), encode_b(text)) if text else ([], [])
-                whole = (" " + text).encode() if text else b""
-                same = all(
-                    b"".join(map(tokens.__getitem__, ids)) == whole for tokens, ids in ((known.a_bytes, one), (known.b_bytes, two))
-                )
-                a.append(np.array(one if same else [], np.int32))
-                b.append(np.array(two if same else [], np.int32))
-            ids = [pa.array(side, pa.list_(pa.int32())) for side in (a, b)]
-            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("doc_id"), *ids], names=["row", "doc_id", "a", "b"])
+            for start in range(0, batch.num_rows, BLOCK_TEXTS):
+                rows = batch.slice(start, BLOCK_TEXTS)
+                a, b = [], []
+                for text in rows.column("text").to_pylist():
+                    one, two = (encode_a(text), encode_b(text)) if text else ([], [])
+                    whole = (" " + text).encode() if text else b""
+                    spelled = [b"".join(map(t.__getitem__, ids)) for t, ids in ((known.a_bytes, one), (known.b_bytes, two))]
+                    same = spelled == [whole, whole]
+                    a.append(np.array(one if same else [], np.int32))
+                    b.append(np.array(two if same else [], np.int32))
+                ids = [pa.array(side, pa.list_(pa.int32())) for side in (a, b)]
+                yield pa.RecordBatch.from_arrays([rows.column("row"), rows.column("doc_id"), *ids], names=["row", "doc_id", "a", "b"])
 
     folder = new_folder(docs.sparkSession, "tokens")
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
