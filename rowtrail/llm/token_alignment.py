@@ -16,9 +16,11 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +42,15 @@ FAST_CHARS = 200_000
 #: How byte-level vocabularies split a text before they merge bytes.
 BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-TOKENS = "row long, doc_id long, a array<int>, b array<int>"
+#: A token table. Ids are packed as little-endian numbers of 2 bytes, or 4 if a vocabulary needs them.
+TOKENS = "row long, doc_id long, a binary, b binary"
+
+
+class Side(NamedTuple):
+    """How one vocabulary's ids are packed, and the bytes that each stands for."""
+
+    packed: np.dtype
+    size: np.ndarray
 
 
 class Vocabularies:
@@ -70,6 +80,13 @@ class Vocabularies:
             for i in range(b.get_piece_size())
         ]
 
+    def layout(self) -> tuple[Side, Side]:
+        """What is needed to read packed ids of A and of B."""
+        return tuple(
+            Side(np.dtype("<u2" if len(tokens) <= 1 << 16 else "<u4"), np.fromiter(map(len, tokens), np.int64))
+            for tokens in (self.a_bytes, self.b_bytes)
+        )
+
     def encoders(self) -> tuple[Callable[[str], list[int]], Callable[[str], list[int]]]:
         """Functions that encode one text by A and by B, special tokens as plain text."""
         fast = tiktoken.Encoding("byte level", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=self.ranks, special_tokens={})
@@ -101,6 +118,7 @@ def tokenize(docs: DataFrame, vocabulary: Vocabularies) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = sent.value
         encode_a, encode_b = known.encoders()
+        pack_a, pack_b = (side.packed for side in known.layout())
         for batch in batches:
             for start in range(0, batch.num_rows, BLOCK_TEXTS):
                 rows = batch.slice(start, BLOCK_TEXTS)
@@ -110,9 +128,9 @@ def tokenize(docs: DataFrame, vocabulary: Vocabularies) -> DataFrame:
                     whole = (" " + text).encode() if text else b""
                     spelled = [b"".join(map(t.__getitem__, ids)) for t, ids in ((known.a_bytes, one), (known.b_bytes, two))]
                     same = spelled == [whole, whole]
-                    a.append(np.array(one if same else [], np.int32))
-                    b.append(np.array(two if same else [], np.int32))
-                ids = [pa.array(side, pa.list_(pa.int32())) for side in (a, b)]
+                    a.append(np.array(one if same else [], pack_a).tobytes())
+                    b.append(np.array(two if same else [], pack_b).tobytes())
+                ids = [pa.array(side, pa.binary()) for side in (a, b)]
                 yield pa.RecordBatch.from_arrays([rows.column("row"), rows.column("doc_id"), *ids], names=["row", "doc_id", "a", "b"])
 
     folder = new_folder(docs.sparkSession, "tokens")
@@ -124,10 +142,16 @@ def tokenize(docs: DataFrame, vocabulary: Vocabularies) -> DataFrame:
 class Block:
     """Tokens of several texts, laid end to end, and how they lie."""
 
-    def __init__(self, a: pa.ListArray, b: pa.ListArray, a_size: np.ndarray, b_size: np.ndarray):
-        (self.a, self.n_a), (self.b, self.n_b) = ((s.flatten().to_numpy(), s.value_lengths().to_numpy()) for s in (a, b))
-        self.a_end, self.b_end = np.cumsum(a_size[self.a]), np.cumsum(b_size[self.b])
-        self.a_start, self.b_start = self.a_end - a_size[self.a], self.b_end - b_size[self.b]
+    def __init__(self, rows: pa.RecordBatch, a: Side, b: Side):
+        self.a, self.n_a, self.a_start, self.a_end = self._lay(rows.column("a"), a)
+        self.b, self.n_b, self.b_start, self.b_end = self._lay(rows.column("b"), b)
+
+    def _lay(self, column: pa.BinaryArray, side: Side) -> tuple[np.ndarray, ...]:
+        texts = column.to_pylist()
+        ids = np.frombuffer(b"".join(texts), side.packed)
+        size = side.size[ids]
+        end = np.cumsum(size)
+        return ids, np.fromiter(map(len, texts), np.int64) // side.packed.itemsize, end - size, end
 
     def owner(self, sizes: np.ndarray) -> np.ndarray:
         return np.repeat(np.arange(len(sizes)), sizes)
@@ -153,21 +177,18 @@ class Block:
     def pairs(self) -> tuple[np.ndarray, np.ndarray]:
         """Both ids of each link as one number, and the text it is in."""
         a, b = self.links()
-        return self.a[a].astype(np.int64) << 32 | self.b[b], self.owner(self.n_a)[a]
+        return self.a[a].astype(np.int64) << 32 | self.b[b].astype(np.int64), self.owner(self.n_a)[a]
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], sizes: tuple[np.ndarray, np.ndarray]) -> Iterator[tuple[pa.RecordBatch, Block]]:
+def _blocks(batches: Iterator[pa.RecordBatch], a: Side, b: Side) -> Iterator[tuple[pa.RecordBatch, Block]]:
     """Rows of a token table in blocks of bounded size."""
     for batch in batches:
-        passed = np.cumsum(batch.column("a").value_lengths().to_numpy().astype(np.int64)) // BLOCK_TOKENS
+        length = pc.binary_length(batch.column("a")).to_numpy(zero_copy_only=False).astype(np.int64)
+        passed = np.cumsum(length) // (BLOCK_TOKENS * a.packed.itemsize)
         edges = [0, *(np.flatnonzero(np.diff(passed)) + 1), batch.num_rows]
         for start, end in zip(edges, edges[1:]):
             part = batch.slice(start, end - start)
-            yield part, Block(part.column("a"), part.column("b"), *sizes)
-
-
-def _sizes(vocabulary: Vocabularies) -> tuple[np.ndarray, np.ndarray]:
-    return tuple(np.fromiter(map(len, tokens), np.int64) for tokens in (vocabulary.a_bytes, vocabulary.b_bytes))
+            yield part, Block(part, a, b)
 
 
 def align(tokens: DataFrame, vocabulary: Vocabularies) -> DataFrame:
@@ -176,12 +197,12 @@ def align(tokens: DataFrame, vocabulary: Vocabularies) -> DataFrame:
     Returns row, doc_id, n_a, n_b, n_groups, n_links and groups: the ids of each group as
     ``a1,a2|b1``, with ``;`` between the groups. A text without tokens has zeros and ''.
     """
-    sizes = _sizes(vocabulary)
+    sides = vocabulary.layout()
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = [str(i) for i in range(max(map(len, sizes)))]
+        names = [str(i) for i in range(max(len(side.size) for side in sides))]
         inside, after_a, after_b = (np.array([n + mark for n in names], object) for mark in ",|;")
-        for rows, block in _blocks(batches, sizes):
+        for rows, block in _blocks(batches, *sides):
             group_a, group_b = block.groups()
             texts = []
             for ids, group, last in ((block.a, group_a, after_a), (block.b, group_b, after_b)):
@@ -208,10 +229,10 @@ def pair_counts(tokens: DataFrame, vocabulary: Vocabularies) -> DataFrame:
 
     ``pair`` is the A id times 2^32 plus the B id.
     """
-    sizes = _sizes(vocabulary)
+    sides = vocabulary.layout()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, block in _blocks(batches, sizes):
+        for _, block in _blocks(batches, *sides):
             found = np.unique(block.pairs()[0], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], names=["pair", "n"])
 
@@ -235,11 +256,11 @@ def link_support(tokens: DataFrame, counts: DataFrame, vocabulary: Vocabularies,
     is_common = F.col("n") * common >= total
     frequent = counts.where(is_common).toArrow().sort_by("pair")
     sent = spark.sparkContext.broadcast(tuple(frequent.column(c).to_numpy() for c in ("pair", "n", "best")))
-    sizes = _sizes(vocabulary)
+    sides = vocabulary.layout()
 
     def support(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, n, best = sent.value
-        for rows, block in _blocks(batches, sizes):
+        for rows, block in _blocks(batches, *sides):
             row = rows.column("row").to_numpy()
             pair, owner = block.pairs()
             place = np.searchsorted(known, pair)
