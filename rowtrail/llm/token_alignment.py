@@ -167,10 +167,14 @@ class Block:
         group[order] = np.cumsum(begins) - 1
         return group[: len(self.a)], group[len(self.a) :]
 
+    def met(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each A token, the first B token it overlaps and how many it does."""
+        first = np.searchsorted(self.b_end, self.a_start, "right")
+        return first, np.searchsorted(self.b_start, self.a_end, "left") - first
+
     def links(self) -> tuple[np.ndarray, np.ndarray]:
         """Places of the A and the B token of each overlap. It lies inside one group, as each end of a group ends both."""
-        first = np.searchsorted(self.b_end, self.a_start, "right")
-        many = np.searchsorted(self.b_start, self.a_end, "left") - first
+        first, many = self.met()
         a = np.repeat(np.arange(len(many)), many)
         return a, np.arange(len(a)) + np.repeat(first - np.cumsum(many) + many, many)
 
@@ -213,7 +217,7 @@ def align(tokens: DataFrame, vocabulary: Vocabularies) -> DataFrame:
             ends = np.cumsum(block.n_a + block.n_b)
             groups = ["".join(written[end - n : end])[:-1] for end, n in zip(ends, block.n_a + block.n_b)]
             count = len(rows)
-            links = np.bincount(block.pairs()[1], minlength=count)
+            links = np.bincount(block.owner(block.n_a), block.met()[1], count).astype(np.int64)
             owner = block.owner(block.n_a)[np.diff(group_a, prepend=-1) != 0]
             counts = [block.n_a, block.n_b, np.bincount(owner, minlength=count), links]
             columns = [rows.column("row"), rows.column("doc_id"), *[pa.array(c, pa.int64()) for c in counts], pa.array(groups, pa.string())]
