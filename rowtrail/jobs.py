@@ -23,7 +23,7 @@ from rowtrail.operators import audits, cells, costs, diff, history, reports, tra
 from rowtrail.plans import desk, fanout, neutrality, orders, replay
 from rowtrail.plans.pipeline import Pipeline, RunResult, capture_frame, run_pipeline
 from rowtrail.sources import store as capture_store
-from rowtrail.sources.tables import SOURCE_TABLES, read_captures, read_table
+from rowtrail.sources.tables import SOURCE_TABLES, read_captures, read_table, table_path
 from rowtrail.streaming import fanout_monitor, ingest
 from rowtrail.workspace import new_folder
 
@@ -411,6 +411,7 @@ def _run(
     bundle_version: str,
     cap: int | None,
     capture: bool = True,
+    strict: bool = False,
 ) -> RunResult:
     folder = new_folder(spark, pipeline.dag_id)
     return run_pipeline(
@@ -422,6 +423,7 @@ def _run(
         bundle_version=bundle_version,
         store=f"{folder}/captures" if capture else None,
         cap=cap,
+        strict_capture=strict,
     )
 
 
@@ -463,6 +465,15 @@ def desk_sla_stepwise_capture_cells(spark: SparkSession, base_dir: str, cap: int
     return _run_cells(_run(spark, base_dir, desk.DESK_SLA_STEPWISE, ALL, "current", cap))
 
 
+def desk_branching_trace(spark: SparkSession, base_dir: str, scope: str = ALL) -> DataFrame:
+    """What each step of the branching desk job did to every ticket, beside the step's own input."""
+    result = _run(spark, base_dir, desk.DESK_BRANCHING, scope, "current", None, strict=True)
+    shapes = trace.branch_shapes(result.cells(), capture_store.read_inputs(spark, result.store))
+    return shapes.select(
+        "record_key", "task_id", "rows_in", "rows_out", "fields_added", "fields_dropped", "fans_out"
+    )
+
+
 def order_pricing_version_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     """Both pricing versions over all orders, captured apart; orders that differ."""
     folder = new_folder(spark, "pricing-versions")
@@ -506,12 +517,14 @@ def replay_scoped(
     dag_id: str = "order_pricing",
     scope: str = ALL,
     bundle_version: str = "current",
+    record_key: str | None = None,
 ) -> DataFrame:
     """Replay one job on a scope in scratch; returns the appended log row."""
     folder = new_folder(spark, "replay")
     return replay.replay(
         spark, _tables(spark, base_dir), dag_id, scope, bundle_version,
         scratch=f"{folder}/scratch", store=f"{folder}/captures", log_path=f"{folder}/replays",
+        record_key=record_key,
     )
 
 
@@ -581,7 +594,7 @@ def scope_preview(spark: SparkSession, base_dir: str) -> DataFrame:
 def capture_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the capture table's files into a fresh store; return the cleaned store."""
     folder = new_folder(spark, "ingest")
-    stream = ingest.read_cell_stream(spark, base_dir, glob="captures.parquet")
+    stream = ingest.read_cell_stream(spark, table_path(base_dir, "captures"))
     for q in ingest.start_ingest(stream, f"{folder}/store", f"{folder}/quarantine", f"{folder}/checkpoints"):
         q.awaitTermination()
     return ingest.ingested_store(spark, f"{folder}/store")
@@ -590,7 +603,7 @@ def capture_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 def fanout_monitor_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the capture table's files through the fan-out monitor; return its counts."""
     folder = new_folder(spark, "fanout-monitor")
-    stream = ingest.read_cell_stream(spark, base_dir, glob="captures.parquet")
+    stream = ingest.read_cell_stream(spark, table_path(base_dir, "captures"))
     fanout_monitor.start_monitor(stream, f"{folder}/state", f"{folder}/checkpoint").awaitTermination()
     return fanout_monitor.current_counts(spark, f"{folder}/state")
 

@@ -133,7 +133,8 @@ def flatten_cells(
     limit = HOT_GROUP_ROWS if hot_group_rows is None else hot_group_rows
     keyed = df.withColumn("_k", F.col(f"`{key}`") if key is not None else F.lit(None))
     text_names = {n: f"_v{i}" for i, n in enumerate(names)}
-    order = [F.col(f"_v{i}").asc_nulls_first() for i, n in enumerate(names) if n != key]
+    others = [i for i, n in enumerate(names) if n != key] or [0]
+    order = [F.col(f"_v{i}").asc_nulls_first() for i in others]
     largest, rows = group_stats([keyed], "_k")[0] if stats is None else stats
     small = largest <= limit
     if small:

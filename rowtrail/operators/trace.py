@@ -202,6 +202,42 @@ def record_tasks(
     return rt.drop("_out_rows", "_in_rows", "_in_fields", "_prev_out", "_prev_fields")
 
 
+def branch_shapes(captures: DataFrame, inputs: DataFrame) -> DataFrame:
+    """What each step of branching runs did to each record, beside the step's real input.
+
+    ``inputs`` (dag_id, run_id, task_id, place, input) says what every step read; runs that are
+    not in it are left out. A step's input rows are the out rows of its first input, whenever
+    that ran. A step that first reads the source, or nothing, has null ``rows_in``, adds and drops
+    no field and does not fan out. One row for each record and step where the record has rows
+    in the output or the first input.
+    """
+    task = [*RUN, "task_id"]
+    first = inputs.where("place = 0 AND input IS NOT NULL").select(*task, "input")
+    sides = side_shapes(keyed_cells(captures).where("direction = 'out'"))
+    sides = sides.join(inputs.select(*RUN).distinct(), RUN, "left_semi")
+    given = sides.select(
+        *RECORD, F.col("task_id").alias("input"), F.col("n_rows").alias("_given"), F.col("fields").alias("_given_fields")
+    ).join(first, [*RUN, "input"])
+    own = sides.drop("direction").join(first.select(*task, F.lit(True).alias("_reads")), task, "left")
+    # A record that the step added has no input row, yet the step has an input.
+    reads = F.col("_given").isNotNull() | F.col("_reads").isNotNull()
+    both = own.join(given.drop("input"), RECORD_TASK, "full").select(
+        *RECORD_TASK,
+        F.when(reads, F.coalesce("_given", F.lit(0))).cast("long").alias("rows_in"),
+        F.coalesce("n_rows", F.lit(0)).cast("long").alias("rows_out"),
+        F.coalesce("fields", _empty()).alias("_out"),
+        F.coalesce("_given_fields", _empty()).alias("_in"),
+    )
+
+    def only(a: str, b: str) -> Column:
+        return F.when(F.col("rows_in").isNotNull(), F.array_sort(F.array_except(a, b))).otherwise(_empty())
+
+    return both.select(
+        *RECORD_TASK, "rows_in", "rows_out", only("_out", "_in").alias("fields_added"), only("_in", "_out").alias("fields_dropped"),
+        F.coalesce(F.col("rows_out") > F.col("rows_in"), F.lit(False)).alias("fans_out"),
+    )
+
+
 # --- per record task ----------------------------------------------------------
 
 

@@ -1,9 +1,10 @@
 """Pipelines of DataFrame steps, run with per-step tables and capture.
 
 A :class:`Pipeline` is an ordered list of :class:`Step` s. The first step reads the
-scoped source; every later step reads the previous step's output. A step is a pure
-function ``(input, tables) -> DataFrame``: it never writes. The runner owns every
-write, so where data lands is decided in one place:
+scoped source; every later step reads the previous step's output, unless it names its
+inputs: any earlier steps, the scoped source (:data:`SOURCE`), or none at all. So steps may
+branch and join again. A step is a pure function ``(*inputs, tables) -> DataFrame``: it
+never writes. The runner owns every write, so where data lands is decided in one place:
 
 1. The scope predicate is resolved against the source before anything runs; a
    malformed scope raises and nothing is written. The filter sits directly on the
@@ -12,8 +13,8 @@ write, so where data lands is decided in one place:
    overwritten on rerun) and read back. Later steps and the capture read that
    table, which cuts the lineage: no step is computed twice.
 3. With a capture store, each step's output is flattened to cells once and written
-   as the step's ``out`` slice and, in the same job, as the next step's ``in``
-   slice (the same rows). Each slice gets its own ``capture_id`` and replaces any
+   as the step's ``out`` slice and, in the same job, as the ``in`` slice of every step
+   that has it as its first input (the same rows). Each slice gets its own ``capture_id`` and replaces any
    earlier slice of the same run and step.
 4. With a cap of ``n`` records, the capture keeps the ``n`` smallest non-null keys
    of the first step's output, the same set for every step (a broadcast semi-join
@@ -33,26 +34,34 @@ from pyspark.sql import functions as F
 
 from rowtrail.functions.scope import ALL, apply_scope
 from rowtrail.operators.cells import flatten_cells, group_stats, label_cells
-from rowtrail.sources.store import clear_slice, read_store, write_cells
+from rowtrail.sources.store import clear_slice, read_store, write_cells, write_inputs
 
 Tables = Mapping[str, DataFrame]
-StepFn = Callable[[DataFrame, Tables], DataFrame]
+StepFn = Callable[..., DataFrame]
 
 LOG = logging.getLogger(__name__)
 
+#: Stands for the scoped source among the inputs of a step.
+SOURCE = "<source>"
+
 
 @dataclass(frozen=True)
 class Step:
-    """One step: its task id, its function, and whether a replay may run it."""
+    """One step: its task id, its function, whether a replay may run it, and what it reads.
+
+    A step is run by replays only if it is marked as safe. ``inputs`` names earlier steps or
+    :data:`SOURCE`; by default a step reads the one before it.
+    """
 
     task_id: str
     fn: StepFn
-    replay_safe: bool = True
+    replay_safe: bool = False
+    inputs: tuple[str, ...] | None = None
 
 
 @dataclass(frozen=True)
 class Pipeline:
-    """An ordered, linear list of steps over one scoped source table."""
+    """An ordered list of steps over one scoped source table."""
 
     dag_id: str
     key: str
@@ -60,6 +69,18 @@ class Pipeline:
     steps: tuple[Step, ...]
     reads: tuple[str, ...] = field(default=())
 
+    def inputs(self) -> dict[str, tuple[str, ...]]:
+        """What each step reads, in the order of the steps."""
+        found: dict[str, tuple[str, ...]] = {}
+        before = SOURCE
+        for step in self.steps:
+            found[step.task_id] = (before,) if step.inputs is None else step.inputs
+            unknown = set(found[step.task_id]) - {SOURCE, *found} | set(found[step.task_id]) & {step.task_id}
+            if unknown:
+                raise ValueError(f"step {step.task_id} reads {sorted(unknown)}, which no earlier step writes")
+            before = step.task_id
+        return found
+
     def unsafe_steps(self) -> list[str]:
         return [s.task_id for s in self.steps if not s.replay_safe]
 
@@ -129,14 +150,14 @@ def run_pipeline(
     """
     run_id = run_id or f"manual__{uuid.uuid4().hex[:12]}"
     cap = _checked_cap(cap)
+    inputs = pipeline.inputs()
     source = apply_scope(tables[pipeline.source], scope)
     result = RunResult(spark, pipeline, run_id, bundle_version, out_dir, store)
-    current = source
     for step in pipeline.steps:
-        out = step.fn(current, tables)
+        read = [source if name == SOURCE else result.output(name) for name in inputs[step.task_id]]
+        out = step.fn(*read, tables)
         out.write.mode("overwrite").parquet(f"{out_dir}/{step.task_id}")
         result.schemas[step.task_id] = out.schema
-        current = result.output(step.task_id)
     if store is not None:
         try:
             capture_run(result, cap)
@@ -192,30 +213,35 @@ def capped_keys(first: DataFrame, key: str, cap: int) -> DataFrame:
 def capture_run(result: RunResult, cap: int | None) -> None:
     """Write the in and out cells of every step of a finished run into its store.
 
-    A step's output is flattened once; each cell is emitted twice, as the step's
-    ``out`` side and as the next step's ``in`` side (each with its own capture id
+    A step's output is flattened once; each cell is emitted as the step's ``out`` side
+    and as the ``in`` side of the steps that read it first (each with its own capture id
     and time), so the store is never read back to relabel it. The largest key
     group of every step is measured in one job, and the cells of all steps are
     written by one job.
     """
     spark, p = result.spark, result.pipeline
     outputs = [result.output(step.task_id) for step in p.steps]
+    keys = [p.key if p.key in out.columns else None for out in outputs]
     if cap:
-        keys = capped_keys(outputs[0], p.key, cap)
-        if cap <= IN_LIST_KEYS:
-            values = [r[0] for r in keys.collect()]
-            outputs = [out.where(F.col(p.key).isin(values)) for out in outputs]
-        else:
-            outputs = [out.join(keys, p.key, "left_semi") for out in outputs]
-    stats = group_stats(outputs, p.key)
+        kept = capped_keys(outputs[0], p.key, cap)
+        values = [r[0] for r in kept.collect()] if cap <= IN_LIST_KEYS else None
+        for i, (out, key) in enumerate(zip(outputs, keys)):
+            if key is None:
+                outputs[i] = out.where(F.lit(False))
+            elif values is not None:
+                outputs[i] = out.where(F.col(key).isin(values))
+            else:
+                outputs[i] = out.join(kept, key, "left_semi")
+    # A table without the key is one record with a null key.
+    stats = group_stats([out.select(F.col(key) if key else F.lit(None).alias(p.key)) for out, key in zip(outputs, keys)], p.key)
+    first_input = {task: read[0] for task, read in p.inputs().items() if read}
     batches = []
     written: list[str] = []
-    tick = 0
-    for i, (step, out) in enumerate(zip(p.steps, outputs)):
-        sides = [(step.task_id, "out", str(uuid.uuid4()), _now_text(tick))]
-        if i + 1 < len(p.steps):
-            sides.append((p.steps[i + 1].task_id, "in", str(uuid.uuid4()), _now_text(tick + 1)))
-        tick += 2
+    for i, (step, out, key) in enumerate(zip(p.steps, outputs, keys)):
+        sides = [(step.task_id, "out", str(uuid.uuid4()), _now_text(2 * i))]
+        for j, reader in enumerate(p.steps):
+            if first_input.get(reader.task_id) == step.task_id:
+                sides.append((reader.task_id, "in", str(uuid.uuid4()), _now_text(2 * j - 1)))
         labels = F.array(
             *[
                 F.struct(
@@ -227,7 +253,7 @@ def capture_run(result: RunResult, cap: int | None) -> None:
                 for task, direction, capture_id, at in sides
             ]
         )
-        cells = flatten_cells(out, p.key, stats=stats[i]).withColumn("_side", F.explode(labels))
+        cells = flatten_cells(out, key, stats=stats[i]).withColumn("_side", F.explode(labels))
         batches.append(
             cells.select(
                 F.col("_side.capture_id").alias("capture_id"),
@@ -237,7 +263,7 @@ def capture_run(result: RunResult, cap: int | None) -> None:
                 F.col("_side.task_id").alias("task_id"),
                 F.col("_side.direction").alias("direction"),
                 "record_key",
-                F.lit(p.key).alias("record_key_field"),
+                F.lit(key).cast("string").alias("record_key_field"),
                 "row_ordinal",
                 "field_name",
                 "value",
@@ -250,6 +276,9 @@ def capture_run(result: RunResult, cap: int | None) -> None:
     for b in batches[1:]:
         run_cells = run_cells.unionByName(b)
     write_cells(run_cells, result.store)
+    if any(step.inputs is not None for step in p.steps):
+        read = {task: [None if name == SOURCE else name for name in names] for task, names in p.inputs().items()}
+        write_inputs(spark, result.store, p.dag_id, result.run_id, read)
     _clear_outdated_sides(result, written)
 
 

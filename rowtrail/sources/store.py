@@ -62,6 +62,26 @@ def write_cells(cells: DataFrame, path: str) -> None:
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
+INPUTS_SCHEMA = "task_id string, place int, input string, dag_id string, run_id string"
+
+
+def write_inputs(spark: SparkSession, path: str, dag_id: str, run_id: str, inputs: dict[str, list[str | None]]) -> None:
+    """Keep what each step of a branching run read, in a table beside the store."""
+    rows = [(task, place, name, dag_id, run_id) for task, read in inputs.items() for place, name in enumerate(read)]
+    writer = spark.createDataFrame(rows, INPUTS_SCHEMA).coalesce(1).write.partitionBy("dag_id", "run_id")
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(f"{path}-inputs")
+
+
+def read_inputs(spark: SparkSession, path: str) -> DataFrame:
+    """(dag_id, run_id, task_id, place, input) of the branching runs of a store.
+
+    ``place`` counts a step's inputs from 0; a null input is the source.
+    """
+    if not exists(spark, f"{path}-inputs"):
+        return spark.createDataFrame([], INPUTS_SCHEMA)
+    return spark.read.schema(INPUTS_SCHEMA).parquet(f"{path}-inputs")
+
+
 def clear_slice(spark: SparkSession, path: str, slice_values: dict[str, str]) -> None:
     """Replace one slice of the store by an empty one."""
     cells = spark.createDataFrame([], CAPTURE_SCHEMA).drop(*STORE_PARTITIONS)

@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from rowtrail.operators.trace import SIDE, record_tasks
+from rowtrail.sources.store import exists
 
 POSITION = [*SIDE, "row_ordinal"]
 
@@ -100,9 +101,13 @@ def start_monitor(cells: DataFrame, state: str, checkpoint: str, available_now:
 
 
 def current_counts(spark: SparkSession, state: str) -> DataFrame:
-    """The monitor's counts: one row per run and task with at least one fan-out."""
+    """The monitor's counts: one row per run and task with at least one fan-out.
+
+    Before the first batch there are none.
+    """
     schema = "task_id string, fanned_records long, dag_id string, run_id string"
-    counts = spark.read.schema(schema).parquet(f"{state}/counts")
+    path = f"{state}/counts"
+    counts = spark.read.schema(schema).parquet(path) if exists(spark, path) else spark.createDataFrame([], schema)
     return counts.where(F.col("fanned_records") > 0).select(
         "dag_id", "run_id", "task_id", "fanned_records"
     )

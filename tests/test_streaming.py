@@ -9,6 +9,7 @@ import tempfile
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from rowtrail import jobs
 from rowtrail.operators import trace
 from rowtrail.sources.store import compact
 from rowtrail.sources.tables import CAPTURE_SCHEMA, read_captures
@@ -93,3 +94,17 @@ def test_fanout_monitor_counts_late_cells(spark, tiny):
         .collect()
     )
     assert got == want and len(want) > 0
+
+
+def test_stream_jobs_read_tables_stored_as_folders(spark, tiny, tmp_path):
+    table = pq.read_table(os.path.join(tiny, "captures.parquet"))
+    for name, parts in (("split", 3), ("none", 0)):
+        folder = tmp_path / name / "captures.parquet"
+        folder.mkdir(parents=True)
+        for i in range(parts):
+            size = table.num_rows // parts + 1
+            pq.write_table(table.slice(i * size, size), str(folder / f"part-{i}.parquet"))
+    for job in (jobs.capture_stream_ingest, jobs.fanout_monitor_stream):
+        whole, split = (job(spark, base) for base in (tiny, str(tmp_path / "split")))
+        assert whole.count() == split.count() > 0 and whole.exceptAll(split).count() == 0
+        assert job(spark, str(tmp_path / "none")).count() == 0
