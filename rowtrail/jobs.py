@@ -22,6 +22,7 @@ from rowtrail.functions.scope import ALL, apply_scope
 from rowtrail.operators import audits, cells, costs, diff, history, reports, trace
 from rowtrail.plans import desk, fanout, neutrality, orders, replay
 from rowtrail.plans.pipeline import Pipeline, RunResult, capture_frame, run_pipeline
+from rowtrail.sources import changes
 from rowtrail.sources import store as capture_store
 from rowtrail.sources.tables import SOURCE_TABLES, read_captures, read_table, table_path
 from rowtrail.streaming import fanout_monitor, ingest
@@ -282,6 +283,13 @@ def capture_store_compact(spark: SparkSession, base_dir: str, out: str | None =
 # --- diffs between runs -------------------------------------------------------
 
 
+def capture_change_log(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Write the capture table as a store of changes; every cell that differs from the side before."""
+    path = out or new_folder(spark, "changes")
+    changes.write_changes(_cap(spark, base_dir), path)
+    return changes.read_changes(spark, path)
+
+
 def _two_latest_runs(captures: DataFrame, dag_id: str) -> tuple[str, str]:
     """The dag's two runs with the most records, older first."""
     rows = (

@@ -16,6 +16,7 @@ never writes. The runner owns every write, so where data lands is decided in one
    as the step's ``out`` slice and, in the same job, as the ``in`` slice of every step
    that has it as its first input (the same rows). Each slice gets its own ``capture_id`` and replaces any
    earlier slice of the same run and step.
+   A run may instead keep only what each step changed (``sources.changes``).
 4. With a cap of ``n`` records, the capture keeps the ``n`` smallest non-null keys
    of the first step's output, the same set for every step (a broadcast semi-join
    against at most ``n`` keys).
@@ -34,6 +35,7 @@ from pyspark.sql import functions as F
 
 from rowtrail.functions.scope import ALL, apply_scope
 from rowtrail.operators.cells import flatten_cells, group_stats, label_cells
+from rowtrail.sources.changes import SIDES_SCHEMA, restore, write_changes
 from rowtrail.sources.store import clear_slice, read_store, write_cells, write_inputs
 
 Tables = Mapping[str, DataFrame]
@@ -96,6 +98,7 @@ class RunResult:
     out_dir: str
     store: str | None
     schemas: dict = field(default_factory=dict)
+    changes_only: bool = False
 
     def output(self, task_id: str) -> DataFrame:
         """A step's written table (its schema is kept, so an empty table reads too)."""
@@ -112,7 +115,8 @@ class RunResult:
         """The run's cells in the store (pruned to this dag and run)."""
         if self.store is None:
             raise ValueError("this run was not captured")
-        return read_store(self.spark, self.store).where(
+        cells = restore(self.spark, self.store) if self.changes_only else read_store(self.spark, self.store)
+        return cells.where(
             (F.col("dag_id") == self.pipeline.dag_id) & (F.col("run_id") == self.run_id)
         )
 
@@ -141,9 +145,13 @@ def run_pipeline(
     store: str | None = None,
     cap: int | None = None,
     strict_capture: bool = False,
+    changes_only: bool = False,
 ) -> RunResult:
     """Run every step, write its table, and capture it into ``store`` if given.
 
+    With ``changes_only`` the store is one of changes: it holds the cells that differ from the
+    step side before, and reads back as the whole capture.
+
     ``cap`` keeps the capture to that many records; ``None`` captures every record. A
     capture that fails is logged and leaves the job's own result as it is, unless
     ``strict_capture`` asks for the error.
@@ -152,7 +160,7 @@ def run_pipeline(
     cap = _checked_cap(cap)
     inputs = pipeline.inputs()
     source = apply_scope(tables[pipeline.source], scope)
-    result = RunResult(spark, pipeline, run_id, bundle_version, out_dir, store)
+    result = RunResult(spark, pipeline, run_id, bundle_version, out_dir, store, changes_only=changes_only)
     for step in pipeline.steps:
         read = [source if name == SOURCE else result.output(name) for name in inputs[step.task_id]]
         out = step.fn(*read, tables)
@@ -236,7 +244,7 @@ def capture_run(result: RunResult, cap: int | None) -> None:
     stats = group_stats([out.select(F.col(key) if key else F.lit(None).alias(p.key)) for out, key in zip(outputs, keys)], p.key)
     first_input = {task: read[0] for task, read in p.inputs().items() if read}
     batches = []
-    written: list[str] = []
+    listed = []
     for i, (step, out, key) in enumerate(zip(p.steps, outputs, keys)):
         sides = [(step.task_id, "out", str(uuid.uuid4()), _now_text(2 * i))]
         for j, reader in enumerate(p.steps):
@@ -271,15 +279,30 @@ def capture_run(result: RunResult, cap: int | None) -> None:
                 "field_pos",
             )
         )
-        written += [capture_id for _, _, capture_id, _ in sides]
+        places = {name: place for place, name in enumerate(out.columns)}
+        listed += [(*side, key, places) for side in sides]
     run_cells = batches[0]
     for b in batches[1:]:
         run_cells = run_cells.unionByName(b)
-    write_cells(run_cells, result.store)
+    if result.changes_only:
+        write_changes(run_cells, result.store, _ordered_sides(result, listed))
+    else:
+        write_cells(run_cells, result.store)
     if any(step.inputs is not None for step in p.steps):
         read = {task: [None if name == SOURCE else name for name in names] for task, names in p.inputs().items()}
         write_inputs(spark, result.store, p.dag_id, result.run_id, read)
-    _clear_outdated_sides(result, written)
+    if not result.changes_only:
+        _clear_outdated_sides(result, [capture_id for _, _, capture_id, *_ in listed])
+
+
+def _ordered_sides(result: RunResult, listed: list[tuple]) -> DataFrame:
+    """The sides of one run, in the order they were captured, as a change store lists them."""
+    rows = [
+        (place, task, direction, capture_id, dt.datetime.fromisoformat(at), result.bundle_version, key, fields,
+         result.pipeline.dag_id, result.run_id)
+        for place, (task, direction, capture_id, at, key, fields) in enumerate(sorted(listed, key=lambda side: side[3]), 1)
+    ]
+    return result.spark.createDataFrame(rows, SIDES_SCHEMA)
 
 
 def _clear_outdated_sides(result: RunResult, written: list[str]) -> None:
