@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from rowtrail.functions.render import render_columns
 from rowtrail.functions.scope import ALL, apply_scope
 from rowtrail.operators import audits, cells, costs, diff, history, reports, trace
-from rowtrail.plans import desk, fanout, neutrality, orders, replay
+from rowtrail.plans import batch_replay, desk, fanout, neutrality, orders, replay
 from rowtrail.plans.pipeline import Pipeline, RunResult, capture_frame, run_pipeline
 from rowtrail.sources import changes
 from rowtrail.sources import store as capture_store
@@ -564,6 +564,14 @@ def rerun_saved_replays(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def pricing_change_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What the current pricing changes against the old one, for every saved order pricing scope."""
+    tables = _tables(spark, base_dir, orders.ORDER_PRICING.reads)
+    saved = read_table(spark, base_dir, "replays").where("dag_id = 'order_pricing'")
+    valid = sorted(r["scope"] for r in replay.scope_preview(spark, saved, tables).where("valid").collect())
+    return batch_replay.pricing_change_impact(spark, tables, valid, new_folder(spark, "pricing-impact"))
+
+
 def replay_broken_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Replay every record that ever fanned out; say which ones the current code still breaks."""
     folder = new_folder(spark, "broken")
