@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import Counter
 
 import pandas as pd
@@ -60,7 +61,35 @@ def test_page_text_keeps_short_lines_next_to_links():
     page = f"<nav>{menu}</nav><article><h1>Rain today</h1><p>{'It rains a lot. ' * 9}</p><p>Take care.</p></article><footer>{menu}</footer>"
     assert main_texts([page], trained()) == ["Rain today\n\n" + ("It rains a lot. " * 9).strip() + "\n\nTake care."]
     short = f"{menu}<article><h1>Rain</h1></article>{menu}"
-    assert main_texts([short, f"<article>{menu}</article>"], trained()) == ["Rain", ""]
+    assert main_texts([short, f"<article><p>See</p>{menu}</article>"], trained()) == ["Rain", "See\n\nHome\n\nAll news"]
+
+
+def test_page_text_is_not_lost_to_class_names():
+    tale = "<p>" + "It rains a lot here. " * 9 + "</p>"
+    told = ("It rains a lot here. " * 9).strip()
+    cases = {
+        f'<article>{tale}<p>Tell <span class="share">a friend</span> of <em class="notice">it</em>.</p>{tale}</article>':
+            [told, "Tell a friend of it.", told],
+        f'<div class="content with-sidebar"><h1>Rain</h1>{tale}{tale}<div class="sidebar"><p>Other news of the day</p></div></div>':
+            ["Rain", told, told],
+        "<article><p>Let <math><mi>x</mi><mo>=</mo><mn>2</mn></math> here.</p></article>": ["Let x=2 here."],
+        '<div class="ad">Buy this now and be happy for ever</div><article><p>Shut.</p></article>': ["Shut."],
+        "<html><body><p>Closed today.</p></body></html>": ["Closed today."],
+        "<h1>Shop</h1><p>Closed today.": ["Shop", "Closed today."],
+        f'<article>{tale}<p class="advert">Buy this now<p>Then it stops.</article>': [told, "Then it stops."],
+        f'<article>{tale}</article><ul><li class="comment">So true, I saw it<li class="comment">Me too</ul>': [told],
+        f'<article>{tale}</article><article class="comment"><p>So true, I saw it all</p></article>': [told],
+        f'<article>{tale}<span style="display:none">secret</span><div hidden>more</div><p>End.</p></article>': [told, "End."],
+    }
+    for page, want in cases.items():
+        assert main_texts([page], trained()) == ["\n\n".join(want)], page
+
+
+def test_page_text_takes_time_in_proportion_to_the_page():
+    for piece in ("<!", "<div>", "</p>", "<span hidden>", "<li>", "<a href='", "<div class=ad>", "<p>", "&", "<ul><li></b>"):
+        start = time.process_time()
+        main_texts([piece * (1_000_000 // len(piece))], trained())
+        assert time.process_time() - start < 20, piece
 
 
 def holds(item, *texts):
