@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -87,8 +88,8 @@ class Vocabularies:
             for tokens in (self.a_bytes, self.b_bytes)
         )
 
-    def encoders(self) -> tuple[Callable[[str], list[int]], Callable[[str], list[int]]]:
-        """Functions that encode one text by A and by B, special tokens as plain text."""
+    def encoders(self) -> tuple[Callable[[str], list[int]], Callable[[list[str]], list[list[int]]]]:
+        """Functions that encode one text by A and a list of texts by B, special tokens as plain text."""
         fast = tiktoken.Encoding("byte level", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=self.ranks, special_tokens={})
         steady = Tokenizer.from_str(self.byte_level)
         steady.encode_special_tokens = True
@@ -98,7 +99,8 @@ class Vocabularies:
                 return fast.encode_ordinary(" " + text)
             return steady.encode(" " + text, add_special_tokens=False).ids
 
-        return encode_a, sentencepiece.SentencePieceProcessor(model_proto=self.pieces).encode
+        pieces = sentencepiece.SentencePieceProcessor(model_proto=self.pieces)
+        return encode_a, lambda texts: pieces.encode(texts, num_threads=1)
 
 
 def vocabularies(folder: str | None = None) -> Vocabularies:
@@ -118,18 +120,19 @@ def tokenize(docs: DataFrame, vocabulary: Vocabularies) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = sent.value
         encode_a, encode_b = known.encoders()
-        pack_a, pack_b = (side.packed for side in known.layout())
+        pack_a, pack_b = (side.packed.char for side in known.layout())
         for batch in batches:
             for start in range(0, batch.num_rows, BLOCK_TEXTS):
                 rows = batch.slice(start, BLOCK_TEXTS)
                 a, b = [], []
-                for text in rows.column("text").to_pylist():
-                    one, two = (encode_a(text), encode_b(text)) if text else ([], [])
+                texts = [text or "" for text in rows.column("text").to_pylist()]
+                for text, two in zip(texts, encode_b(texts)):
+                    one = encode_a(text) if text else []
                     whole = (" " + text).encode() if text else b""
                     spelled = [b"".join(map(t.__getitem__, ids)) for t, ids in ((known.a_bytes, one), (known.b_bytes, two))]
                     same = spelled == [whole, whole]
-                    a.append(np.array(one if same else [], pack_a).tobytes())
-                    b.append(np.array(two if same else [], pack_b).tobytes())
+                    a.append(array(pack_a, one if same else []).tobytes())
+                    b.append(array(pack_b, two if same else []).tobytes())
                 ids = [pa.array(side, pa.binary()) for side in (a, b)]
                 yield pa.RecordBatch.from_arrays([rows.column("row"), rows.column("doc_id"), *ids], names=["row", "doc_id", "a", "b"])
 
