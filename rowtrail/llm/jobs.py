@@ -97,10 +97,8 @@ def target_likeness(spark: SparkSession, base_dir: str) -> DataFrame:
     The target corpus is every document labelled as good and not toxic.
     """
     docs = read_table(spark, base_dir, "documents")
-    good = read_table(spark, base_dir, "labels").where("quality = 1 AND toxic = 0").select("doc_id").distinct()
-    # The labels grow with the documents: joined by a sort at every size, never sent whole to each task.
-    marked = docs.select("doc_id", "text").join(good.withColumn("good", F.lit(True)).hint("merge"), "doc_id", "left")
-    return lm_scoring.likeness(marked.select("doc_id", "text", F.coalesce("good", F.lit(False)).alias("is_target")))
+    good = read_table(spark, base_dir, "labels").where("quality = 1 AND toxic = 0")
+    return lm_scoring.likeness(docs, good.select("doc_id", F.lit(True).alias("is_target")))
 
 
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -11,127 +11,194 @@ target model's loss, in nats: above zero, the text reads more like the target.
 No text is scored by counts that it is part of: texts fall into two halves by their hash,
 copies into the same one, and each half is scored by the counts of the other.
 
-The models grow with the text. Every word of every document goes, with the word before it,
-to where all uses of that word meet; there it is counted and its loss is found, and the
-losses come together again by document. No task or driver holds a table of counts.
+The models grow with the text. Documents are read in blocks of bounded size. A block sends
+each different word and pair once, with its own counts, to the range of hashes that it falls
+in; there the counts of all blocks are summed and sent back, and the block scores its texts.
+A word that is in every document thus costs one entry for each block, not one for each use.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from rowtrail.llm.words import WORD, WordTable, chunks, word_hashes
+from rowtrail.llm.words import WordTable, chunks, word_hashes
 
 #: How many seen pairs a word's own history must have to outweigh single-word chances.
 BACKOFF = 5.0
 #: How many words a corpus must have to outweigh the common word frequencies.
 PRIOR = 1000.0
-#: Stands before a text's first word.
-START = 0
+#: Bytes of text that are read together, on average; a longer text is read whole.
+BLOCK_BYTES = 1 << 24
+#: Stand for the place before a text's first word, and for any word at all.
+START, ANY = np.uint64(0), np.uint64(1)
 #: What a document is counted in: nothing, the background, or the target as well.
 UNCOUNTED, BACKGROUND, TARGET = 0, 1, 2
 
 
-def _uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each word of some texts once, with all its uses: the word before it, and the text."""
-    table = WordTable(word_hashes)
-    for batch in batches:
-        ids, half, corpus = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("doc_id", "half", "corpus"))
-        done = 0
-        for words, sizes in chunks(batch.column("text").to_pylist(), lower=True):
-            owner = np.repeat(np.arange(done, done + len(sizes)), sizes)
-            done += len(sizes)
-            if not words:
-                continue
-            word = table.rows(words).view(np.int64)
-            first = np.diff(owner, prepend=-1) != 0
-            before = np.where(first, START, np.roll(word, 1))
-            order = np.argsort(word, kind="stable")
-            word, owner = word[order], owner[order]
-            starts = np.flatnonzero(np.diff(word, prepend=~word[0]) != 0)
-            uses = {"before": before[order], "doc_id": ids[owner], "half": half[owner], "corpus": corpus[owner],
-                    "last": np.roll(first, -1)[order]}
-            seen = pa.StructArray.from_arrays([pa.array(v) for v in uses.values()], names=list(uses))
-            edges = pa.array(np.append(starts, len(word)).astype(np.int32))
-            yield pa.RecordBatch.from_arrays([pa.array(word[starts]), pa.ListArray.from_arrays(edges, seen)], names=["word", "uses"])
-
-
-def _expected_log(count: Column, share: Column, more: Column) -> tuple[Column, Column]:
+def _mix(values: np.ndarray) -> np.ndarray:
+    values = (values ^ (values >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)
+    return (values ^ (values >> np.uint64(29))) * np.uint64(0xD6E8FEB86659FD93)
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """Bytes of equal weight side by side, so that small numbers compress well."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def _unpack(packed: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(packed, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+class _Block:
+    """The words of some texts, and the different keys under which they are counted.
+
+    A key is a hash of a pair, a word, START or ANY. Its lowest bit is the text's half.
+    """
+
+    def __init__(self, texts: list[str | None]):
+        table, words, sizes = WordTable(word_hashes), [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+        for some, n in chunks(texts, lower=True):
+            if some:
+                words.append(table.rows(some))
+            sizes.append(n)
+        word, self.sizes = np.concatenate(words), np.concatenate(sizes)
+        self.half = np.fromiter((xxhash.xxh64_intdigest(t or "", 42) & 1 for t in texts), np.uint64, len(texts))
+        self.owner = np.repeat(np.arange(len(texts)), self.sizes)
+        self.first = np.diff(self.owner, prepend=-1) != 0
+        pair = _mix(word) + np.where(self.first, START, np.roll(word, 1))
+        self.begun = np.flatnonzero(self.sizes)
+        marks = np.repeat(np.array([START, ANY]), len(self.begun))
+        #: The text of each counted event, and how often it counts.
+        self.source = np.concatenate([self.owner, self.owner, self.begun, self.begun])
+        self.times = np.ones(len(self.source))
+        self.times[len(self.source) - len(self.begun) :] = self.sizes[self.begun]
+        hashed = _mix(np.concatenate([pair, word, marks])) & ~np.uint64(1)
+        self.keys, self.place = np.unique(hashed | self.half[self.source], return_inverse=True)
+
+
+def _ask(shift: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Make the function that counts a block, in one row for each range of keys."""
+
+    def ask(docs: pa.Table, labels: pa.Table) -> pa.Table:
+        block = _Block(docs["text"].to_pylist())
+        row = pc.index_in(docs["doc_id"], labels["doc_id"].combine_chunks()).to_pylist()
+        known = [{True: TARGET, False: BACKGROUND, None: UNCOUNTED}[t] for t in labels["is_target"].to_pylist()]
+        corpus = np.array([BACKGROUND if r is None else known[r] for r in row], np.int64)[block.source]
+        counts = [
+            np.bincount(block.place, block.times * (corpus >= least), len(block.keys)).astype(np.uint64)
+            for least in (BACKGROUND, TARGET)
+        ]
+        part = (block.keys >> np.uint64(shift)).astype(np.int64)
+        edges = np.append(np.flatnonzero(np.diff(part, prepend=-1)), len(part))
+        cuts = [slice(a, b) for a, b in zip(edges[:-1], edges[1:])]
+        return pa.table({
+            "part": pa.array(part[edges[:-1]], pa.int64()),
+            "block": pa.array([docs["block"][0].as_py()] * len(cuts), pa.int64()),
+            "keys": pa.array([_pack(np.diff(block.keys[c], prepend=np.uint64(0))) for c in cuts], pa.binary()),
+            "every": pa.array([_pack(counts[0][c]) for c in cuts], pa.binary()),
+            "aimed": pa.array([_pack(counts[1][c]) for c in cuts], pa.binary()),
+        })
+
+    return ask
+
+
+def _answer(asked: pa.Table) -> pa.Table:
+    """For each key that a block asked for, the counts of all blocks in the other half."""
+    keys = [np.cumsum(_unpack(k, np.uint64), dtype=np.uint64) for k in asked["keys"].to_pylist()]
+    edges = np.cumsum([len(k) for k in keys])[:-1]
+    known, place = np.unique(np.concatenate(keys), return_inverse=True)
+    other = np.minimum(np.searchsorted(known, known ^ np.uint64(1)), len(known) - 1)
+    there = known[other] == known ^ np.uint64(1)
+    found = {"part": asked["part"], "block": asked["block"]}
+    for name in ("every", "aimed"):
+        own = np.concatenate([_unpack(c, np.uint64) for c in asked[name].to_pylist()])
+        total = np.bincount(place, own, len(known))
+        counts = np.where(there, total[other], 0).astype(np.uint64)[place]
+        found[name] = pa.array([_pack(c) for c in np.split(counts, edges)], pa.binary())
+    return pa.table(found)
+
+
+def _expected_log(count: np.ndarray, share: float, more: np.ndarray | float) -> tuple[np.ndarray, np.ndarray]:
     """Chance that none of ``count`` is in a random ``share`` of a corpus, and the mean of
     log(found + ``more``) over the cases where some are (to the second order)."""
-    none = F.pow(1 - share, count)
-    some, mean = 1 - none, count * share
+    none, mean = np.power(1 - share, count), count * share
+    some = np.where(none < 1, 1 - none, 1)
     found = mean / some
     spread = (mean * (1 - share) + mean * mean) / some - found * found
-    return none, F.when(some > 0, F.log(found + more) - spread / (2 * (found + more) * (found + more))).otherwise(0.0)
+    return none, np.where(none < 1, np.log(found + more) - spread / (2 * (found + more) ** 2), 0.0)
 
 
-def _log_of(count: Column, share: Column, more: Column) -> Column:
+def _log_of(count: np.ndarray, share: float, more: np.ndarray | float) -> np.ndarray:
     none, found = _expected_log(count, share, more)
-    return none * F.log(more) + (1 - none) * found
-
+    return none * np.log(more) + (1 - none) * found
 
-def likeness(docs: DataFrame) -> DataFrame:
-    """Score each of ``docs`` (doc_id, text, is_target): n_tokens, target_loss, background_loss, score.
 
-    ``doc_id`` is a long that names one document. Documents whose ``is_target`` is null are
-    scored, but not counted in either corpus. Losses are means per word; a text without a
-    word has losses and score 0. Without a target document every score is 0.
-    """
-    corpus = F.when(F.col("is_target"), TARGET).when(~F.col("is_target"), BACKGROUND).otherwise(UNCOUNTED)
-    half = F.pmod(F.xxhash64("text"), F.lit(2)).cast("int")
-    n_words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    sizes = docs.select("doc_id", half.alias("half"), corpus.alias("corpus"), n_words.alias("n"))
-
-    # Words and texts of each corpus and half: four rows at most.
-    read = np.zeros((2, 2, 2))
-    for r in sizes.where("n > 0 AND corpus > 0").groupBy("half", "corpus").agg(F.sum("n"), F.count("*")).collect():
-        read[: r["corpus"], r["half"]] += r[2:]
-
-    def other(values: np.ndarray) -> Column:
-        """Of two values, the one of the half that a text is not in."""
-        return F.when(F.col("half") == 0, float(values[1])).otherwise(float(values[0]))
-
-    (every, texts), (aimed, aimed_texts) = read[0].T, read[1].T
-    share = other(aimed / np.maximum(every, 1))
-    models = {"target": (TARGET, F.lit(1.0), aimed_texts), "background": (BACKGROUND, share, texts)}
-
-    uses = docs.select("doc_id", "text", half.alias("half"), corpus.alias("corpus")).mapInArrow(
-        _uses, "word long, uses array<struct<before:long,doc_id:long,half:int,corpus:int,last:boolean>>"
-    )
-    met = uses.repartition("word").select("word", F.inline("uses"))
-    for name, keys in (("pair", ("word", "before")), ("word", ("word",))):
-        for model, (least, _, _) in models.items():
-            for h in (0, 1):
-                counted = F.when((F.col("half") == h) & (F.col("corpus") >= least), 1).otherwise(0)
-                met = met.withColumn(f"{name}_{model}_{h}", F.sum(counted).over(Window.partitionBy(*keys)))
-
-    def seen(name: str, model: str) -> Column:
-        return F.when(F.col("half") == 0, F.col(f"{name}_{model}_1")).otherwise(F.col(f"{name}_{model}_0")).cast("double")
-
-    losses, begun = [], []
-    common = PRIOR * (seen("word", "background") + 0.5) / (other(every) + 1)
-    size = other(aimed) + PRIOR
-    for model, (_, part, started) in models.items():
-        pair, word = seen("pair", model), seen("word", model)
-        none, found = _expected_log(pair, part, BACKOFF * (word * part + common) / size)
-        chance = none * (F.log(BACKOFF / size) + _log_of(word - pair, part, common)) + (1 - none) * found
-        # What a word's history weighs is added where that word itself is counted.
-        history = F.when(F.col("last"), 0.0).otherwise(_log_of(word, part, F.lit(BACKOFF)))
-        losses.append((history - chance).alias(model))
-        begun.append(F.when(F.col("n") > 0, _log_of(other(started), part, F.lit(BACKOFF))).otherwise(0.0).alias(model))
-
-    parts = met.select("doc_id", F.lit(0).cast("long").alias("n"), *losses).groupBy("doc_id").agg(
-        *[F.sum(c).alias(c) for c in ("n", *models)]
+def _score(docs: pa.Table, answers: pa.Table) -> pa.Table:
+    """Losses of a block's texts by the counts that came back for its keys."""
+    block = _Block(docs["text"].to_pylist())
+    answers, n = answers.sort_by("part"), len(block.owner)
+    every, aimed = (
+        np.concatenate([np.empty(0), *(_unpack(c, np.uint64) for c in answers[name].to_pylist())])[block.place]
+        for name in ("every", "aimed")
     )
-    whole = parts.unionByName(sizes.select("doc_id", "n", *begun)).groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in ("n", *models)])
-    mean = {m: F.col(m) / F.greatest("n", F.lit(1)) for m in models}
-    return whole.select(
-        "doc_id", F.col("n").alias("n_tokens"), mean["target"].alias("target_loss"),
-        mean["background"].alias("background_loss"), (mean["background"] - mean["target"]).alias("score"),
+    losses = {"target": np.zeros(len(block.sizes)), "background": np.zeros(len(block.sizes))}
+    texts = slice(2 * n, 2 * n + len(block.begun))
+    for half in (0, 1):
+        of_half = np.flatnonzero(block.half[block.begun] == half)
+        if not len(of_half):
+            continue
+        all_words, aimed_words = (c[texts.stop + of_half[0]] for c in (every, aimed))
+        share, size = aimed_words / max(all_words, 1), aimed_words + PRIOR
+        at = np.flatnonzero(block.half[block.owner] == half)
+        common = PRIOR * (every[n + at] + 0.5) / (all_words + 1)
+        for model, counts, part in (("target", aimed, 1.0), ("background", every, share)):
+            pair, word = counts[at], counts[n + at]
+            before = np.where(block.first[at], counts[texts][of_half[0]], counts[n + at - 1])
+            none, found = _expected_log(pair, part, BACKOFF * (word * part + common) / size)
+            chance = none * (np.log(BACKOFF / size) + _log_of(word - pair, part, common)) + (1 - none) * found
+            loss = _log_of(before, part, BACKOFF) - chance
+            losses[model] += np.bincount(block.owner[at], loss, len(block.sizes))
+    target, background = (loss / np.maximum(block.sizes, 1) for loss in losses.values())
+    return pa.table({
+        "doc_id": docs["doc_id"], "n_tokens": block.sizes, "target_loss": target,
+        "background_loss": background, "score": background - target,
+    })
+
+
+def likeness(docs: DataFrame, corpora: DataFrame) -> DataFrame:
+    """Score each row of ``docs`` (doc_id, text): doc_id, n_tokens, target_loss, background_loss, score.
+
+    ``corpora`` (doc_id, is_target) names the target's documents. All others are background,
+    but those whose ``is_target`` is null are only scored and counted in neither; of several
+    rows for one document, true goes before false and false before null. Losses are means per
+    word; a text without a word has losses and score 0. Rows that share a doc_id, or have
+    none, are scored each for itself. Without a target document every score is 0.
+    """
+    kind = docs.schema["doc_id"].dataType
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = 1 + size // BLOCK_BYTES
+    bits = max(1, int(blocks).bit_length())
+
+    by_id, by_text = (F.pmod(F.xxhash64(c), F.lit(blocks)) for c in ("doc_id", "text"))
+    block = F.when(F.col("doc_id").isNull(), by_text).otherwise(by_id).alias("block")
+    texts = docs.select(block, "doc_id", "text").groupBy("block")
+    named = corpora.where("doc_id IS NOT NULL").groupBy(F.col("doc_id").cast(kind).alias("doc_id"))
+    named = named.agg(F.max("is_target").alias("is_target")).select(by_id.alias("block"), "doc_id", "is_target").groupBy("block")
+
+    asked = texts.cogroup(named).applyInArrow(
+        _ask(64 - bits), "part long, block long, keys binary, every binary, aimed binary"
     )
+    answers = asked.groupBy("part").applyInArrow(_answer, "part long, block long, every binary, aimed binary")
+    result = T.StructType([T.StructField("doc_id", kind), T.StructField("n_tokens", T.LongType())])
+    for name in ("target_loss", "background_loss", "score"):
+        result.add(name, T.DoubleType())
+    return texts.cogroup(answers.groupBy("block")).applyInArrow(_score, result)

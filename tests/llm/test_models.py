@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
 
 import pandas as pd
 import pytest
+import xxhash
+from pyspark.sql import functions as F
 
 from rowtrail.llm import language, lm_scoring, quality, samples, toxicity
 
@@ -74,7 +78,7 @@ def likeness(spark, corpus, fresh):
     """Scores of ``fresh`` texts by the counts of ``corpus`` (text, is_target)."""
     rows = [(i, t, None) for i, t in enumerate(fresh)] + [(-1 - i, *row) for i, row in enumerate(corpus)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, is_target boolean")
-    return lm_scoring.likeness(docs).where("doc_id >= 0").orderBy("doc_id").collect()
+    return lm_scoring.likeness(docs, docs).where("doc_id >= 0").orderBy("doc_id").collect()
 
 
 def test_likeness_prefers_the_target(spark):
@@ -129,3 +133,36 @@ def test_toxicity_from_one_text_of_each_kind(toxic):
     model = toxicity.train(pd.DataFrame([(toxic, 1), ("nice day", 0), (None, 0)], columns=["text", "label"]))
     found = model.scores(["you blockhead", "nice day", "", None])
     assert (found[0] >= 0.5) == (toxic == "you blockhead") and max(found[1:]) < 0.5
+
+
+def test_likeness_of_odd_rows(spark):
+    # Rows that share an id or have none are scored each for itself; ids may be texts.
+    rows = [("a", "ka ti ro"), ("a", "ka ti"), (None, "ro ka"), (None, None), ("b", "ka ti ro ka")]
+    docs = spark.createDataFrame(rows, "doc_id string, text string").withColumn("block", F.lit("clash"))
+    corpora = spark.createDataFrame([("a", True), ("a", None), ("b", False), (None, True), ("gone", True)], "doc_id string, is_target boolean")
+    found = lm_scoring.likeness(docs, corpora).collect()
+    assert sorted((str(r.doc_id), r.n_tokens) for r in found) == [("None", 0), ("None", 2), ("a", 2), ("a", 3), ("b", 4)]
+
+
+def test_likeness_does_not_depend_on_the_blocks(spark, monkeypatch):
+    rows = [(i, t, i % 3 == 0) for i, t in enumerate(texts(SYLLABLES["aa"], 300, 12))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, is_target boolean")
+    whole = lm_scoring.likeness(docs, docs).orderBy("doc_id").collect()
+    monkeypatch.setattr(lm_scoring, "BLOCK_BYTES", 5_000)
+    parts = lm_scoring.likeness(docs, docs).orderBy("doc_id").collect()
+    assert [r.score for r in parts] == pytest.approx([r.score for r in whole], abs=1e-9)
+    # Plain counts of one text's words give the same target loss.
+    half = lambda t: xxhash.xxh64_intdigest(t, 42) & 1
+    text = rows[1][1]
+    words, other = text.lower().split(), [(t.lower().split(), good) for _, t, good in rows if half(t) != half(text)]
+    every = [w for t, _ in other for w in t]
+    aimed = [w for t, good in other if good for w in t]
+    pairs = Counter(p for t, good in other if good for p in zip([None, *t], t))
+    before = Counter(w for t, good in other if good for w in [None, *t])
+    loss = 0.0
+    for a, b in zip([None, *words], words):
+        common = (every.count(b) + 0.5) / (len(every) + 1)
+        single = (aimed.count(b) + lm_scoring.PRIOR * common) / (len(aimed) + lm_scoring.PRIOR)
+        chance = pairs[a, b] + lm_scoring.BACKOFF * single
+        loss += math.log(before[a] + lm_scoring.BACKOFF) - math.log(chance)
+    assert whole[1].target_loss == pytest.approx(loss / len(words), abs=1e-9)
