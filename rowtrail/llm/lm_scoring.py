@@ -36,7 +36,7 @@ BACKOFF = 5.0
 #: How many words a corpus must have to outweigh the common word frequencies.
 PRIOR = 1000.0
 #: Bytes of text that are read together, on average; a longer text is read whole.
-BLOCK_BYTES = 1 << 24
+BLOCK_BYTES = 1 << 23
 #: Stand for the place before a text's first word, and for any word at all.
 START, ANY = np.uint64(0), np.uint64(1)
 #: What a document is counted in: nothing, the background, or the target as well.
@@ -58,6 +58,12 @@ def _unpack(packed: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
+def _keys(values: np.ndarray, half: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys of some events, and the place among them of each event's key."""
+    keys, place = np.unique((_mix(values) & ~np.uint64(1)) | half, return_inverse=True)
+    return keys, place.astype(np.int32)
+
+
 class _Block:
     """The words of some texts, and the different keys under which they are counted.
 
@@ -71,42 +77,59 @@ class _Block:
                 words.append(table.rows(some))
             sizes.append(n)
         word, self.sizes = np.concatenate(words), np.concatenate(sizes)
-        self.half = np.fromiter((xxhash.xxh64_intdigest(t or "", 42) & 1 for t in texts), np.uint64, len(texts))
-        self.owner = np.repeat(np.arange(len(texts)), self.sizes)
+        del table, words
+        self.text_half = np.fromiter((xxhash.xxh64_intdigest(t or "", 42) & 1 for t in texts), np.uint64, len(texts))
+        self.owner = np.repeat(np.arange(len(texts), dtype=np.int32), self.sizes)
         self.first = np.diff(self.owner, prepend=-1) != 0
-        pair = _mix(word) + np.where(self.first, START, np.roll(word, 1))
-        self.begun = np.flatnonzero(self.sizes)
-        marks = np.repeat(np.array([START, ANY]), len(self.begun))
-        #: The text of each counted event, and how often it counts.
-        self.source = np.concatenate([self.owner, self.owner, self.begun, self.begun])
-        self.times = np.ones(len(self.source))
-        self.times[len(self.source) - len(self.begun) :] = self.sizes[self.begun]
-        hashed = _mix(np.concatenate([pair, word, marks])) & ~np.uint64(1)
-        self.keys, self.place = np.unique(hashed | self.half[self.source], return_inverse=True)
+        self.half = self.text_half[self.owner]
+        words, self.word = _keys(word, self.half)
+        pairs, self.pair = _keys(_mix(word) + np.where(self.first, START, np.roll(word, 1)), self.half)
+        marks = _mix(np.repeat([START, ANY], 2)) & ~np.uint64(1) | np.tile(np.arange(2, dtype=np.uint64), 2)
+        self.cuts = np.cumsum([len(pairs), len(words)])
+        keys = np.concatenate([pairs, words, marks])
+        self.order = np.argsort(keys)
+        self.keys = keys[self.order]
+
+    def count(self, counted: np.ndarray) -> np.ndarray:
+        """How often each key comes in the texts for which ``counted`` is true."""
+        weight, n_pairs = counted[self.owner], self.cuts[0]
+        marks = [
+            np.bincount(self.text_half.astype(int), counted * n, 2) for n in (self.sizes > 0, self.sizes)
+        ]
+        found = [np.bincount(self.pair, weight, n_pairs), np.bincount(self.word, weight, self.cuts[1] - n_pairs), *marks]
+        return np.concatenate(found)[self.order].astype(np.uint64)
+
+    def split(self, counts: np.ndarray) -> list[np.ndarray]:
+        """Counts in the order of the keys as those of pairs, words, and START and ANY by half."""
+        placed = np.empty(len(counts))
+        placed[self.order] = counts
+        return np.split(placed, self.cuts)
+
+
+_ASKED = pa.schema([("part", pa.int64()), ("block", pa.int64()), *[(n, pa.binary()) for n in ("keys", "every", "aimed")]])
 
 
 def _ask(shift: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """Make the function that counts a block, in one row for each range of keys."""
 
     def ask(docs: pa.Table, labels: pa.Table) -> pa.Table:
+        if not docs.num_rows:  # labels of documents that are not there
+            return _ASKED.empty_table()
         block = _Block(docs["text"].to_pylist())
         row = pc.index_in(docs["doc_id"], labels["doc_id"].combine_chunks()).to_pylist()
         known = [{True: TARGET, False: BACKGROUND, None: UNCOUNTED}[t] for t in labels["is_target"].to_pylist()]
-        corpus = np.array([BACKGROUND if r is None else known[r] for r in row], np.int64)[block.source]
-        counts = [
-            np.bincount(block.place, block.times * (corpus >= least), len(block.keys)).astype(np.uint64)
-            for least in (BACKGROUND, TARGET)
-        ]
+        corpus = np.array([BACKGROUND if r is None else known[r] for r in row], np.int64)
+        counts = [block.count(corpus >= least) for least in (BACKGROUND, TARGET)]
         part = (block.keys >> np.uint64(shift)).astype(np.int64)
         edges = np.append(np.flatnonzero(np.diff(part, prepend=-1)), len(part))
         cuts = [slice(a, b) for a, b in zip(edges[:-1], edges[1:])]
         return pa.table({
-            "part": pa.array(part[edges[:-1]], pa.int64()),
-            "block": pa.array([docs["block"][0].as_py()] * len(cuts), pa.int64()),
-            "keys": pa.array([_pack(np.diff(block.keys[c], prepend=np.uint64(0))) for c in cuts], pa.binary()),
-            "every": pa.array([_pack(counts[0][c]) for c in cuts], pa.binary()),
-            "aimed": pa.array([_pack(counts[1][c]) for c in cuts], pa.binary()),
-        })
+            "part": part[edges[:-1]],
+            "block": [docs["block"][0].as_py()] * len(cuts),
+            "keys": [_pack(np.diff(block.keys[c], prepend=np.uint64(0))) for c in cuts],
+            "every": [_pack(counts[0][c]) for c in cuts],
+            "aimed": [_pack(counts[1][c]) for c in cuts],
+        }, schema=_ASKED)
 
     return ask
 
@@ -145,24 +168,19 @@ def _log_of(count: np.ndarray, share: float, more: np.ndarray | float) -> np.nda
 def _score(docs: pa.Table, answers: pa.Table) -> pa.Table:
     """Losses of a block's texts by the counts that came back for its keys."""
     block = _Block(docs["text"].to_pylist())
-    answers, n = answers.sort_by("part"), len(block.owner)
+    answers = answers.sort_by("part")
     every, aimed = (
-        np.concatenate([np.empty(0), *(_unpack(c, np.uint64) for c in answers[name].to_pylist())])[block.place]
-        for name in ("every", "aimed")
+        block.split(np.concatenate([_unpack(c, np.uint64) for c in answers[name].to_pylist()])) for name in ("every", "aimed")
     )
     losses = {"target": np.zeros(len(block.sizes)), "background": np.zeros(len(block.sizes))}
-    texts = slice(2 * n, 2 * n + len(block.begun))
     for half in (0, 1):
-        of_half = np.flatnonzero(block.half[block.begun] == half)
-        if not len(of_half):
-            continue
-        all_words, aimed_words = (c[texts.stop + of_half[0]] for c in (every, aimed))
+        all_words, aimed_words = every[2][2 + half], aimed[2][2 + half]
         share, size = aimed_words / max(all_words, 1), aimed_words + PRIOR
-        at = np.flatnonzero(block.half[block.owner] == half)
-        common = PRIOR * (every[n + at] + 0.5) / (all_words + 1)
-        for model, counts, part in (("target", aimed, 1.0), ("background", every, share)):
-            pair, word = counts[at], counts[n + at]
-            before = np.where(block.first[at], counts[texts][of_half[0]], counts[n + at - 1])
+        at = np.flatnonzero(block.half == half)
+        common = PRIOR * (every[1][block.word[at]] + 0.5) / (all_words + 1)
+        for model, (pairs, words, marks), part in (("target", aimed, 1.0), ("background", every, share)):
+            pair, word = pairs[block.pair[at]], words[block.word[at]]
+            before = np.where(block.first[at], marks[half], words[block.word[at - 1]])
             none, found = _expected_log(pair, part, BACKOFF * (word * part + common) / size)
             chance = none * (np.log(BACKOFF / size) + _log_of(word - pair, part, common)) + (1 - none) * found
             loss = _log_of(before, part, BACKOFF) - chance

@@ -149,7 +149,8 @@ def test_likeness_does_not_depend_on_the_blocks(spark, monkeypatch):
     docs = spark.createDataFrame(rows, "doc_id long, text string, is_target boolean")
     whole = lm_scoring.likeness(docs, docs).orderBy("doc_id").collect()
     monkeypatch.setattr(lm_scoring, "BLOCK_BYTES", 5_000)
-    parts = lm_scoring.likeness(docs, docs).orderBy("doc_id").collect()
+    unknown = spark.range(1000, 1200).selectExpr("id AS doc_id", "true AS is_target")
+    parts = lm_scoring.likeness(docs, docs.select("doc_id", "is_target").union(unknown)).orderBy("doc_id").collect()
     assert [r.score for r in parts] == pytest.approx([r.score for r in whole], abs=1e-9)
     # Plain counts of one text's words give the same target loss.
     half = lambda t: xxhash.xxh64_intdigest(t, 42) & 1
