@@ -22,7 +22,7 @@ from rowtrail.functions.scope import ALL, apply_scope
 from rowtrail.operators import audits, cells, costs, diff, history, reports, trace
 from rowtrail.plans import batch_replay, desk, fanout, neutrality, orders, replay
 from rowtrail.plans.pipeline import Pipeline, RunResult, capture_frame, run_pipeline
-from rowtrail.sources import changes
+from rowtrail.sources import changes, run_index
 from rowtrail.sources import store as capture_store
 from rowtrail.sources.tables import SOURCE_TABLES, read_captures, read_table, table_path
 from rowtrail.streaming import fanout_monitor, ingest
@@ -623,3 +623,10 @@ def fanout_monitor_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     fanout_monitor.start_monitor(stream, f"{folder}/state", f"{folder}/checkpoint").awaitTermination()
     return fanout_monitor.current_counts(spark, f"{folder}/state")
 
+
+
+def records_per_version(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Different records that each code version captured, from an index of its runs."""
+    folder = new_folder(spark, "run-index")
+    run_index.add_captures(_cap(spark, base_dir), folder)
+    return run_index.records_per_version(spark.read.parquet(folder))
