@@ -6,7 +6,7 @@ two back into the original WARC records. The archive is a folder of two Parquet
 tables:
 
 ``payloads``  digest, payload
-``records``   page_id, record_type, refers_to, digest, payload_bytes, header
+``records``   page_id, digest, header
 
 A record whose payload was already written by an earlier page is a ``revisit``: its
 WARC form has no body and names the page that has it. Payloads below
@@ -25,9 +25,7 @@ _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def _record_id(page_id: Column) -> Column:
-    digest = F.md5(F.concat(F.lit("page "), F.coalesce(page_id.cast("string"), F.lit("null"))))
-    cut = [F.substring(digest, a, n) for a, n in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))]
-    return F.concat(F.lit("<urn:uuid:"), F.concat_ws("-", *cut), F.lit(">"))
+    return F.concat(F.lit("<urn:page:"), F.coalesce(F.url_encode(page_id.cast("string")), F.lit("")), F.lit(">"))
 
 
 def _header(date: str) -> Column:
@@ -77,18 +75,23 @@ def write_archive(pages: DataFrame, folder: str, least_revisit: int = LEAST_REVI
         F.when(again, "revisit").otherwise("response").alias("record_type"),
         F.when(again, F.col("first_page")).alias("refers_to"),
     )
-    records.withColumn("header", _header(date)).drop("url").write.mode("error").option(
+    records.withColumn("header", _header(date)).select("page_id", "digest", "header").write.mode("error").option(
         "compression", "zstd"
     ).parquet(f"{folder}/records")
 
 
+def _field(header: Column, name: str) -> Column:
+    """Value of a header field; empty if there is none."""
+    return F.regexp_extract(header, rf"\r\n{name}: ([^\r]*)(?:\r|$)", 1)
+
+
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """The records of an archive, each with its full payload.
 
     Returns page_id, record_type, refers_to, payload, payload_bytes, payload_digest and
-    warc, the original record's bytes. Size and digest are taken from the stored bytes,
-    and reading fails where they do not match the address the bytes are stored under.
-    A query that leaves payload and warc unused joins sizes and digests only.
+    warc, the original record's bytes. Size and digest are taken from the stored bytes, type
+    and reference from the header of the rebuilt record. Reading fails where bytes do not
+    match the address they are stored under, or a header does not fit its record.
     """
     digest = F.sha2("payload", 256)
     damaged = F.raise_error(F.concat(F.lit("damaged payload "), F.col("digest")))
@@ -98,9 +101,24 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
         F.octet_length("payload").cast("long").alias("payload_bytes"),
         "payload",
     )
-    records = spark.read.parquet(f"{folder}/records").drop("payload_bytes")
-    body = F.when(F.col("record_type") == "revisit", F.lit(b"")).otherwise(F.col("payload"))
-    return records.join(stored, "digest").select(
-        "page_id", "record_type", "refers_to", "payload", "payload_bytes", "payload_digest",
-        F.concat(F.encode("header", "UTF-8"), body, F.lit(b"\r\n\r\n")).alias("warc"),
+    records = spark.read.parquet(f"{folder}/records")
+    head = F.substring_index("header", "\r\n\r\n", 1)
+    told = records.select(
+        "page_id", "digest", "header", F.octet_length(head).alias("head_bytes"),
+        *[_field(head, f).alias(n) for f, n in (
+            ("WARC-Type", "type"), ("WARC-Refers-To", "origin"), ("WARC-Payload-Digest", "named"), ("Content-Length", "length"),
+        )],
+    )
+    revisit = F.col("type") == "revisit"
+    body = F.when(revisit, F.lit(b"")).otherwise(F.col("payload"))
+    rebuilt = told.join(stored, "digest").withColumn("warc", F.concat(F.encode("header", "UTF-8"), body, F.lit(b"\r\n\r\n")))
+    # A blank line follows the header, and another the record.
+    fits = F.octet_length("warc") - F.col("head_bytes") - 8 == F.col("length").try_cast("long")
+    fits &= F.col("type").isin("response", "revisit") & (revisit == (F.col("origin") != ""))
+    fits &= F.col("named") == F.concat(F.lit("sha256:"), F.col("digest"))
+    unfit = F.raise_error(F.concat(F.lit("damaged header of page "), F.coalesce(F.col("page_id").cast("string"), F.lit("null"))))
+    origin = F.url_decode(F.regexp_extract("origin", "^<urn:page:(.*)>$", 1)).try_cast(records.schema["page_id"].dataType)
+    return rebuilt.select(
+        "page_id", F.when(fits, F.col("type")).otherwise(unfit).alias("record_type"), F.when(revisit, origin).alias("refers_to"),
+        "payload", "payload_bytes", "payload_digest", "warc",
     )
