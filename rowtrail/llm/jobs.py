@@ -102,10 +102,10 @@ def target_likeness(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every pair of a document and a benchmark item that it holds."""
+    """Every pair of a document and a benchmark item that it holds; an item without an id has a null one."""
     docs = read_table(spark, base_dir, "documents")
     found = decontamination.leaked_items(read_table(spark, base_dir, "benchmark"), "text")
-    return docs.select("doc_id", F.explode(found).alias("item_id")).withColumn("item_id", F.col("item_id").cast("long"))
+    return docs.select("doc_id", F.explode(found).alias("item_id")).withColumn("item_id", F.col("item_id").try_cast("long"))
 
 
 def tokenizer_agreement(spark: SparkSession, base_dir: str, tokenizers: str | None = None) -> DataFrame:
