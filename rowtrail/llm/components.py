@@ -14,16 +14,17 @@ def _least_neighbour(links: DataFrame, *, upward: bool) -> DataFrame:
     ``links`` holds (big, small) with big > small. Upward, every larger neighbour of a
     node is linked to the node's least neighbour (or itself); downward, every smaller
     neighbour is. The least neighbour is aggregated before the join, so a node with
-    very many links is never gathered in one place.
+    very many links is never gathered in one place. The join is by shuffle, so that the driver
+    holds no part of the nodes.
     """
     if upward:
         both = links.unionByName(links.select(F.col("small").alias("big"), F.col("big").alias("small")))
         least = both.groupBy("big").agg(F.min("small").alias("m"))
         least = least.select(F.col("big").alias("node"), F.least("big", "m").alias("least"))
-        moved = links.join(least, links["small"] == least["node"]).select("big", F.col("least").alias("small"))
+        moved = links.join(least.hint("merge"), links["small"] == least["node"]).select("big", F.col("least").alias("small"))
     else:
         least = links.groupBy("big").agg(F.min("small").alias("least"))
-        near = links.join(least, "big")
+        near = links.join(least.hint("merge"), "big")
         moved = near.select(F.col("small").alias("big"), F.col("least").alias("small")).unionByName(
             least.select("big", F.col("least").alias("small"))
         )

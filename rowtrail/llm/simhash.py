@@ -12,6 +12,9 @@ verified in the join. Exact copies share a fingerprint and are folded before the
 join, so only distinct fingerprints meet. At most
 C(64,1) + ... + C(64,bits) distinct fingerprints lie within reach of one of them,
 however many copies a document has.
+
+All joins are by shuffle (``hint("merge")``): no table here has a bounded size, so none is
+gathered on the driver to be broadcast.
 """
 
 from __future__ import annotations
@@ -83,7 +86,8 @@ def near_fingerprints(prints: DataFrame, bits: int = MAX_BITS) -> DataFrame:
         f"a.fingerprint < b.fingerprint AND bit_count(a.fingerprint ^ b.fingerprint) <= {bits}"
         f" AND (a.bit IN ({', '.join(map(str, edges[:-1]))}) OR getbit(a.fingerprint ^ b.fingerprint, a.bit) = 1)"
     )
-    a, b = indexed.alias("a"), indexed.alias("b")
+    # The index is many times the size of its input, from which Spark would take it for small enough to broadcast.
+    a, b = indexed.alias("a"), indexed.alias("b").hint("merge")
     return (
         a.join(b, (F.col("a.bit") == F.col("b.bit")) & (F.col("a.rest") == F.col("b.rest")) & near)
         .select(F.col("a.fingerprint").alias("a"), F.col("b.fingerprint").alias("b"))
@@ -104,13 +108,13 @@ def near_copies(docs: DataFrame, shingle: int = SHINGLE_WORDS, bits: int = MAX_B
     found = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
     linked = components(near_fingerprints(found, bits))
     # Only linked fingerprints need another name than their own least doc_id.
-    rooted = found.join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint").checkpoint()
+    rooted = found.join(linked.withColumnRenamed("node", "fingerprint").hint("merge"), "fingerprint").checkpoint()
     named = rooted.groupBy("root").agg(F.min("least").alias("named"))
-    named = rooted.join(named, "root").select("fingerprint", "named")
-    groups = found.join(named, "fingerprint", "left").select(
+    named = rooted.join(named.hint("merge"), "root").select("fingerprint", "named")
+    groups = found.join(named.hint("merge"), "fingerprint", "left").select(
         "fingerprint", F.coalesce("named", "least").alias("component_id")
     )
-    return prints.join(groups, "fingerprint").select(
+    return prints.join(groups.hint("merge"), "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
 

@@ -92,3 +92,15 @@ def test_groups_and_survivors(spark):
 def test_empty_table(spark):
     assert near_copies(spark.createDataFrame([], DOCS)).count() == 0
     assert drop_near_copies(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def plan_of(frame):
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def test_fingerprints_meet_without_a_broadcast(spark):
+    """Tables that grow with the documents must not be gathered on the driver."""
+    prints = spark.createDataFrame([(i * 5,) for i in range(40)], "fingerprint long")
+    assert "Broadcast" not in plan_of(near_fingerprints(prints))
+    assert "Broadcast" not in plan_of(near_copies(spark.createDataFrame([(1, "a b", None), (2, "a b", None)], DOCS)))
