@@ -125,6 +125,6 @@ def drop_near_copies(docs: DataFrame, shingle: int = SHINGLE_WORDS, bits: int =
     Rows that share a doc_id are one document and leave one row. A row without a
     doc_id cannot be named as a copy and stays.
     """
-    keepers = near_copies(docs, shingle, bits).select(F.col("component_id").alias("doc_id")).distinct()
+    keepers = near_copies(docs, shingle, bits).select(F.col("component_id").alias("doc_id")).distinct().hint("merge")
     kept = docs.join(keepers, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return kept.select(*docs.columns).unionByName(docs.where("doc_id IS NULL"))

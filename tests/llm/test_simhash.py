@@ -104,3 +104,8 @@ def test_fingerprints_meet_without_a_broadcast(spark):
     prints = spark.createDataFrame([(i * 5,) for i in range(40)], "fingerprint long")
     assert "Broadcast" not in plan_of(near_fingerprints(prints))
     assert "Broadcast" not in plan_of(near_copies(spark.createDataFrame([(1, "a b", None), (2, "a b", None)], DOCS)))
+
+
+def test_copies_are_dropped_without_a_broadcast(spark):
+    docs = spark.createDataFrame([(1, "a b", None), (2, "a b", None), (3, "c d e f", None)], DOCS)
+    assert "Broadcast" not in plan_of(drop_near_copies(docs))
