@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from rowtrail.operators import trace, trace_sql
+from rowtrail.operators.history import final_value_origin
 from rowtrail.sources.tables import read_captures
 from tests.compare import assert_same
 
@@ -29,3 +30,12 @@ CASES = [
 def test_matches_reference_sql(spark, request, folder, op, sql):
     base = request.getfixturevalue(folder)
     assert assert_same(op(read_captures(spark, base)), base, sql) > 0
+
+
+@pytest.mark.parametrize(
+    "query", [trace.trace_doc, trace.final_values, trace.shape_strip, trace.rebuild_rows, final_value_origin]
+)
+def test_cells_are_shuffled_once_by_record(spark, tiny, query):
+    plan = query(read_captures(spark, tiny))._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "record_key" in line]
+    assert len(shuffles) == 1
