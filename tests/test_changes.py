@@ -66,3 +66,10 @@ def test_rewriting_a_run_replaces_it_and_leaves_the_others(spark, tiny):
     changes.write_changes(captures.where(captures.run_id == run), path)
     assert changes.restore(spark, path).count() == before
     assert changes.restore(spark, new_folder(spark, "nothing")).count() == 0
+
+
+def test_cells_are_shuffled_once(spark, tiny):
+    captures = read_captures(spark, tiny)
+    plan = changes.cell_changes(captures, changes.run_sides(captures))._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "record_key" in line]
+    assert len(shuffles) == 1
