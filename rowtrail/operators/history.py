@@ -13,6 +13,7 @@ from rowtrail.operators.trace import (
     record_tasks,
     sort_by_field,
     task_order,
+    with_task_pos,
 )
 
 
@@ -90,8 +91,7 @@ def run_divergence(captures: DataFrame) -> DataFrame:
     """
     step = F.struct("task_pos", "task_id", F.struct("n", "fields", "digest").alias("out"))
     runs = (
-        _task_digests(keyed_cells(captures))
-        .join(task_order(captures), ["dag_id", "run_id", "task_id"])
+        with_task_pos(_task_digests(keyed_cells(captures)), task_order(captures))
         .groupBy(*RECORD)
         .agg(F.array_sort(F.collect_list(step)).alias("steps"), F.min("seen_at").alias("seen_at"))
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from rowtrail.operators import trace, trace_sql
-from rowtrail.operators.history import final_value_origin
+from rowtrail.operators.history import final_value_origin, run_divergence
 from rowtrail.sources.tables import read_captures
 from tests.compare import assert_same
 
@@ -39,3 +39,9 @@ def test_cells_are_shuffled_once_by_record(spark, tiny, query):
     plan = query(read_captures(spark, tiny))._jdf.queryExecution().executedPlan().toString()
     shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "record_key" in line]
     assert len(shuffles) == 1
+
+
+def test_runs_of_a_record_meet_after_one_shuffle_of_the_cells(spark, tiny):
+    plan = run_divergence(read_captures(spark, tiny))._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "record_key" in line]
+    assert len(shuffles) == 2  # the cells by record and run, then one row for each by record
