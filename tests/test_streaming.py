@@ -96,6 +96,22 @@ def test_fanout_monitor_counts_late_cells(spark, tiny):
     assert got == want and len(want) > 0
 
 
+def test_monitor_files_do_not_grow_with_runs(spark, tmp_path):
+    """Made-up cells: 300 runs, each with one record that leaves step b as two rows."""
+    rows = [
+        (f"{task}{run}", "d", f"run {run}", "v", task, "out", "1", "k", row, "f", "x", dt.datetime(2026, 1, 1, hour), 0)
+        for run in range(300)
+        for hour, (task, row) in enumerate((("a", 0), ("b", 0), ("b", 1)))
+    ]
+    landing, state = str(tmp_path / "landing"), tmp_path / "state"
+    spark.createDataFrame(rows, CAPTURE_SCHEMA).repartition(8).write.parquet(landing)
+    stream = ingest.read_cell_stream(spark, landing)
+    fanout_monitor.start_monitor(stream, str(state), str(tmp_path / "checkpoint")).awaitTermination()
+    counts = fanout_monitor.current_counts(spark, str(state)).collect()
+    assert sorted(tuple(r) for r in counts) == sorted(("d", f"run {run}", "b", 1) for run in range(300))
+    assert len(list(state.rglob("*.parquet"))) < 100
+
+
 def test_stream_jobs_read_tables_stored_as_folders(spark, tiny, tmp_path):
     table = pq.read_table(os.path.join(tiny, "captures.parquet"))
     for name, parts in (("split", 3), ("none", 0)):
