@@ -123,3 +123,14 @@ def test_list_replays(spark, odd):
     assert all("desk" in r.dag_id.lower() for r in got)
     stamps = [r.created_at for r in got]
     assert stamps == sorted(stamps, reverse=True)
+
+
+def test_key_text_is_parsed_once(spark, capsys):
+    keys = ["12", "12.0", "+12", "1.2e1", "012", "-0", "0", "7.0", "x", "12.5"]
+    cells = spark.createDataFrame([("d", "r", key) for key in keys], "dag_id string, run_id string, record_key string")
+    found = reports.key_text_drift(cells)
+    assert {r.record_key: r.canonical_key for r in found.collect()} == {
+        "12.0": "12", "+12": "12", "1.2e1": "12", "012": "12", "-0": "0"
+    }
+    found.explain(mode="formatted")
+    assert 0 < capsys.readouterr().out.count("regexp_extract") <= 16
