@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from rowtrail.operators import reports, reports_sql
+from rowtrail.operators import reports, reports_sql, trace
 from rowtrail.sources.tables import read_captures, read_table
 from tests.compare import assert_same, duck_rows, spark_rows
 
@@ -134,3 +134,10 @@ def test_key_text_is_parsed_once(spark, capsys):
     }
     found.explain(mode="formatted")
     assert 0 < capsys.readouterr().out.count("regexp_extract") <= 16
+
+
+def test_quality_audit_takes_more_tasks_for_more_cells(spark, tiny, monkeypatch, capsys):
+    monkeypatch.setattr(trace, "CELLS_PER_TASK", 100)
+    cells = read_captures(spark, tiny)
+    reports.capture_quality_audit(cells).explain()
+    assert f", {cells.count() // 100}), REPARTITION_BY_NUM" in capsys.readouterr().out
