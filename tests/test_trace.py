@@ -6,6 +6,7 @@ import pytest
 
 from rowtrail.operators import trace, trace_sql
 from rowtrail.operators.history import final_value_origin, run_divergence
+from rowtrail.sources import tables
 from rowtrail.sources.tables import read_captures
 from tests.compare import assert_same
 
@@ -45,3 +46,13 @@ def test_runs_of_a_record_meet_after_one_shuffle_of_the_cells(spark, tiny):
     plan = run_divergence(read_captures(spark, tiny))._jdf.queryExecution().executedPlan().toString()
     shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "record_key" in line]
     assert len(shuffles) == 2  # the cells by record and run, then one row for each by record
+
+
+def test_captures_are_read_in_small_parts(spark, sf001, monkeypatch):
+    monkeypatch.setattr(tables, "CAPTURE_SCAN_BYTES", 50_000, raising=False)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    captures = read_captures(spark, sf001)
+    assert captures.rdd.getNumPartitions() > 4
+    # The caller's session is left as it was, and the table is one of its own.
+    assert captures.sparkSession is spark
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
