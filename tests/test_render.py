@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+import re
 import struct
 
 from pyspark.sql import functions as F
@@ -34,6 +35,14 @@ def test_doubles_match_python_shortest_form(spark):
     assert len(bad) <= len(values) // 1000, bad[:10]
 
 
+def test_rendering_doubles_is_short_enough_for_the_jvm_to_compile(spark, capsys):
+    df = spark.range(5).select(*[(F.col("id") / F.lit(float(i))).alias(f"x{i}") for i in range(3, 7)])
+    render_columns(df).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    # The JVM leaves methods of more than 8000 bytes uncompiled.
+    assert sizes and max(sizes) < 8000
+
+
 def test_other_types_and_nulls(spark):
     rows = [
         (1, True, dt.datetime(2026, 1, 5, 0, 0, 25), dt.datetime(2026, 1, 5, 0, 0, 25, 500000),
